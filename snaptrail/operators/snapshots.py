@@ -142,3 +142,23 @@ def date_pairs(history: DataFrame) -> DataFrame:
     return (daily_runs(history)
             .select(F.col("snapshot_date").alias("change_date"),
                     F.lag("snapshot_date").over(w).alias("prev_date")))
+
+
+def snapshot_before_day(history: DataFrame, day: Column) -> DataFrame:
+    """Like :func:`snapshot_before`, for a day computed at run time (a scalar
+    subquery such as the log's last change date)."""
+    return _at_latest(history.where(F.col(TS) < day.cast("date").cast("timestamp")))
+
+
+def snapshot_index(history: DataFrame) -> DataFrame:
+    """``snapshot_date, idx, next_date``: every snapshot date numbered from 0
+    in time order, with the following snapshot date (NULL for the last).
+
+    Built on the per-date run list, so it stays tiny and is broadcast where
+    it is joined back.
+    """
+    w = Window.orderBy("snapshot_date")
+    return (daily_runs(history).select(
+        "snapshot_date",
+        (F.row_number().over(w) - 1).alias("idx"),
+        F.lead("snapshot_date").over(w).alias("next_date")))
