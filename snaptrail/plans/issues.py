@@ -10,12 +10,14 @@ and the seven compared columns match NULL-safely and exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrail.operators import diff, shape
 from snaptrail.operators import snapshots as snap
-from snaptrail.sources.tables import read_table
+from snaptrail.session import work_dir
+from snaptrail.sinks import tables as sink
+from snaptrail.sources.tables import ISSUE_CHANGES, read_table
 from snaptrail.spec import ISSUES, ISSUES_LEGACY
 
 COLUMNS = list(ISSUES.columns)
@@ -30,9 +32,28 @@ def track_changes_range(spark: SparkSession, root: str, start="2024-03-10", end=
     return diff.track_changes(_history(spark, root), ISSUES, start, end)
 
 
-def issues_change_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The whole issues change log rebuilt from the history, one set per day."""
-    return diff.track_changes(_history(spark, root), ISSUES)
+def issues_change_backfill(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The whole issues change log rebuilt from the history, one set per day,
+    written partitioned by change date (each day equals a one-day run)."""
+    path = f"{folder or work_dir(spark, 'issues-backfill')}/log"
+    diff.track_changes(_history(spark, root), ISSUES).write.mode("overwrite") \
+        .partitionBy("change_date").parquet(path)
+    return spark.read.schema(ISSUE_CHANGES).parquet(path)
+
+
+def write_change_log(spark: SparkSession, root: str, as_of="2024-03-19", folder: str | None = None) -> DataFrame:
+    """The issues change log after storing the changes of ``as_of``.
+
+    The log lives partitioned by change date; the ``as_of`` partition is
+    replaced as a whole (emptied when the day has no changes), so running the
+    day again leaves the same log.
+    """
+    path = f"{folder or work_dir(spark, 'issues-log')}/log"
+    if not sink._exists(spark, path):
+        read_table(spark, root, "issue_changes").write.mode("overwrite").partitionBy("change_date").parquet(path)
+    changes = diff.diff_day(_history(spark, root), ISSUES, as_of)
+    sink.replace_partition(changes, path, "change_date", as_of)
+    return spark.read.schema(ISSUE_CHANGES).parquet(path)
 
 
 def net_changes_between(spark: SparkSession, root: str, from_day="2024-03-01", to_day="2024-04-14") -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from snaptrail.functions.deadlines import quarter_of, year_of
 from snaptrail.operators import diff, versions
 from snaptrail.operators import snapshots as snap
-from snaptrail.sources.tables import read_table
+from snaptrail.session import work_dir
+from snaptrail.sources.tables import ROADMAP_CHANGES, read_table
 from snaptrail.spec import ROADMAP
 
 COLUMNS = list(ROADMAP.columns)
@@ -62,9 +63,13 @@ def legacy_roadmap_diff(spark: SparkSession, root: str, as_of="2024-03-05") -> D
     return new.unionByName(gone).withColumn("change_date", day)
 
 
-def roadmap_change_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The whole roadmap change log rebuilt from the history, moves as CHANGED."""
-    return diff.track_changes(_history(spark, root), ROADMAP)
+def roadmap_change_backfill(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The whole roadmap change log rebuilt from the history, moves as CHANGED,
+    written partitioned by change date."""
+    path = f"{folder or work_dir(spark, 'roadmap-backfill')}/log"
+    diff.track_changes(_history(spark, root), ROADMAP).write.mode("overwrite") \
+        .partitionBy("change_date").parquet(path)
+    return spark.read.schema(ROADMAP_CHANGES).parquet(path)
 
 
 def roadmap_key_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.functions import html
+from snaptrail.functions.columns import materialize
 from snaptrail.sources import packed
 
 ROADMAP, KNOWN_ISSUES = "roadmap", "known_issues"
@@ -47,12 +48,11 @@ def blank(body: Column) -> Column:
 # ------------------------------------------------------------------ HTML pages
 
 def with_table(docs: DataFrame) -> DataFrame:
-    """Add ``has_table`` and ``rows`` (data rows of the first visible table)."""
-    visible = html.visible_html(F.col("body"))
-    return (docs.withColumn("_visible", visible)
-            .withColumn("has_table", html.has_table(F.col("_visible")))
-            .withColumn("rows", html.data_rows(html.first_table(F.col("_visible"))))
-            .drop("_visible"))
+    """Add ``has_table`` and ``rows`` (data rows of the first visible table),
+    each page read once."""
+    visible = materialize(docs, _visible=html.visible_html(F.col("body")))
+    return materialize(visible, has_table=html.has_table(F.col("_visible")),
+                       rows=html.data_rows(html.first_table(F.col("_visible")))).drop("_visible")
 
 
 def page_problem(width: int = 2) -> Column:
@@ -72,10 +72,15 @@ def table_rows(docs: DataFrame) -> DataFrame:
 
 def with_payload(docs: DataFrame) -> DataFrame:
     """Add ``strict`` (standard JSON), ``payload`` (lenient parse or NULL) and
-    ``problem`` (why its rows cannot be restored, NULL when they can)."""
-    return (docs.withColumn("strict", packed.parse_strict(F.col("body")))
-            .withColumn("payload", packed.parse_lenient(F.col("body")))
-            .withColumn("problem", packed.decode_problem(F.col("payload"))))
+    ``problem`` (why its rows cannot be restored, NULL when they can); each
+    body is parsed once per rule."""
+    parsed = materialize(docs, _strict=packed.parse_strict(F.col("body")),
+                         _lenient=packed.parse_lenient(F.col("body")))
+    payload = parsed.select(
+        *[c for c in docs.columns],
+        (F.col("body").isNotNull() & packed.is_parsed(F.col("_strict"))).alias("strict"),
+        F.when(packed.is_parsed(F.col("_lenient")), F.col("_lenient")).alias("payload"))
+    return materialize(payload, problem=packed.decode_problem(F.col("payload")))
 
 
 def issue_rows(docs: DataFrame, keep=("fetch_timestamp",)) -> DataFrame:

@@ -93,16 +93,24 @@ def without_trailing_commas(body: Column) -> Column:
     return F.regexp_replace(body, TRAILING_COMMA, "$1$2")
 
 
+# Only the syntax matters for the strict check; the parser still reads every
+# token of the document while skipping fields the schema does not name.
+SYNTAX_ONLY = StructType([StructField(CORRUPT, StringType())])
+
+
 def parse_strict(body: Column) -> Column:
-    """True when the body is standard JSON."""
-    parsed = F.from_json(body, PAYLOAD, STRICT)
-    return body.isNotNull() & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """Parse result of the strict check (see :func:`is_parsed`)."""
+    return F.from_json(body, SYNTAX_ONLY, STRICT)
 
 
 def parse_lenient(body: Column) -> Column:
-    """The parsed payload, or NULL when even the lenient rules fail."""
-    parsed = F.from_json(without_trailing_commas(body), PAYLOAD, LENIENT)
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+    """Lenient parse of a payload (see :func:`is_parsed`)."""
+    return F.from_json(without_trailing_commas(body), PAYLOAD, LENIENT)
+
+
+def is_parsed(parsed: Column) -> Column:
+    """True when a ``from_json`` result above is not a corrupt record."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
 def data_of(payload: Column) -> Column:
