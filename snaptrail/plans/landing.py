@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaptrail.functions.html_grid import grid_rows
 from snaptrail.session import work_dir
 from snaptrail.sinks import tables as sink
 from snaptrail.sources import landed, packed
@@ -188,6 +189,34 @@ def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
                        F.col("c.name").alias("name"), packed.target_of(F.col("c.name")).alias("target"))
 
 
+def extract_html_spans_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Rectangular rows of each fetched roadmap page's first table, with merged
+    cells spread over the rows and columns they cover and nested tables read
+    as text of the cell that holds them."""
+    rows = _pages(spark, root).select("doc_id", F.posexplode(grid_rows(F.col("body"))).alias("row_no", "cells"))
+    return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), "cells")
+
+
+def repair_json_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Typed issue rows recovered from payloads that fail lenient parsing.
+
+    Such bodies get one repair pass (inner double quotes escaped) and are then
+    parsed and decoded like any payload. What still fails, such as a
+    truncated body, is kept in quarantine with its reason: a partial list
+    would look like deletions.
+    """
+    docs = _docs(spark, root).where((F.col("dataset") == landed.KNOWN_ISSUES)
+                                    & (F.col("http_status") == landed.OK_STATUS) & F.col("body").isNotNull())
+    broken = landed.with_payload(docs).where(F.col("payload").isNull()).select(*docs.columns)
+    repaired = landed.with_payload(broken.withColumn("body", packed.escape_inner_quotes(F.col("body"))))
+    still_bad = F.when(F.col("payload").isNull(), "unparsable").when(F.col("problem").isNotNull(), "undecodable")
+    repaired = repaired.withColumn("reason", still_bad)
+    repaired.where(F.col("reason").isNotNull()).select("doc_id", "reason") \
+        .write.mode("overwrite").parquet(work_dir(spark, "repair-quarantine"))
+    rows = landed.issue_rows(repaired.where(F.col("reason").isNull()))
+    return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), *COLUMNS)
+
+
 def _accepted_payloads(spark, root) -> tuple[DataFrame, DataFrame]:
     v = landed.verdicts(_docs(spark, root).where(F.col("dataset") == landed.KNOWN_ISSUES))
     return v.where("accepted"), v.where(~F.col("accepted")).select("doc_id", "reason", "body")

@@ -89,6 +89,17 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # --------------------------------------------------------------------- parsing
 
+# A double quote that neither opens a value (after ``[ { , :``) nor closes
+# one (before ``, : } ]``), and is not already escaped, sits inside a string.
+INNER_QUOTE = r'(?<![\[{,:]\s{0,16})(?<!\\)"(?!\s*[,:}\]])'
+
+
+def escape_inner_quotes(body: Column) -> Column:
+    """Repair pass for bodies that stay broken under lenient parsing: escape
+    double quotes that can only be inside a string (``"a "b" c"``)."""
+    return F.regexp_replace(body, INNER_QUOTE, r'\\"')
+
+
 def without_trailing_commas(body: Column) -> Column:
     return F.regexp_replace(body, TRAILING_COMMA, "$1$2")
 
