@@ -145,8 +145,13 @@ def diff_keyed(cur: DataFrame, prev: DataFrame, spec: DatasetSpec, pair_col: str
 
 
 def diff_snapshots(cur: DataFrame, prev: DataFrame, spec: DatasetSpec, change_date) -> DataFrame:
-    """NEW / DELETED / CHANGED rows between two snapshots, for one day."""
+    """NEW / DELETED / CHANGED rows between two snapshots, for one day.
+
+    A day without a current snapshot logs nothing: with no rows at all it
+    cannot be told from a failed fetch, and must not turn into deletions.
+    """
     day = snap.day_lit(change_date)
+    prev = prev.where(cur.exists())
     ck = keyed_snapshots(cur.withColumn("pair", day), spec, "pair")
     pk = keyed_snapshots(prev.withColumn("pair", day), spec, "pair")
     return diff_keyed(ck, pk, spec)
