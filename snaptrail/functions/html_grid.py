@@ -55,7 +55,8 @@ class _FirstTable(HTMLParser):
             self.depth += 1
             return
         if self.depth > 1 and self.cell is not None and tag in ("td", "th", "tr"):
-            self.cell.append(" ")   # keep nested cells apart in the outer cell's text
+            if self.cell and not self.cell[-1].endswith(" "):
+                self.cell.append(" ")   # keep nested cells apart in the outer cell's text
             return
         if self.depth != 1:
             return
