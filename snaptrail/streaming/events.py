@@ -30,13 +30,26 @@ TRIGGER_FOLDER = "/Files/trigger_blobs/"
 LATE_SECONDS = 3600
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def table_stream(spark: SparkSession, root: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """``<root>/<name>.parquet`` read as a file stream (new files in ``root``
-    matching that name arrive as new micro-batches)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The table ``<root>/<name>.parquet`` read as a file stream.
+
+    A table folder is streamed as it is (each new part file is new input); a
+    single-file table among others in ``root`` is picked out by name.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def event_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -71,22 +84,22 @@ def marker_events(events: DataFrame) -> DataFrame:
                     "event_time", "ingestion_time")
 
 
-def _file_sink(df: DataFrame, out: str, checkpoint: str) -> None:
+def _file_sink(df: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Run ``df`` into a Parquet sink and return what the sink holds."""
     run_available(df.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
 
 
 def created_marker_events(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Marker files created under the trigger folder, each event once."""
     folder = folder or work_dir(spark, "marker-events")
-    _file_sink(dedupe(marker_events(event_stream(spark, root))), f"{folder}/out", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/out")
+    return _file_sink(dedupe(marker_events(event_stream(spark, root))), f"{folder}/out", f"{folder}/checkpoint")
 
 
 def dedupe_event_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The event stream with every redelivered event dropped."""
     folder = folder or work_dir(spark, "events-deduped")
-    _file_sink(dedupe(event_stream(spark, root)), f"{folder}/out", f"{folder}/checkpoint")
-    return spark.read.schema(FILE_EVENTS).parquet(f"{folder}/out")
+    return _file_sink(dedupe(event_stream(spark, root)), f"{folder}/out", f"{folder}/checkpoint")
 
 
 def marker_alerts(markers: DataFrame, rules: DataFrame) -> DataFrame:
@@ -106,8 +119,7 @@ def marker_alert_stream(spark: SparkSession, root: str, folder: str | None = Non
     folder = folder or work_dir(spark, "alert-outbox")
     alerts = marker_alerts(dedupe(marker_events(event_stream(spark, root))),
                            read_table(spark, root, "alert_rules"))
-    _file_sink(alerts, f"{folder}/outbox", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/outbox")
+    return _file_sink(alerts, f"{folder}/outbox", f"{folder}/checkpoint")
 
 
 def activity_keys(events: DataFrame) -> DataFrame:
@@ -133,7 +145,7 @@ def file_activity_windows(spark: SparkSession, root: str, folder: str | None = N
         batch.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write_batch), f"{folder}/checkpoint")
-    updates = spark.read.parquet(f"{folder}/updates")
+    updates = spark.read.schema(counts.schema.add("batch_id", "long")).parquet(f"{folder}/updates")
     return (updates.groupBy("workspace", "window_start", "api")
             .agg(F.max_by("n_events", "batch_id").alias("n_events")))
 
