@@ -79,22 +79,35 @@ def unmatched_rows(cur: DataFrame, prev: DataFrame, identity) -> DataFrame:
 
 # ------------------------------------------------------------------ keyed diff
 
-def keyed_snapshots(snaps: DataFrame, spec: DatasetSpec, day_col: str = "snapshot_date") -> DataFrame:
-    """One row per (day, key): ``n_rows``, ``n_variants``, ``ok`` and ``row``.
-
-    ``snaps`` holds snapshot rows tagged with ``day_col``. Rows failing the
-    spec's guard are dropped and exact repeats collapse. ``n_variants`` counts
-    distinct tuples of the compared columns; a key is usable (``ok``) in that
-    snapshot only when it has exactly one. ``row`` is the key's row as a
-    struct of every spec column (for a usable key, its only variant).
+def keyed_snapshots(snaps: DataFrame, spec: DatasetSpec, day_col: str = "snapshot_date",
+                    count_variants: bool = False) -> DataFrame:
+    """One row per (day, key): ``n_rows``, ``ok`` and ``row`` (and ``n_variants``).
+
+    ``snaps`` holds snapshot rows tagged with ``day_col``; rows failing the
+    spec's guard are dropped. A key is usable (``ok``) in a snapshot when all
+    its rows agree on the compared columns, i.e. the least and the greatest
+    compared tuple are equal, so exact repeats never make a key unusable.
+    ``row`` is the key's least row as a struct of every spec column (for a
+    usable key, its only variant). This is one shuffle on (day, key) after a
+    map-side partial aggregate, so a key holding a third of a snapshot leaves
+    each task as a single row.
+
+    ``count_variants`` adds ``n_variants``, the number of distinct compared
+    tuples, at the price of a second shuffle (on the tuples themselves).
     """
     cols = list(spec.columns)
-    rows = snaps.where(spec.guard()).groupBy(day_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
-    return (rows.groupBy(day_col, *spec.keys)
-            .agg(F.sum("_n").alias("n_rows"),
-                 F.count_distinct(F.struct(*spec.compare)).alias("n_variants"),
-                 F.min(F.struct(*cols)).alias("row"))
-            .withColumn("ok", F.col("n_variants") == 1))
+    compared = F.struct(*spec.compare)
+    aggs = [F.count(F.lit(1)).alias("n_rows"),
+            F.min(F.struct(compared.alias("_cmp"), *cols)).alias("_least"),
+            F.max(compared).alias("_greatest")]
+    if count_variants:
+        aggs.append(F.count_distinct(compared).alias("n_variants"))
+    keyed = snaps.where(spec.guard()).groupBy(day_col, *spec.keys).agg(*aggs)
+    extra = ["n_variants"] if count_variants else []
+    return keyed.select(
+        day_col, *spec.keys, "n_rows", *extra,
+        F.struct(*[F.col("_least")[c].alias(c) for c in cols]).alias("row"),
+        F.col("_least")["_cmp"].eqNullSafe(F.col("_greatest")).alias("ok"))
 
 
 def _differs(spec: DatasetSpec) -> Column:
@@ -197,7 +210,7 @@ def track_changes(history: DataFrame, spec: DatasetSpec, start=None, end=None) -
 
 def key_violations(snaps: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Keys holding two or more distinct compared tuples in one daily snapshot."""
-    k = keyed_snapshots(snaps, spec)
+    k = keyed_snapshots(snaps, spec, count_variants=True)
     return k.where(~F.col("ok")).select("snapshot_date", *spec.keys, "n_rows", "n_variants")
 
 

@@ -162,3 +162,22 @@ def snapshot_index(history: DataFrame) -> DataFrame:
         "snapshot_date",
         (F.row_number().over(w) - 1).alias("idx"),
         F.lead("snapshot_date").over(w).alias("next_date")))
+
+
+def on_days(history: DataFrame, days) -> DataFrame:
+    """Rows fetched on any of ``days`` (UTC dates), as literal time ranges that
+    reach the Parquet scan (and prune ``snapshot_date`` partitions)."""
+    days = sorted({dt.date.fromisoformat(str(d)[:10]) for d in days})
+    if not days:
+        return history.limit(0)
+    conds = []
+    for d in days:
+        nxt = d + dt.timedelta(days=1)
+        c = (F.col(TS) >= _day_start(d)) & (F.col(TS) < _day_start(nxt))
+        if "snapshot_date" in history.columns:
+            c = c & (F.col("snapshot_date") == day_lit(d))
+        conds.append(c)
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond | c
+    return history.where(cond)

@@ -48,7 +48,8 @@ def append_runs(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
     appending the same run twice adds nothing.
     """
     stored = StructType(schema.fields + [StructField("snapshot_date", DateType())])
-    known_runs = read_or_empty(spark, path, stored).select(TS).distinct()
+    # one row per stored run: bounded by the number of runs, so it is broadcast
+    known_runs = F.broadcast(read_or_empty(spark, path, stored).select(TS).distinct())
     fresh = rows.join(known_runs, TS, "left_anti")
     (fresh.select(*schema.fieldNames()).withColumn("snapshot_date", F.to_date(TS))
      .write.mode("append").partitionBy("snapshot_date").parquet(path))

@@ -152,9 +152,11 @@ def file_activity_windows(spark: SparkSession, root: str, folder: str | None = N
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of event time: events, events over an hour late, worst delay."""
-    events = read_table(spark, root, "file_events").distinct()
     delay = (F.unix_micros("ingestion_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    return (events.groupBy(F.to_date("event_time").alias("day"))
+    # redeliveries are identical rows: dedupe on the three narrow values only
+    events = (read_table(spark, root, "file_events")
+              .select("event_id", F.to_date("event_time").alias("day"), delay.alias("delay")).distinct())
+    return (events.groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_events"),
-                 F.count(F.when(delay > LATE_SECONDS, 1)).alias("n_late"),
-                 F.max(delay).cast("double").alias("max_delay_s")))
+                 F.count(F.when(F.col("delay") > LATE_SECONDS, 1)).alias("n_late"),
+                 F.max("delay").cast("double").alias("max_delay_s")))
