@@ -62,7 +62,7 @@ PAYLOAD = StructType([
 LENIENT = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true",
            "allowUnquotedControlChars": "true", "mode": "PERMISSIVE",
            "columnNameOfCorruptRecord": CORRUPT}
-STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false",
+STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false",
           "allowUnquotedControlChars": "false", "mode": "PERMISSIVE",
           "columnNameOfCorruptRecord": CORRUPT}
 
