@@ -9,7 +9,7 @@ shared checkpoint directory and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaptrail.functions.html_grid import grid_rows
@@ -95,6 +95,31 @@ def source_health(spark: SparkSession, root: str) -> DataFrame:
             .select("source_id", "dataset", "n_fetches", "n_ok", "last_fetch", "last_ok", "failing_now"))
 
 
+def source_outage_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per watched source, each run of consecutive failed fetches: when it
+    started and ended, how many fetches failed, and when the source recovered
+    (NULL while it is still failing).
+
+    A window per source numbers its fetches; a source holds one row per
+    fetch, so its partition grows with the days watched, not with the data.
+    """
+    docs = _docs(spark, root)
+    ok = (F.col("http_status") == landed.OK_STATUS) & ~landed.blank(F.col("body"))
+    fetches = docs.select("source_id", "dataset", "doc_id", "fetch_timestamp", ok.alias("ok"))
+    w = Window.partitionBy("source_id").orderBy("fetch_timestamp", "doc_id")
+    marked = (fetches.withColumn("_n", F.row_number().over(w))
+              .withColumn("_ok_before", F.sum(F.col("ok").cast("int")).over(w)))
+    failed = marked.where(~F.col("ok"))
+    streaks = failed.groupBy("source_id", "dataset", "_ok_before").agg(
+        F.min("fetch_timestamp").alias("failed_from"), F.max("fetch_timestamp").alias("failed_to"),
+        F.count(F.lit(1)).alias("n_failed"), F.max("_n").alias("_last"))
+    recover = marked.where("ok").select("source_id", F.col("_n").alias("_rec_n"),
+                                        F.col("fetch_timestamp").alias("recovered_at"))
+    joined = streaks.join(recover, (streaks["source_id"] == recover["source_id"])
+                          & (recover["_rec_n"] == streaks["_last"] + 1), "left")
+    return joined.select(streaks["source_id"], "dataset", "failed_from", "failed_to", "n_failed", "recovered_at")
+
+
 def _pages(spark, root) -> DataFrame:
     d = _docs(spark, root)
     return d.where((F.col("dataset") == landed.ROADMAP) & (F.col("http_status") == landed.OK_STATUS)

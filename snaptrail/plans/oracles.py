@@ -63,6 +63,8 @@ ORACLES = {
     "dedupe_event_stream": "storage_events_once",
     "marker_alert_stream": "marker_alert_outbox",
     "file_activity_windows": "hourly_storage_activity",
+    "change_digest": "change_digest_per_day",
+    "source_outage_streaks": "source_failure_streaks",
 }
 
 # Jobs whose row order is part of their result.
