@@ -49,7 +49,7 @@ def write_change_log(spark: SparkSession, root: str, as_of="2024-03-19", folder:
     day again leaves the same log.
     """
     path = f"{folder or work_dir(spark, 'issues-log')}/log"
-    if not sink._exists(spark, path):
+    if not sink.exists(spark, path):
         read_table(spark, root, "issue_changes").write.mode("overwrite").partitionBy("change_date").parquet(path)
     changes = diff.diff_day(_history(spark, root), ISSUES, as_of)
     sink.replace_partition(changes, path, "change_date", as_of)

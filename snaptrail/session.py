@@ -38,6 +38,13 @@ def build_session(master: str | None = None, app: str = "snaptrail",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Snapshot days, change dates and hourly windows are UTC; pin the session
+    time zone so every date and hour is computed the same way everywhere."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

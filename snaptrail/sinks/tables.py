@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 TS = "fetch_timestamp"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,7 +33,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """The table at ``path`` under ``schema``, or an empty one if none exists."""
-    if _exists(spark, path):
+    if exists(spark, path):
         try:
             return spark.read.schema(schema).format(fmt).load(path)
         except AnalysisException:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from snaptrail.session import ensure_utc
 from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -69,6 +71,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` under its declared schema, if it has one."""
+    ensure_utc(spark)
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from snaptrail.session import work_dir
+from snaptrail.session import ensure_utc, work_dir
 from snaptrail.sources.tables import FILE_EVENTS, read_table
 
 CREATED = "Storage.FileCreated"
@@ -43,6 +43,7 @@ def table_stream(spark: SparkSession, root: str, name: str, schema, max_files: i
     A table folder is streamed as it is (each new part file is new input); a
     single-file table among others in ``root`` is picked out by name.
     """
+    ensure_utc(spark)
     path = f"{root.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema)
     if max_files:

@@ -8,7 +8,6 @@ import shutil
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from snaptrail.sources.tables import ALERT_RULES, FILE_EVENTS
 from snaptrail.streaming import events
