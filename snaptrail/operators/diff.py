@@ -16,6 +16,7 @@ Two families live here:
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -186,12 +187,19 @@ def track_changes(history: DataFrame, spec: DatasetSpec, start=None, end=None) -
     pair's day by a broadcast of the per-date list.
     """
     hist = history
+    partitioned = "snapshot_date" in history.columns
     if end is not None:
-        hist = hist.where(F.col(TS) < (snap.day_lit(end) + F.expr("INTERVAL 1 DAY")).cast("timestamp"))
+        after_end = dt.date.fromisoformat(str(end)[:10]) + dt.timedelta(days=1)
+        hist = hist.where(F.col(TS) < snap.day_start(after_end))
+        if partitioned:
+            hist = hist.where(F.col("snapshot_date") < snap.day_lit(after_end))
     if start is not None:
-        before = history.where(F.col(TS) < snap.day_lit(start).cast("timestamp")).select(F.max(TS)).scalar()
-        lower = F.coalesce(F.to_date(before), snap.day_lit(start)).cast("timestamp")
-        hist = hist.where(F.col(TS) >= lower)
+        # the last day before ``start`` with a run is the first day's "previous"
+        before = history.where(F.col(TS) < snap.day_start(start)).select(F.max(TS)).scalar()
+        lower = F.coalesce(F.to_date(before), snap.day_lit(start))
+        hist = hist.where(F.col(TS) >= lower.cast("timestamp"))
+        if partitioned:
+            hist = hist.where(F.col("snapshot_date") >= lower)
     pairs = snap.date_pairs(hist)
     if start is not None:
         pairs = pairs.where(F.col("change_date") >= snap.day_lit(start))

@@ -43,7 +43,8 @@ def snapshot_date(ts: str = TS) -> Column:
     return F.to_date(F.col(ts))
 
 
-def _day_start(day) -> Column:
+def day_start(day) -> Column:
+    """Midnight (UTC) at the start of ``day`` as a timestamp literal."""
     return day_lit(day).cast("timestamp")
 
 
@@ -52,7 +53,7 @@ def _in_days(history: DataFrame, first, last_exclusive) -> DataFrame:
 
     Prunes ``snapshot_date`` partitions when the history has them.
     """
-    cond = (F.col(TS) >= _day_start(first)) & (F.col(TS) < _day_start(last_exclusive))
+    cond = (F.col(TS) >= day_start(first)) & (F.col(TS) < day_start(last_exclusive))
     if "snapshot_date" in history.columns:
         cond = cond & (F.col("snapshot_date") >= day_lit(first)) & \
             (F.col("snapshot_date") < day_lit(last_exclusive))
@@ -76,7 +77,7 @@ def snapshot_before(history: DataFrame, day) -> DataFrame:
 
     The last run before ``day`` 00:00 is exactly the last run of that date.
     """
-    cond = F.col(TS) < _day_start(day)
+    cond = F.col(TS) < day_start(day)
     if "snapshot_date" in history.columns:
         cond = cond & (F.col("snapshot_date") < day_lit(day))
     return _at_latest(history.where(cond))
@@ -173,7 +174,7 @@ def on_days(history: DataFrame, days) -> DataFrame:
     conds = []
     for d in days:
         nxt = d + dt.timedelta(days=1)
-        c = (F.col(TS) >= _day_start(d)) & (F.col(TS) < _day_start(nxt))
+        c = (F.col(TS) >= day_start(d)) & (F.col(TS) < day_start(nxt))
         if "snapshot_date" in history.columns:
             c = c & (F.col("snapshot_date") == day_lit(d))
         conds.append(c)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from snaptrail.session import ensure_utc, work_dir
+from snaptrail.sinks.tables import read_or_empty
 from snaptrail.sources.tables import FILE_EVENTS, read_table
 
 CREATED = "Storage.FileCreated"
@@ -146,7 +147,7 @@ def file_activity_windows(spark: SparkSession, root: str, folder: str | None = N
         batch.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write_batch), f"{folder}/checkpoint")
-    updates = spark.read.schema(counts.schema.add("batch_id", "long")).parquet(f"{folder}/updates")
+    updates = read_or_empty(spark, f"{folder}/updates", counts.schema.add("batch_id", "long"))
     return (updates.groupBy("workspace", "window_start", "api")
             .agg(F.max_by("n_events", "batch_id").alias("n_events")))
 
