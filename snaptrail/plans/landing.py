@@ -16,7 +16,7 @@ from snaptrail.functions.html_grid import grid_rows
 from snaptrail.session import work_dir
 from snaptrail.sinks import tables as sink
 from snaptrail.sources import landed, packed
-from snaptrail.sources.tables import ISSUES_RAW, ROADMAP_RAW, read_table
+from snaptrail.sources.tables import ISSUES_RAW, ROADMAP_RAW, conform, conform_union, read_table
 
 COLUMNS = list(ISSUES_RAW.fieldNames())
 
@@ -33,9 +33,9 @@ def scan_sources(spark: SparkSession, root: str) -> DataFrame:
     """Each landed document beside the catalogued source with the same url
     (exact match); documents from uncatalogued urls are left out."""
     docs = _docs(spark, root).select("doc_id", "url", "http_status", "fetch_timestamp")
-    cat = landed.catalog_side(_catalog(spark, root).select("url", "source_id", "dataset", "area", "enabled"))
-    return docs.join(cat, "url").select("doc_id", "source_id", "dataset", "area", "enabled",
-                                        "http_status", "fetch_timestamp")
+    cat = _catalog(spark, root).select("url", "source_id", "dataset", "area", "enabled")
+    return landed.scan_sources(docs, cat).select("doc_id", "source_id", "dataset", "area", "enabled",
+                                                 "http_status", "fetch_timestamp")
 
 
 def url_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
@@ -164,9 +164,8 @@ def conform_union(spark: SparkSession, root: str) -> DataFrame:
     column name under the declared schema; duplicates kept."""
     rows, _ = _roadmap_rows(_pages(spark, root))
     cat = landed.catalog_side(_catalog(spark, root).select("source_id", "area"))
-    extracted = rows.join(cat, "source_id", "left").select(*ROADMAP_RAW.fieldNames())
-    history = read_table(spark, root, "roadmap_raw")
-    return history.unionByName(extracted)
+    extracted = rows.join(cat, "source_id", "left")
+    return conform_union([read_table(spark, root, "roadmap_raw"), extracted], ROADMAP_RAW)
 
 
 def _payloads(spark, root) -> DataFrame:
@@ -265,5 +264,5 @@ def append_snapshot(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "issues-history")
     sink.append_runs(spark, read_table(spark, root, "issues_raw"), path, ISSUES_RAW)
     good, _ = _accepted_payloads(spark, root)
-    sink.append_runs(spark, landed.issue_rows(good).select(*COLUMNS), path, ISSUES_RAW)
+    sink.append_runs(spark, conform(landed.issue_rows(good), ISSUES_RAW), path, ISSUES_RAW)
     return spark.read.schema(ISSUES_RAW).parquet(path).select(*COLUMNS)

@@ -41,12 +41,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return spark.createDataFrame([], schema)
 
 
-def append_runs(spark: SparkSession, rows: DataFrame, path: str, schema: StructType) -> None:
+def append_runs(spark: SparkSession, rows: DataFrame, path: str, schema: StructType,
+                fetched_at=None) -> None:
     """Append ``rows`` to the history at ``path``, partitioned by snapshot date.
 
-    Runs whose fetch timestamp the history already holds are skipped, so
-    appending the same run twice adds nothing.
+    ``fetched_at``, when given, stamps every row with that one fetch time (a
+    run's start). Runs whose fetch timestamp the history already holds are
+    skipped, so appending the same run twice adds nothing.
     """
+    if fetched_at is not None:
+        rows = rows.withColumn(TS, F.lit(fetched_at).cast("timestamp"))
     stored = StructType(schema.fields + [StructField("snapshot_date", DateType())])
     # one row per stored run: bounded by the number of runs, so it is broadcast
     known_runs = F.broadcast(read_or_empty(spark, path, stored).select(TS).distinct())

@@ -47,12 +47,17 @@ def blank(body: Column) -> Column:
 
 # ------------------------------------------------------------------ HTML pages
 
-def with_table(docs: DataFrame) -> DataFrame:
-    """Add ``has_table`` and ``rows`` (data rows of the first visible table),
-    each page read once."""
+def scan_sources(docs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each document beside every catalogued source with exactly its url."""
+    return docs.join(catalog_side(catalog), "url")
+
+
+def with_table(docs: DataFrame, index: int = 0) -> DataFrame:
+    """Add ``has_table`` and ``rows`` (data rows of the ``index``-th visible
+    table, the first by default), each page read once."""
     visible = materialize(docs, _visible=html.visible_html(F.col("body")))
     return materialize(visible, has_table=html.has_table(F.col("_visible")),
-                       rows=html.data_rows(html.first_table(F.col("_visible")))).drop("_visible")
+                       rows=html.data_rows(html.first_table(F.col("_visible"), index))).drop("_visible")
 
 
 def page_problem(width: int = 2) -> Column:
@@ -61,9 +66,10 @@ def page_problem(width: int = 2) -> Column:
             .when(F.exists("rows", lambda r: F.size(r) != width), "bad_columns"))
 
 
-def table_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id, row_no, cells`` for every data row of each page's first table."""
-    return (with_table(docs)
+def table_rows(docs: DataFrame, index: int = 0) -> DataFrame:
+    """``doc_id, row_no, cells`` for every data row of each page's first (or
+    ``index``-th) visible table."""
+    return (with_table(docs, index)
             .select("doc_id", F.posexplode("rows").alias("row_no", "cells"))
             .withColumn("row_no", F.col("row_no").cast("int")))
 

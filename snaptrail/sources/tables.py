@@ -93,3 +93,13 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def conform_union(frames, schema: StructType) -> DataFrame:
+    """Stack ``frames`` under ``schema``: each binds by column name and is cast
+    to the declared types; duplicates are kept."""
+    frames = [conform(f, schema) for f in frames]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -17,7 +17,9 @@ checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -72,15 +74,13 @@ def dedupe(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def is_marker(events_api: Column, event_type: Column, subject: Column) -> Column:
-    return ((event_type == CREATED) & F.coalesce(events_api.contains(CREATE_API), F.lit(False))
-            & subject.contains(TRIGGER_FOLDER))
-
-
-def marker_events(events: DataFrame) -> DataFrame:
-    """Marker-file creations with their dataset folder and marker name."""
-    m = events.where(is_marker(F.col("data.api"), F.col("event_type"), F.col("subject")))
-    dataset = F.regexp_extract("subject", TRIGGER_FOLDER + "([^/]*)", 1)
+def created_events(events: DataFrame, prefix: str = TRIGGER_FOLDER) -> DataFrame:
+    """Marker-file creations under ``prefix`` with their dataset folder and
+    marker name (batch or streaming input alike)."""
+    m = events.where((F.col("event_type") == CREATED)
+                     & F.coalesce(F.col("data.api").contains(CREATE_API), F.lit(False))
+                     & F.col("subject").contains(prefix))
+    dataset = F.regexp_extract("subject", re.escape(prefix) + "([^/]*)", 1)
     marker = F.regexp_extract("subject", "([^/]*)$", 1)
     return m.select("event_id", dataset.alias("dataset"), marker.alias("marker"), "subject",
                     "event_time", "ingestion_time")
@@ -92,10 +92,15 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(out)
 
 
+def watch_markers(spark: SparkSession, root: str) -> DataFrame:
+    """The stream of new marker files: each creation event once."""
+    return dedupe(created_events(event_stream(spark, root)))
+
+
 def created_marker_events(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Marker files created under the trigger folder, each event once."""
     folder = folder or work_dir(spark, "marker-events")
-    return _file_sink(dedupe(marker_events(event_stream(spark, root))), f"{folder}/out", f"{folder}/checkpoint")
+    return _file_sink(watch_markers(spark, root), f"{folder}/out", f"{folder}/checkpoint")
 
 
 def dedupe_event_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -104,7 +109,7 @@ def dedupe_event_stream(spark: SparkSession, root: str, folder: str | None = Non
     return _file_sink(dedupe(event_stream(spark, root)), f"{folder}/out", f"{folder}/checkpoint")
 
 
-def marker_alerts(markers: DataFrame, rules: DataFrame) -> DataFrame:
+def route_alerts(markers: DataFrame, rules: DataFrame) -> DataFrame:
     """One alert per marker event and enabled rule whose needle is in the subject.
 
     The rules table is a handful of routing rules, broadcast to every task;
@@ -119,8 +124,7 @@ def marker_alert_stream(spark: SparkSession, root: str, folder: str | None = Non
     """Route each marker creation to every matching enabled rule, once, into
     an outbox table."""
     folder = folder or work_dir(spark, "alert-outbox")
-    alerts = marker_alerts(dedupe(marker_events(event_stream(spark, root))),
-                           read_table(spark, root, "alert_rules"))
+    alerts = route_alerts(watch_markers(spark, root), read_table(spark, root, "alert_rules"))
     return _file_sink(alerts, f"{folder}/outbox", f"{folder}/checkpoint")
 
 
