@@ -16,7 +16,8 @@ from snaptrail.functions.html_grid import grid_rows
 from snaptrail.session import work_dir
 from snaptrail.sinks import tables as sink
 from snaptrail.sources import landed, packed
-from snaptrail.sources.tables import ISSUES_RAW, ROADMAP_RAW, conform, conform_union, read_table
+from snaptrail.sources import tables
+from snaptrail.sources.tables import ISSUES_RAW, ROADMAP_RAW, conform, read_table
 
 COLUMNS = list(ISSUES_RAW.fieldNames())
 
@@ -165,7 +166,7 @@ def conform_union(spark: SparkSession, root: str) -> DataFrame:
     rows, _ = _roadmap_rows(_pages(spark, root))
     cat = landed.catalog_side(_catalog(spark, root).select("source_id", "area"))
     extracted = rows.join(cat, "source_id", "left")
-    return conform_union([read_table(spark, root, "roadmap_raw"), extracted], ROADMAP_RAW)
+    return tables.conform_union([read_table(spark, root, "roadmap_raw"), extracted], ROADMAP_RAW)
 
 
 def _payloads(spark, root) -> DataFrame:

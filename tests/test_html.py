@@ -79,3 +79,14 @@ def test_round_trip_of_roadmap_rows(spark, sf0001):
     got = landed.table_rows(pages(spark, [render(rows)])).orderBy("row_no").collect()
     expect = [tuple((v.strip() or None) if v is not None else None for v in r) for r in rows]
     assert [tuple(g["cells"]) for g in got] == expect
+
+
+def test_conform_union_adds_rows_of_readable_pages(spark, sf001):
+    from snaptrail.plans import landing
+    from snaptrail.sources.tables import read_table
+
+    out = landing.conform_union(spark, sf001)
+    assert out.schema == ROADMAP_RAW
+    history = read_table(spark, sf001, "roadmap_raw").count()
+    pages = landing.ingest_roadmap_pages(spark, sf001).count()
+    assert out.count() == history + pages
