@@ -61,9 +61,17 @@ def _in_days(history: DataFrame, first, last_exclusive) -> DataFrame:
 
 
 def _at_latest(rows: DataFrame) -> DataFrame:
-    """The rows of ``rows`` at its greatest fetch timestamp (empty if none)."""
+    """The rows of ``rows`` at its greatest fetch timestamp (empty if none).
+
+    The equality on the subquery's result reaches the Parquet scan as a
+    runtime filter; on a history partitioned by ``snapshot_date`` the same
+    value also prunes partitions.
+    """
     latest = rows.select(F.max(TS)).scalar()
-    return rows.where(F.col(TS) == latest)
+    cond = F.col(TS) == latest
+    if "snapshot_date" in rows.columns:
+        cond = cond & (F.col("snapshot_date") == F.to_date(latest))
+    return rows.where(cond)
 
 
 def snapshot_on(history: DataFrame, day) -> DataFrame:
