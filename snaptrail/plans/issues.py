@@ -34,26 +34,30 @@ def track_changes_range(spark: SparkSession, root: str, start="2024-03-10", end=
 
 def issues_change_backfill(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The whole issues change log rebuilt from the history, one set per day,
-    written partitioned by change date (each day equals a one-day run)."""
+    stored partitioned by change date (each day equals a one-day run).
+
+    Every snapshot day gets a version, so a day that now has no changes reads
+    as empty even where an earlier log held rows.
+    """
     path = f"{folder or work_dir(spark, 'issues-backfill')}/log"
-    diff.track_changes(_history(spark, root), ISSUES).write.mode("overwrite") \
-        .partitionBy("change_date").parquet(path)
-    return spark.read.schema(ISSUE_CHANGES).parquet(path)
+    history = _history(spark, root)
+    days = [r[0] for r in snap.daily_runs(history).select("snapshot_date").collect()]
+    sink.write_versions(spark, diff.track_changes(history, ISSUES), path, "change_date", days)
+    return sink.read_current(spark, path, ISSUE_CHANGES, "change_date")
 
 
 def write_change_log(spark: SparkSession, root: str, as_of="2024-03-19", folder: str | None = None) -> DataFrame:
     """The issues change log after storing the changes of ``as_of``.
 
-    The log lives partitioned by change date; the ``as_of`` partition is
-    replaced as a whole (emptied when the day has no changes), so running the
-    day again leaves the same log.
+    The log is partitioned by change date and starts as the stored log. The
+    day's changes become the ``as_of`` partition's newest version (an empty
+    one when the day has no changes), so running the day again leaves the
+    same log, and no earlier write is deleted.
     """
     path = f"{folder or work_dir(spark, 'issues-log')}/log"
-    if not sink.exists(spark, path):
-        read_table(spark, root, "issue_changes").write.mode("overwrite").partitionBy("change_date").parquet(path)
-    changes = diff.diff_day(_history(spark, root), ISSUES, as_of)
-    sink.replace_partition(changes, path, "change_date", as_of)
-    return spark.read.schema(ISSUE_CHANGES).parquet(path)
+    sink.seed_versions(spark, read_table(spark, root, "issue_changes"), path, "change_date")
+    sink.write_versions(spark, diff.diff_day(_history(spark, root), ISSUES, as_of), path, "change_date", [as_of])
+    return sink.read_current(spark, path, ISSUE_CHANGES, "change_date")
 
 
 def net_changes_between(spark: SparkSession, root: str, from_day="2024-03-01", to_day="2024-04-14") -> DataFrame:

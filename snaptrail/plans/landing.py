@@ -67,7 +67,7 @@ def gate_sources(spark: SparkSession, root: str) -> DataFrame:
                                              "accepted", "reason")
     out = work_dir(spark, "manifest")
     manifest.withColumn("run_date", F.to_date("fetch_timestamp")) \
-        .write.mode("overwrite").partitionBy("run_date").parquet(out)
+        .write.partitionBy("run_date").parquet(out)
     return spark.read.parquet(out).drop("run_date")
 
 
@@ -155,7 +155,7 @@ def ingest_roadmap_pages(spark: SparkSession, root: str) -> DataFrame:
     rows, rejected = _roadmap_rows(fetched.where(F.col("_first").isNull()))
     rejects = fetched.where(F.col("_first").isNotNull()).select("doc_id", F.col("_first").alias("reason")) \
         .unionByName(rejected)
-    rejects.write.mode("overwrite").parquet(work_dir(spark, "roadmap-rejects"))
+    rejects.write.parquet(work_dir(spark, "roadmap-rejects"))
     return (rows.join(landed.catalog_side(cat), "source_id")
             .select("doc_id", "row_no", "title", "deadline", "area", "fetch_timestamp"))
 
@@ -182,7 +182,7 @@ def parse_lenient_json(spark: SparkSession, root: str) -> DataFrame:
     out = p.select("doc_id", "body", (F.col("strict") & lenient).alias("strict"), lenient.alias("lenient"),
                    (~lenient).alias("quarantined"),
                    F.size(packed.packed_rows(F.col("payload"))).cast("int").alias("n_rows"))
-    out.where("quarantined").select("doc_id", "body").write.mode("overwrite") \
+    out.where("quarantined").select("doc_id", "body").write \
         .parquet(work_dir(spark, "json-quarantine"))
     return out.select("doc_id", "strict", "lenient", "quarantined", "n_rows")
 
@@ -194,7 +194,7 @@ def unpack_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every restored cell of every payload row, before dictionary lookup."""
     p = _payloads(spark, root).where(F.col("payload").isNotNull())
     left_out = F.col("problem").isin(*STRUCTURAL)
-    p.where(left_out).select("doc_id", F.col("problem").alias("reason")).write.mode("overwrite") \
+    p.where(left_out).select("doc_id", F.col("problem").alias("reason")).write \
         .parquet(work_dir(spark, "unpack-rejects"))
     cells = packed.restored_cells(p.where(~left_out | F.col("problem").isNull()))
     return cells.select("doc_id", "row_no", "col_no", "col_id", F.col("json").alias("cell"))
@@ -237,7 +237,7 @@ def repair_json_bodies(spark: SparkSession, root: str) -> DataFrame:
     still_bad = F.when(F.col("payload").isNull(), "unparsable").when(F.col("problem").isNotNull(), "undecodable")
     repaired = repaired.withColumn("reason", still_bad)
     repaired.where(F.col("reason").isNotNull()).select("doc_id", "reason") \
-        .write.mode("overwrite").parquet(work_dir(spark, "repair-quarantine"))
+        .write.parquet(work_dir(spark, "repair-quarantine"))
     rows = landed.issue_rows(repaired.where(F.col("reason").isNull()))
     return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), *COLUMNS)
 
@@ -250,7 +250,7 @@ def _accepted_payloads(spark, root) -> tuple[DataFrame, DataFrame]:
 def ingest_issue_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Typed issue rows of every readable payload; the rest is quarantined."""
     good, bad = _accepted_payloads(spark, root)
-    bad.write.mode("overwrite").parquet(work_dir(spark, "payload-quarantine"))
+    bad.write.parquet(work_dir(spark, "payload-quarantine"))
     rows = landed.issue_rows(good)
     return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), *COLUMNS)
 

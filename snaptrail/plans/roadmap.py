@@ -15,6 +15,7 @@ from snaptrail.functions.deadlines import quarter_of, year_of
 from snaptrail.operators import diff, versions
 from snaptrail.operators import snapshots as snap
 from snaptrail.session import work_dir
+from snaptrail.sinks import tables as sink
 from snaptrail.sources.tables import ROADMAP_CHANGES, read_table
 from snaptrail.spec import ROADMAP
 
@@ -65,11 +66,12 @@ def legacy_roadmap_diff(spark: SparkSession, root: str, as_of="2024-03-05") -> D
 
 def roadmap_change_backfill(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The whole roadmap change log rebuilt from the history, moves as CHANGED,
-    written partitioned by change date."""
+    stored partitioned by change date (every snapshot day gets a version)."""
     path = f"{folder or work_dir(spark, 'roadmap-backfill')}/log"
-    diff.track_changes(_history(spark, root), ROADMAP).write.mode("overwrite") \
-        .partitionBy("change_date").parquet(path)
-    return spark.read.schema(ROADMAP_CHANGES).parquet(path)
+    history = _history(spark, root)
+    days = [r[0] for r in snap.daily_runs(history).select("snapshot_date").collect()]
+    sink.write_versions(spark, diff.track_changes(history, ROADMAP), path, "change_date", days)
+    return sink.read_current(spark, path, ROADMAP_CHANGES, "change_date")
 
 
 def roadmap_key_violations(spark: SparkSession, root: str) -> DataFrame:

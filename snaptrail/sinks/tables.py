@@ -4,17 +4,20 @@ Every write here is idempotent for its unit of work, so a job that is retried
 after a lost executor or a failed driver leaves the same tables behind:
 
 * a history append skips runs (fetch timestamps) the history already holds;
-* a change log replaces whole ``change_date`` partitions, and a day with no
-  changes is replaced by an empty partition rather than left stale;
+* a change log replaces whole ``change_date`` partitions by adding a newer
+  version of them (a day with no changes gets an empty version rather than
+  keeping stale rows); readers see only the latest version of each day, and
+  no write ever deletes what an earlier run stored;
 * markers are written only for (dataset, day) pairs that have none yet.
 
-Spark's file commit protocol makes each write all-or-nothing per task; the
-checks above make a repeated write add nothing.
+Spark's file commit protocol makes each write all-or-nothing; the checks
+above make a repeated write change nothing that readers see.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from pyspark.sql.utils import AnalysisException
 
 TS = "fetch_timestamp"
+VERSIONS = "_versions"
+COMMITS = "_commits"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -59,16 +64,52 @@ def append_runs(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
      .write.mode("append").partitionBy("snapshot_date").parquet(path))
 
 
-def replace_partition(rows: DataFrame, path: str, part_col: str, value) -> None:
-    """Replace partition ``part_col=value`` of the table at ``path`` with ``rows``.
+def new_version() -> str:
+    """A version id that sorts after every earlier one (UTC time, then a tag)."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
-    The partition folder is overwritten as a whole, so a day that now has no
-    rows ends up with an empty partition instead of keeping stale ones.
+
+def write_versions(spark: SparkSession, rows: DataFrame, path: str, part_col: str, values,
+                   version: str | None = None) -> str:
+    """Store ``rows`` as a new version of the partitions ``values`` of the
+    table at ``path``; return the version id.
+
+    Data lands under ``<part_col>=<value>/version=<id>/`` and one small row per
+    partition is then appended to ``<path>/_versions``. Readers
+    (:func:`read_current`) see, per partition, only its latest recorded
+    version, so a partition listed in ``values`` without rows reads as empty,
+    a repeated write replaces the previous one for readers, and a write that
+    fails before its record is appended is never seen. Nothing is deleted.
+    """
+    version = version or new_version()
+    (rows.withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy(part_col, "version").parquet(path))
+    marks = [(str(v)[:10] if isinstance(v, (dt.date, dt.datetime)) else str(v), version) for v in values]
+    spark.createDataFrame(marks, "part string, version string").write.mode("append").parquet(f"{path}/{VERSIONS}")
+    return version
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType, part_col: str) -> DataFrame:
+    """The table at ``path`` as of each partition's latest recorded version.
+
+    The version list has one row per partition and write, so it is broadcast.
     """
-    if isinstance(value, (dt.date, dt.datetime)):
-        value = value.isoformat()[:10]
-    target = f"{path.rstrip('/')}/{part_col}={value}"
-    rows.drop(part_col).write.mode("overwrite").parquet(target)
+    stored = StructType(schema.fields + [StructField("version", StringType())])
+    data = spark.read.schema(stored).parquet(path)
+    latest = (spark.read.parquet(f"{path}/{VERSIONS}").groupBy("part")
+              .agg(F.max("version").alias("latest")))
+    cond = (data[part_col].cast("string") == latest["part"]) & (data["version"] == latest["latest"])
+    return data.join(F.broadcast(latest), cond, "left_semi").select(*schema.fieldNames())
+
+
+def seed_versions(spark: SparkSession, rows: DataFrame, path: str, part_col: str) -> None:
+    """Start a versioned table at ``path`` from ``rows`` (version ``0``) unless
+    one is already there; the partition list is one row per value."""
+    if exists(spark, f"{path}/{VERSIONS}"):
+        return
+    values = [r[0] for r in rows.select(part_col).distinct().collect()]
+    write_versions(spark, rows, path, part_col, values, version="0")
 
 
 def write_markers(spark: SparkSession, counts: DataFrame, root: str) -> None:
@@ -85,3 +126,23 @@ def write_markers(spark: SparkSession, counts: DataFrame, root: str) -> None:
     # one row per (dataset, day): a marker is one tiny file
     (fresh.repartition("dataset", "change_date")
      .write.mode("append").partitionBy("dataset", "change_date").json(root))
+
+
+def commit_batch(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    """Record that micro-batch ``batch_id`` wrote everything under ``attempt``."""
+    spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string") \
+        .write.mode("append").parquet(f"{path}/{COMMITS}")
+
+
+def read_committed(spark: SparkSession, path: str, table: str, schema: StructType) -> DataFrame:
+    """Rows of ``<path>/<table>/batch_id=<n>/attempt=<a>`` from one committed
+    attempt per batch, with their ``batch_id``. A batch replayed after a
+    failure writes a new attempt folder instead of deleting the old one; the
+    first committed attempt wins, and uncommitted ones are never read."""
+    stored = StructType(schema.fields + [StructField("batch_id", LongType()), StructField("attempt", StringType())])
+    if not exists(spark, f"{path}/{COMMITS}") or not exists(spark, f"{path}/{table}"):
+        return spark.createDataFrame([], StructType(stored.fields[:-1]))
+    chosen = (spark.read.parquet(f"{path}/{COMMITS}").groupBy("batch_id")
+              .agg(F.min("attempt").alias("attempt")))
+    rows = spark.read.schema(stored).parquet(f"{path}/{table}")
+    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames(), "batch_id")

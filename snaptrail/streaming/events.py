@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from snaptrail.session import ensure_utc, work_dir
-from snaptrail.sinks.tables import read_or_empty
+from snaptrail.sinks.tables import commit_batch, new_version, read_committed
 from snaptrail.sources.tables import FILE_EVENTS, read_table
 
 CREATED = "Storage.FileCreated"
@@ -148,10 +148,13 @@ def file_activity_windows(spark: SparkSession, root: str, folder: str | None = N
               .groupBy("workspace", "window_start", "api").agg(F.count(F.lit(1)).alias("n_events")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
+        # a replayed batch writes a new attempt; committed attempts are read
+        attempt = new_version()
+        batch.write.parquet(f"{folder}/updates/batch_id={batch_id}/attempt={attempt}")
+        commit_batch(spark, folder, batch_id, attempt)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write_batch), f"{folder}/checkpoint")
-    updates = read_or_empty(spark, f"{folder}/updates", counts.schema.add("batch_id", "long"))
+    updates = read_committed(spark, folder, "updates", counts.schema)
     return (updates.groupBy("workspace", "window_start", "api")
             .agg(F.max_by("n_events", "batch_id").alias("n_events")))
 

@@ -14,34 +14,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+
 from snaptrail.session import work_dir
+from snaptrail.sinks import tables as sink
 from snaptrail.sources import landed, packed
 from snaptrail.sources.tables import ISSUES_RAW, LANDED_DOCS, read_table
 from snaptrail.streaming.events import run_available, table_stream
 
 
+MANIFEST = StructType([StructField("doc_id", LongType()), StructField("dataset", StringType()),
+                       StructField("source_id", StringType()), StructField("accepted", BooleanType()),
+                       StructField("n_rows", LongType()), StructField("reason", StringType())])
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, folder: str, catalog: DataFrame) -> None:
-    """Verdicts, history rows and quarantine for one micro-batch of documents."""
+    """Verdicts, history rows and quarantine for one micro-batch of documents.
+
+    Everything lands under a fresh ``attempt`` folder of this batch and the
+    attempt is recorded last, so a batch replayed after a failure neither
+    deletes nor doubles what an earlier attempt wrote.
+    """
+    spark = batch.sparkSession
+    attempt = sink.new_version()
+
+    def target(table: str) -> str:
+        return f"{folder}/{table}/batch_id={batch_id}/attempt={attempt}"
+
     v = landed.verdicts(batch).persist()
     try:
         n_rows = (F.when(F.col("dataset") == landed.ROADMAP, F.size("rows"))
                   .otherwise(F.size(packed.packed_rows(F.col("payload")))))
-        (v.select("doc_id", "dataset", "source_id", "accepted",
-                  F.when(F.col("accepted"), n_rows).cast("long").alias("n_rows"), "reason")
-         .write.mode("overwrite").parquet(f"{folder}/manifest/batch_id={batch_id}"))
-        (v.where(~F.col("accepted")).select("doc_id", "dataset", "reason", "body")
-         .write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}"))
+        v.select("doc_id", "dataset", "source_id", "accepted",
+                 F.when(F.col("accepted"), n_rows).cast("long").alias("n_rows"), "reason") \
+            .write.parquet(target("manifest"))
+        v.where(~F.col("accepted")).select("doc_id", "dataset", "reason", "body").write.parquet(target("quarantine"))
         good = v.where("accepted")
         pages = good.where(F.col("dataset") == landed.ROADMAP)
         roadmap_rows = (pages.select("doc_id", "source_id", "fetch_timestamp", F.explode("rows").alias("cells"))
                         .join(F.broadcast(catalog), "source_id", "left")
                         .select(F.get("cells", 0).alias("title"), F.get("cells", 1).alias("deadline"),
                                 "area", "fetch_timestamp", "doc_id"))
-        (roadmap_rows.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{folder}/roadmap_rows/batch_id={batch_id}"))
+        roadmap_rows.write.parquet(target("roadmap_rows"))
         issues = landed.issue_rows(good.where(F.col("dataset") == landed.KNOWN_ISSUES))
-        (issues.select(*ISSUES_RAW.fieldNames(), "doc_id")
-         .write.mode("overwrite").parquet(f"{folder}/issue_rows/batch_id={batch_id}"))
+        issues.select(*ISSUES_RAW.fieldNames(), "doc_id").write.parquet(target("issue_rows"))
+        sink.commit_batch(spark, folder, batch_id, attempt)
     finally:
         v.unpersist()
 
@@ -56,5 +73,5 @@ def landed_docs_stream_ingest(spark: SparkSession, root: str, folder: str | None
     stream = table_stream(spark, root, "landed_docs", LANDED_DOCS).dropDuplicates(["doc_id"])
     run_available(stream.writeStream.foreachBatch(
         lambda batch, batch_id: ingest_batch(batch, batch_id, folder, catalog)), f"{folder}/checkpoint")
-    manifest = spark.read.parquet(f"{folder}/manifest")
+    manifest = sink.read_committed(spark, folder, "manifest", MANIFEST)
     return manifest.select("doc_id", "dataset", "source_id", "accepted", "n_rows")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaptrail.plans import runs
+from snaptrail.sinks import tables as sink
 from snaptrail.sources.tables import (ISSUE_CHANGES, ISSUES_RAW, LANDED_DOCS, ROADMAP_CHANGES, ROADMAP_RAW,
                                       WATCH_SOURCES)
 from tests.test_html import render
@@ -48,7 +49,7 @@ def test_failed_shard_is_not_deleted_and_rerun_is_stable(spark, issues_root):
 
     def state():
         hist = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/history").collect())
-        log = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/log").collect())
+        log = sorted(tuple(r) for r in sink.read_current(spark, f"{folder}/log", ISSUE_CHANGES, "change_date").collect())
         marks = sorted(tuple(r) for r in spark.read.json(f"{folder}/markers").collect())
         return hist, log, marks
 
@@ -56,7 +57,9 @@ def test_failed_shard_is_not_deleted_and_rerun_is_stable(spark, issues_root):
     assert len(before[0]) == 4 + 2 and len(before[2]) == 1
     again = sorted((r["issue_id"], r["change"]) for r in runs.issues_daily_run(spark, issues_root, folder).collect())
     assert again == got and state() == before
-    manifest = {r["doc_id"]: r["reason"] for r in spark.read.parquet(f"{folder}/manifest").collect()}
+    runs_seen = spark.read.parquet(f"{folder}/manifest")
+    last = runs_seen.agg(F.max("run")).collect()[0][0]
+    manifest = {r["doc_id"]: r["reason"] for r in runs_seen.where(F.col("run") == last).collect()}
     assert manifest == {1: None, 2: "http_status"}
 
 

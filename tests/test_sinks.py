@@ -29,10 +29,17 @@ def test_change_log_day_is_replaced_not_appended(spark, sf001):
 
 def test_empty_day_empties_its_partition(spark, sf001):
     path = tempfile.mkdtemp(prefix="log-") + "/log"
-    read_table(spark, sf001, "issue_changes").write.partitionBy("change_date").parquet(path)
-    day = read_table(spark, sf001, "issue_changes").agg(F.max("change_date")).collect()[0][0]
-    sink.replace_partition(spark.createDataFrame([], ISSUE_CHANGES), path, "change_date", day)
-    assert spark.read.schema(ISSUE_CHANGES).parquet(path).where(F.col("change_date") == day).count() == 0
+    stored = read_table(spark, sf001, "issue_changes")
+    sink.seed_versions(spark, stored, path, "change_date")
+    day = stored.agg(F.max("change_date")).collect()[0][0]
+    before = sink.read_current(spark, path, ISSUE_CHANGES, "change_date")
+    assert before.count() == stored.count()
+    sink.write_versions(spark, spark.createDataFrame([], ISSUE_CHANGES), path, "change_date", [day])
+    after = sink.read_current(spark, path, ISSUE_CHANGES, "change_date")
+    assert after.where(F.col("change_date") == day).count() == 0
+    assert after.count() == stored.where(F.col("change_date") != day).count()
+    # the earlier version is still stored, only no longer read
+    assert spark.read.parquet(path).where(F.col("change_date") == day).count() > 0
 
 
 def test_markers_are_written_once(spark, sf001):
