@@ -61,6 +61,7 @@ def append_runs(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
     known_runs = F.broadcast(read_or_empty(spark, path, stored).select(TS).distinct())
     fresh = rows.join(known_runs, TS, "left_anti")
     (fresh.select(*schema.fieldNames()).withColumn("snapshot_date", F.to_date(TS))
+     .hint("rebalance", "snapshot_date")
      .write.mode("append").partitionBy("snapshot_date").parquet(path))
 
 
@@ -83,7 +84,9 @@ def write_versions(spark: SparkSession, rows: DataFrame, path: str, part_col: st
     fails before its record is appended is never seen. Nothing is deleted.
     """
     version = version or new_version()
-    (rows.withColumn("version", F.lit(version))
+    # rebalance: AQE sizes the files of each partition value, splitting a
+    # large day over several writers instead of one file per shuffle task
+    (rows.withColumn("version", F.lit(version)).hint("rebalance", part_col)
      .write.mode("append").partitionBy(part_col, "version").parquet(path))
     marks = [(str(v)[:10] if isinstance(v, (dt.date, dt.datetime)) else str(v), version) for v in values]
     spark.createDataFrame(marks, "part string, version string").write.mode("append").parquet(f"{path}/{VERSIONS}")
