@@ -24,13 +24,14 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-MAX_SPAN = 1000  # a larger span attribute is treated as a typo and capped
+# Largest spans the HTML standard allows; browsers clamp larger values to these.
+MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 
 
 def _span(attrs, name: str) -> int:
     value = dict(attrs).get(name) or "1"
     digits = "".join(ch for ch in value if ch.isdigit())
-    return max(1, min(int(digits or 1), MAX_SPAN))
+    return max(1, min(int(digits or 1), MAX_SPAN[name]))
 
 
 class _FirstTable(HTMLParser):

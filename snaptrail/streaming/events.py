@@ -7,8 +7,9 @@ must still be recognised; the session's RocksDB state store keeps that state
 off the JVM heap), and writes to a checkpointed sink:
 
 * file sinks (append mode) are exactly-once through their own commit log;
-* ``foreachBatch`` sinks write each micro-batch into its own ``batch_id``
-  folder with overwrite, so a batch replayed after a failure replaces itself.
+* ``foreachBatch`` sinks write each micro-batch attempt into a fresh folder
+  and record the attempt last; readers take one recorded attempt per batch,
+  so a batch replayed after a failure neither doubles nor deletes rows.
 
 ``run_available`` drives a query over everything available and stops, which
 is how a scheduled job consumes the stream; a restart with the same
