@@ -2,18 +2,17 @@
 
 Landed documents are read as a file stream. Each new document gets one
 verdict; the rows of accepted ones are appended to the matching history
-(roadmap rows or issue rows, partitioned by snapshot date and tagged with the
-document they came from) and rejected bodies go to quarantine. Document ids
-are deduplicated in the stream's state, and each micro-batch writes into its
-own ``batch_id`` folders with overwrite, so a replayed batch replaces its own
-output: a restart processes no document twice and skips none.
+table (roadmap rows or issue rows, each tagged with the document it came
+from) and rejected bodies go to quarantine. Document ids are deduplicated in
+the stream's state. Each micro-batch attempt writes into fresh folders and
+is recorded last; readers take one recorded attempt per batch, so a restart
+processes no document twice and skips none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from snaptrail.session import work_dir
