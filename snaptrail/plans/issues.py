@@ -41,7 +41,7 @@ def issues_change_backfill(spark: SparkSession, root: str, folder: str | None =
     """
     path = f"{folder or work_dir(spark, 'issues-backfill')}/log"
     history = _history(spark, root)
-    days = [r[0] for r in snap.daily_runs(history).select("snapshot_date").collect()]
+    days = snap.daily_runs(history).select("snapshot_date")
     sink.write_versions(spark, diff.track_changes(history, ISSUES), path, "change_date", days)
     return sink.read_current(spark, path, ISSUE_CHANGES, "change_date")
 

@@ -69,7 +69,7 @@ def roadmap_change_backfill(spark: SparkSession, root: str, folder: str | None =
     stored partitioned by change date (every snapshot day gets a version)."""
     path = f"{folder or work_dir(spark, 'roadmap-backfill')}/log"
     history = _history(spark, root)
-    days = [r[0] for r in snap.daily_runs(history).select("snapshot_date").collect()]
+    days = snap.daily_runs(history).select("snapshot_date")
     sink.write_versions(spark, diff.track_changes(history, ROADMAP), path, "change_date", days)
     return sink.read_current(spark, path, ROADMAP_CHANGES, "change_date")
 

@@ -73,8 +73,9 @@ def new_version() -> str:
 
 def write_versions(spark: SparkSession, rows: DataFrame, path: str, part_col: str, values,
                    version: str | None = None) -> str:
-    """Store ``rows`` as a new version of the partitions ``values`` of the
-    table at ``path``; return the version id.
+    """Store ``rows`` as a new version of the partitions ``values`` (a list, or
+    a one-column DataFrame of partition values) of the table at ``path``;
+    return the version id.
 
     Data lands under ``<part_col>=<value>/version=<id>/`` and one small row per
     partition is then appended to ``<path>/_versions``. Readers
@@ -88,8 +89,15 @@ def write_versions(spark: SparkSession, rows: DataFrame, path: str, part_col: st
     # large day over several writers instead of one file per shuffle task
     (rows.withColumn("version", F.lit(version)).hint("rebalance", part_col)
      .write.mode("append").partitionBy(part_col, "version").parquet(path))
-    marks = [(str(v)[:10] if isinstance(v, (dt.date, dt.datetime)) else str(v), version) for v in values]
-    spark.createDataFrame(marks, "part string, version string").write.mode("append").parquet(f"{path}/{VERSIONS}")
+    if isinstance(values, DataFrame):
+        marks = values.select(F.col(values.columns[0]).cast("string").alias("part"),
+                              F.lit(version).alias("version")).distinct()
+    else:
+        marks = spark.createDataFrame(
+            [(str(v)[:10] if isinstance(v, (dt.date, dt.datetime)) else str(v), version) for v in values],
+            "part string, version string")
+    # one record per partition value: a single small file per write
+    marks.coalesce(1).write.mode("append").parquet(f"{path}/{VERSIONS}")
     return version
 
 
@@ -108,11 +116,10 @@ def read_current(spark: SparkSession, path: str, schema: StructType, part_col: s
 
 def seed_versions(spark: SparkSession, rows: DataFrame, path: str, part_col: str) -> None:
     """Start a versioned table at ``path`` from ``rows`` (version ``0``) unless
-    one is already there; the partition list is one row per value."""
+    one is already there."""
     if exists(spark, f"{path}/{VERSIONS}"):
         return
-    values = [r[0] for r in rows.select(part_col).distinct().collect()]
-    write_versions(spark, rows, path, part_col, values, version="0")
+    write_versions(spark, rows, path, part_col, rows.select(part_col), version="0")
 
 
 def write_markers(spark: SparkSession, counts: DataFrame, root: str) -> None:
