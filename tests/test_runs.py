@@ -92,3 +92,18 @@ def test_area_with_a_failed_page_is_not_compared(spark, roadmap_root):
     assert again == got
     hist = spark.read.parquet(f"{folder}/history").where(F.col("snapshot_date") == dt.date(2024, 3, 2))
     assert sorted(r["title"] for r in hist.collect()) == ["a", "c", "e"]
+
+
+def test_run_appends_to_a_live_history(spark, issues_root):
+    live = tempfile.mkdtemp(prefix="live-") + "/issues_history"
+    sink.append_runs(spark, spark.read.parquet(os.path.join(issues_root, "issues_raw.parquet")), live, ISSUES_RAW)
+    before = spark.read.parquet(live).count()
+    got = sorted((r["issue_id"], r["change"]) for r in
+                 runs.issues_daily_run(spark, issues_root, tempfile.mkdtemp(prefix="run-"), history_path=live).collect())
+    assert got == [(1, "CHANGED"), (2, "DELETED"), (3, "NEW")]
+    after = spark.read.parquet(live)
+    assert after.count() == before + 2
+    assert after.where(F.col("snapshot_date") == dt.date(2024, 3, 2)).count() == 2
+    again = sorted((r["issue_id"], r["change"]) for r in
+                   runs.issues_daily_run(spark, issues_root, tempfile.mkdtemp(prefix="run-"), history_path=live).collect())
+    assert again == got and spark.read.parquet(live).count() == before + 2
