@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptrail.operators import snapshots as snap
+from snaptrail.operators.skew import skew_join
 from snaptrail.spec import DatasetSpec
 
 TS = "fetch_timestamp"
@@ -57,9 +58,15 @@ def moved_rows(cur: DataFrame, prev: DataFrame, entity, attribute) -> DataFrame:
 
 
 def new_keys(cur: DataFrame, prev: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Distinct current rows (passing the guard) whose key was absent before."""
+    """Distinct current rows (passing the guard) whose key was absent before.
+
+    A key can hold many distinct rows (one incident listed per component), so
+    the anti join splits hot keys over several tasks.
+    """
     cur_d = cur.where(spec.guard()).distinct()
     prev_keys = prev.where(spec.guard()).select(*spec.keys).distinct()
+    if spec.keys_not_null:
+        return skew_join(cur_d, prev_keys, spec.keys, "left_anti")
     return cur_d.join(prev_keys, _match(cur_d, prev_keys, spec.keys), "left_anti")
 
 

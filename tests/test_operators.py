@@ -46,3 +46,15 @@ def test_range_lookup_matches_between(spark):
     got = sorted((r["id"] if r["id"] is not None else -1, r["grp"]) for r in
                  range_lookup(rows, "id", ranges, "lo", "hi", ["grp"]).collect())
     assert got == [(-1, None), (0, None), (1, "a"), (99, "a"), (100, "b"), (5_000_000, "b"), (10_000_001, None)]
+
+
+def test_skew_join_equals_plain_join(spark):
+    from snaptrail.operators.skew import skew_join
+    # key 7 holds most rows on both sides, the case the salting is for
+    left = spark.createDataFrame([(7, i) for i in range(300)] + [(k, k) for k in range(20)] + [(None, 1)],
+                                 "k bigint, v bigint")
+    right = spark.createDataFrame([(7, f"r{i}") for i in range(5)] + [(3, "x"), (99, "y")], "k bigint, w string")
+    for how in ("left_semi", "left_anti", "inner", "left"):
+        plain = sorted(map(repr, left.join(right, ["k"], how).collect()))
+        salted = sorted(map(repr, skew_join(left, right, ["k"], how, share=0.1, salts=8).collect()))
+        assert salted == plain, how
