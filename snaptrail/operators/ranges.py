@@ -26,6 +26,8 @@ def range_lookup(rows: DataFrame, value_col: str, ranges: DataFrame, lo: str, hi
         *payload, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"),
         F.explode(F.sequence(F.floor(F.col(lo) / width).cast("bigint"),
                              F.floor(F.col(hi) / width).cast("bigint"))).alias("_bucket"))
+    # at most max_buckets + 1 rows per range, so the bucket table is broadcast
+    buckets = F.broadcast(buckets)
     keyed = rows.withColumn("_bucket", F.floor(F.col(value_col) / width).cast("bigint"))
     cond = ((keyed["_bucket"] == buckets["_bucket"])
             & keyed[value_col].between(buckets["_lo"], buckets["_hi"]))
