@@ -2,7 +2,7 @@
 
 Spark has no range join: ``id BETWEEN lo AND hi`` against a table of ranges
 plans as a nested loop over every (row, range) pair. Here each range is cut
-into at most ``max_buckets + 1`` fixed-width buckets, rows are bucketed the
+into at most ``max_buckets + 2`` fixed-width buckets, rows are bucketed the
 same way, and the lookup becomes an equi-join on the bucket followed by the
 exact BETWEEN test. The bucket width is a scalar subquery over the ranges, so
 wide ranges never explode into many rows.
@@ -26,7 +26,7 @@ def range_lookup(rows: DataFrame, value_col: str, ranges: DataFrame, lo: str, hi
         *payload, F.col(lo).alias("_lo"), F.col(hi).alias("_hi"),
         F.explode(F.sequence(F.floor(F.col(lo) / width).cast("bigint"),
                              F.floor(F.col(hi) / width).cast("bigint"))).alias("_bucket"))
-    # at most max_buckets + 1 rows per range, so the bucket table is broadcast
+    # at most max_buckets + 2 rows per range, so the bucket table is broadcast
     buckets = F.broadcast(buckets)
     keyed = rows.withColumn("_bucket", F.floor(F.col(value_col) / width).cast("bigint"))
     cond = ((keyed["_bucket"] == buckets["_bucket"])
