@@ -91,10 +91,14 @@ def with_payload(docs: DataFrame) -> DataFrame:
 
 def issue_rows(docs: DataFrame, keep=("fetch_timestamp",)) -> DataFrame:
     """Typed issue rows of decodable payloads, bound to history columns by the
-    names the payload's descriptor gives its columns."""
+    names the payload's descriptor gives its columns (by position in ``S``
+    where a name does not resolve)."""
     named = docs.withColumn("_names", packed.column_names(F.col("payload")))
     cells = packed.restored_cells(named, keep=("_names", *keep))
-    target = packed.target_of(F.get(F.col("_names"), F.col("col_no"))["name"])
+    # bind by the name the descriptor gives a column; a column whose name does
+    # not resolve takes the history column at its position in S
+    by_position = F.get(F.array(*[F.lit(t) for t in packed.ISSUE_COLUMN_NAMES.values()]), F.col("col_no"))
+    target = F.coalesce(packed.target_of(F.get(F.col("_names"), F.col("col_no"))["name"]), by_position)
     tagged = cells.withColumn("_target", target)
 
     def pick(name: str) -> Column:

@@ -144,3 +144,14 @@ def test_round_trip_of_a_snapshot(spark, sf0001):
     got = landed.issue_rows(landed.with_payload(docs(spark, [encode(rows)]))).orderBy("row_no").collect()
     cols = ISSUES_RAW.fieldNames()[:9]
     assert [tuple(g[c] for c in cols) for g in got] == rows
+
+
+def test_columns_without_names_bind_by_position(spark, sf0001):
+    hist = spark.read.schema(ISSUES_RAW).parquet(f"{sf0001}/issues_raw.parquet")
+    last = hist.agg(F.max("fetch_timestamp")).collect()[0][0]
+    rows = [tuple(r)[:9] for r in hist.where(F.col("fetch_timestamp") == last).orderBy("item_index").limit(20).collect()]
+    body = json.loads(encode(rows))
+    body["results"][0]["result"]["data"]["descriptor"] = {"Select": []}   # names cannot resolve
+    got = landed.issue_rows(landed.with_payload(docs(spark, [json.dumps(body)]))).orderBy("row_no").collect()
+    cols = ISSUES_RAW.fieldNames()[:9]
+    assert [tuple(g[c] for c in cols) for g in got] == rows
