@@ -135,6 +135,22 @@ def test_diff_properties(spark, a, b):
     assert sorted((i, flip[c], d) for i, c, d in forward) == backward
     # a range run equals the one-day runs
     assert labels(diff.track_changes(h, ISSUES, "2024-03-02", "2024-03-02")) == forward
+    # applying the changes to the old snapshot gives the new one (usable keys)
+    def state(day_rows):
+        keyed = {}
+        for i, st_, u in day_rows:
+            keyed.setdefault(i, set()).add((st_, u))
+        return {i: v.pop() for i, v in keyed.items() if len(v) == 1}
+    old, new = state(a), state(b)
+    applied = dict(old)
+    for r in diff.diff_day(h, ISSUES, "2024-03-02").collect():
+        if r["change"] == "DELETED":
+            applied.pop(r["issue_id"], None)
+        else:
+            applied[r["issue_id"]] = (r["status"], r["url"])
+    conflicted = {i for i, *_ in a if i not in old} | {i for i, *_ in b if i not in new}
+    assert {i: v for i, v in applied.items() if i not in conflicted} == \
+        {i: v for i, v in new.items() if i not in conflicted}
     # a snapshot has no changes against itself
     same = [issue(i, status=s, url=u, t=ts(1)) for i, s, u in a] + \
            [issue(i, status=s, url=u, t=ts(2)) for i, s, u in a]

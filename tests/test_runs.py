@@ -107,3 +107,16 @@ def test_run_appends_to_a_live_history(spark, issues_root):
     again = sorted((r["issue_id"], r["change"]) for r in
                    runs.issues_daily_run(spark, issues_root, tempfile.mkdtemp(prefix="run-"), history_path=live).collect())
     assert again == got and spark.read.parquet(live).count() == before + 2
+
+
+def test_header_only_page_is_an_accepted_empty_page(spark, roadmap_root):
+    # area Y's only enabled page now lists no items: its items are deleted
+    docs = spark.read.parquet(os.path.join(roadmap_root, "landed_docs.parquet"))
+    empty = "<table><thead><tr><th>Feature</th><th>Timeline</th></tr></thead><tbody></tbody></table>"
+    changed = docs.withColumn("body", F.when(F.col("source_id") == "rm-y", F.lit(empty)).otherwise(F.col("body")))
+    root = tempfile.mkdtemp(prefix="roadmap-empty-")
+    for t in ("roadmap_raw", "roadmap_changes", "watch_sources"):
+        spark.read.parquet(os.path.join(roadmap_root, f"{t}.parquet")).write.parquet(os.path.join(root, f"{t}.parquet"))
+    changed.write.parquet(os.path.join(root, "landed_docs.parquet"))
+    got = sorted((r["title"], r["area"], r["change"]) for r in runs.roadmap_daily_run(spark, root).collect())
+    assert got == [("c", "Y", "DELETED"), ("d", "Y", "DELETED")]
