@@ -184,15 +184,9 @@ def diff_day(history: DataFrame, spec: DatasetSpec, as_of, previous: str = "last
     return diff_snapshots(cur, prev, spec, as_of)
 
 
-def track_changes(history: DataFrame, spec: DatasetSpec, start=None, end=None) -> DataFrame:
-    """Changes for every snapshot date in ``[start, end]`` (all dates if unset).
-
-    Each date compares with the latest earlier date that has a snapshot, which
-    may lie before ``start``; the first date of the history has every key NEW.
-    The result equals the union of one-day runs. All days are diffed by one
-    full outer join: the previous snapshot of each pair is tagged with the
-    pair's day by a broadcast of the per-date list.
-    """
+def _range(history: DataFrame, start=None, end=None) -> DataFrame:
+    """The history rows a range run reads: up to ``end``, from the last day
+    with a run before ``start`` (that day's snapshot is the first "previous")."""
     hist = history
     partitioned = "snapshot_date" in history.columns
     if end is not None:
@@ -207,6 +201,19 @@ def track_changes(history: DataFrame, spec: DatasetSpec, start=None, end=None) -
         hist = hist.where(F.col(TS) >= lower.cast("timestamp"))
         if partitioned:
             hist = hist.where(F.col("snapshot_date") >= lower)
+    return hist
+
+
+def track_changes(history: DataFrame, spec: DatasetSpec, start=None, end=None) -> DataFrame:
+    """Changes for every snapshot date in ``[start, end]`` (all dates if unset).
+
+    Each date compares with the latest earlier date that has a snapshot, which
+    may lie before ``start``; the first date of the history has every key NEW.
+    The result equals the union of one-day runs. All days are diffed by one
+    full outer join: the previous snapshot of each pair is tagged with the
+    pair's day by a broadcast of the per-date list.
+    """
+    hist = _range(history, start, end)
     pairs = snap.date_pairs(hist)
     if start is not None:
         pairs = pairs.where(F.col("change_date") >= snap.day_lit(start))
@@ -223,6 +230,13 @@ def track_changes(history: DataFrame, spec: DatasetSpec, start=None, end=None) -
     return diff_keyed(cur, prev, spec)
 
 
+def track_changes_with_keys(history: DataFrame, spec: DatasetSpec, start=None, end=None):
+    """:func:`track_changes` plus the keyed snapshots it was computed from
+    (one row per snapshot date and key), for reports that need both."""
+    changes = track_changes(history, spec, start, end)
+    return changes, keyed_snapshots(snap.daily_snapshots(_range(history, start, end)), spec)
+
+
 def key_violations(snaps: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Keys holding two or more distinct compared tuples in one daily snapshot."""
     k = keyed_snapshots(snaps, spec, count_variants=True)
