@@ -62,3 +62,22 @@ def test_history_profile_within_five_percent(spark, sf001):
         exact = h.agg(F.count_distinct(c), F.count(F.when(F.col(c).isNull(), 1))).collect()[0]
         assert got[c]["n_rows"] == total and got[c]["n_nulls"] == exact[1]
         assert abs(got[c]["est_distinct"] - exact[0]) <= 0.05 * exact[0]
+
+
+def test_keyed_snapshots_shuffle_the_history_once(spark, sf001):
+    from snaptrail.operators import diff
+    from snaptrail.spec import ISSUES
+
+    p = plan(diff.keyed_snapshots(snap.daily_snapshots(read_table(spark, sf001, "issues_raw")), ISSUES))
+    # one exchange for the per-day run list (one timestamp column), one for the
+    # per-key aggregate; the run list reaches the history as a broadcast
+    assert p.count("Exchange hashpartitioning") == 2
+    assert p.count("BroadcastExchange") == 1
+
+
+def test_daily_run_reads_only_the_days_it_compares(spark, sf001):
+    from snaptrail.operators import snapshots
+
+    h = read_table(spark, sf001, "issues_raw")
+    p = plan(snapshots.on_days(h, ["2024-04-14"]))
+    assert "PushedFilters: [IsNotNull(fetch_timestamp), GreaterThanOrEqual(fetch_timestamp" in p
