@@ -68,7 +68,7 @@ def gate_sources(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "manifest")
     manifest.withColumn("run_date", F.to_date("fetch_timestamp")) \
         .write.partitionBy("run_date").parquet(out)
-    return spark.read.parquet(out).drop("run_date")
+    return spark.read.schema(manifest.schema).parquet(out).select(*manifest.columns)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:

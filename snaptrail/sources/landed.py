@@ -80,11 +80,11 @@ def with_payload(docs: DataFrame) -> DataFrame:
     """Add ``strict`` (standard JSON), ``payload`` (lenient parse or NULL) and
     ``problem`` (why its rows cannot be restored, NULL when they can); each
     body is parsed once per rule."""
-    parsed = materialize(docs, _strict=packed.parse_strict(F.col("body")),
+    parsed = materialize(docs, _strict=packed.is_json(F.col("body")),
                          _lenient=packed.parse_lenient(F.col("body")))
     payload = parsed.select(
         *[c for c in docs.columns],
-        (F.col("body").isNotNull() & packed.is_parsed(F.col("_strict"))).alias("strict"),
+        F.col("_strict").alias("strict"),
         F.when(packed.is_parsed(F.col("_lenient")), F.col("_lenient")).alias("payload"))
     return materialize(payload, problem=packed.decode_problem(F.col("payload")))
 
@@ -95,10 +95,12 @@ def issue_rows(docs: DataFrame, keep=("fetch_timestamp",)) -> DataFrame:
     where a name does not resolve)."""
     named = docs.withColumn("_names", packed.column_names(F.col("payload")))
     cells = packed.restored_cells(named, keep=("_names", *keep))
-    # bind by the name the descriptor gives a column; a column whose name does
-    # not resolve takes the history column at its position in S
+    # bind by the name the descriptor gives a column; a column whose name
+    # is NULL takes the history column at its position in S, if no name binds it
     by_position = F.get(F.array(*[F.lit(t) for t in packed.ISSUE_COLUMN_NAMES.values()]), F.col("col_no"))
-    target = F.coalesce(packed.target_of(F.get(F.col("_names"), F.col("col_no"))["name"]), by_position)
+    name = F.get(F.col("_names"), F.col("col_no"))["name"]
+    taken = F.exists("_names", lambda c: F.coalesce(packed.target_of(c["name"]) == by_position, F.lit(False)))
+    target = F.when(name.isNotNull(), packed.target_of(name)).when(~taken, by_position)
     tagged = cells.withColumn("_target", target)
 
     def pick(name: str) -> Column:

@@ -89,29 +89,33 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # --------------------------------------------------------------------- parsing
 
-# A double quote that neither opens a value (after ``[ { , :``) nor closes
-# one (before ``, : } ]``), and is not already escaped, sits inside a string.
-INNER_QUOTE = r'(?<![\[{,:]\s{0,16})(?<!\\)"(?!\s*[,:}\]])'
-
-
 def escape_inner_quotes(body: Column) -> Column:
     """Repair pass for bodies that stay broken under lenient parsing: escape
-    double quotes that can only be inside a string (``"a "b" c"``)."""
-    return F.regexp_replace(body, INNER_QUOTE, r'\\"')
+    double quotes that can only be inside a string (``"a "b" c"``).
+
+    Quotes that open a value (after ``[ { , :``), close one (before ``, : } ]``)
+    or are escaped already are set aside first, with any white space between."""
+    aside, escaped = "\x01", "\x02"
+    text = F.replace(body, F.lit('\\"'), F.lit(escaped))
+    text = F.regexp_replace(text, r'([\[{,:]\s*+)"', f"$1{aside}")
+    text = F.regexp_replace(text, r'"(\s*+[,:}\]])', f"{aside}$1")
+    text = F.replace(text, F.lit('"'), F.lit(escaped))
+    return F.replace(F.replace(text, F.lit(aside), F.lit('"')), F.lit(escaped), F.lit('\\"'))
 
 
 def without_trailing_commas(body: Column) -> Column:
     return F.regexp_replace(body, TRAILING_COMMA, "$1$2")
 
 
-# Only the syntax matters for the strict check; the parser still reads every
-# token of the document while skipping fields the schema does not name.
-SYNTAX_ONLY = StructType([StructField(CORRUPT, StringType())])
+# Only the syntax matters here, not the shape. The body is read as the one value
+# of an array, so that text after it is an error too.
+SYNTAX_ONLY = StructType([StructField("body", ArrayType(VariantType())), StructField(CORRUPT, StringType())])
 
 
-def parse_strict(body: Column) -> Column:
-    """Parse result of the strict check (see :func:`is_parsed`)."""
-    return F.from_json(body, SYNTAX_ONLY, STRICT)
+def is_json(body: Column, options: dict[str, str] = STRICT) -> Column:
+    """True when the whole body is exactly one JSON value under ``options``."""
+    parsed = F.from_json(F.concat(F.lit('{"body":['), body, F.lit("]}")), SYNTAX_ONLY, options)
+    return F.coalesce(is_parsed(parsed) & (F.size(parsed["body"]) == 1), F.lit(False))
 
 
 def parse_lenient(body: Column) -> Column:

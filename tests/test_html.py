@@ -90,3 +90,12 @@ def test_conform_union_adds_rows_of_readable_pages(spark, sf001):
     history = read_table(spark, sf001, "roadmap_raw").count()
     pages = landing.ingest_roadmap_pages(spark, sf001).count()
     assert out.count() == history + pages
+
+
+def test_character_references_read_as_in_browsers(spark):
+    # made-up texts: named, zero-padded, unclosed, impossible and doubly written references
+    texts = ["it&rsquo;s 5&ndash;6 caf&eacute;", "&#0000000065;&#x000041;", "&#1114112; &#0; &#xD800;", "&#150;",
+             "a &lt b &copy 2", "x &lt; y","&amp;lt; &#38;lt; &lt;", "&unknown; & x", "&#99999999999999;", "AT&T R&D"]
+    body = "<table>" + "".join(f'<tr><td title="a > b">{t}</td></tr>' for t in texts) + "</table>"
+    cells = [r["cells"][0] for r in landed.table_rows(pages(spark, [body])).orderBy("row_no").collect()]
+    assert cells == [py_html.unescape(t) for t in texts]

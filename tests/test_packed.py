@@ -155,3 +155,18 @@ def test_columns_without_names_bind_by_position(spark, sf0001):
     got = landed.issue_rows(landed.with_payload(docs(spark, [json.dumps(body)]))).orderBy("row_no").collect()
     cols = ISSUES_RAW.fieldNames()[:9]
     assert [tuple(g[c] for c in cols) for g in got] == rows
+
+
+def test_strict_json_is_a_matter_of_syntax(spark):
+    # made-up bodies
+    bodies = {'{"a":1} junk': False, "NaN": False, "[1]": True, '{"results":"x"}': True, "1,2": False, "": False,
+              "{'a':1}": False, '{"a":1,}': False, ' {"a":[1,2]} ': True}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r[0]: r[1] for r in rows.select("body", packed.is_json(F.col("body"))).collect()} == bodies
+
+
+def test_inner_quotes_in_an_indented_body(spark):
+    gap = " " * 40
+    body = '{"a":' + gap + '"one "two" three"' + gap + "}"
+    fixed = spark.createDataFrame([(body,)], "body string").select(packed.escape_inner_quotes(F.col("body"))).first()[0]
+    assert json.loads(fixed) == {"a": 'one "two" three'}
