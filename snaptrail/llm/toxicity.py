@@ -14,6 +14,8 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,29 +50,32 @@ class Kernel:
 
     def __init__(self, landmarks: list[bytes]):
         word, bucket, value = triples(landmarks)
-        self.z = np.zeros((1 << BITS, len(landmarks)), np.float32)
-        np.add.at(self.z, (bucket, word), value)
+        self.used, row = np.unique(bucket, return_inverse=True)
+        self.z = np.zeros((len(self.used) + 1, len(landmarks)), np.float32)  # the last row is for other triples
+        np.add.at(self.z, (row, word), value)
+        self.row = np.full(1 << BITS, len(self.used), np.int32)
+        self.row[self.used] = np.arange(len(self.used))
         values, vectors = np.linalg.eigh((self.z.T @ self.z).astype(np.float64))
         keep = values > 1e-6
-        self.root = vectors[:, keep] / np.sqrt(values[keep])
-
-    def features(self, words: list[bytes]) -> np.ndarray:
-        out = np.empty((len(words), self.root.shape[1]), np.float32)
-        for i in range(0, len(words), 2000):
-            part = words[i:i + 2000]
-            word, bucket, value = triples(part)
-            order = np.argsort(word, kind="stable")
-            rows = self.z[bucket[order]] * value[order, None].astype(np.float32)
-            total = np.zeros((len(part), rows.shape[1]), np.float32)
-            seen, first = np.unique(word[order], return_index=True)
-            if len(first):
-                total[seen] = np.add.reduceat(rows, first)
-            out[i:i + 2000] = total @ self.root
-        return out
+        self.root = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
+
+    def features(self, words: list[bytes], at_once: int = 500) -> np.ndarray:
+        out = np.zeros((len(words), self.z.shape[1]), np.float32)
+        for i in range(0, len(words), at_once):
+            word, bucket, value = triples(words[i:i + at_once])
+            known = np.flatnonzero(self.row[bucket] < len(self.used))
+            known = known[np.argsort(word[known], kind="stable")]
+            if len(known):
+                seen, first = np.unique(word[known], return_index=True)
+                rows = self.z[self.row[bucket[known]]] * value[known, None].astype(np.float32)
+                out[i + seen] = np.add.reduceat(rows, first)
+        return out @ self.root
 
     def weights(self, w: np.ndarray) -> np.ndarray:
         """The machine ``w`` over features, as one weight per hashed triple."""
-        return (self.z @ (self.root @ w)).astype(np.float32)
+        out = np.zeros(1 << BITS, np.float32)
+        out[self.used] = self.z[:-1] @ (self.root @ w)
+        return out
 
 
 def machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-3, steps: int = 12) -> np.ndarray:
@@ -89,13 +94,14 @@ def machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-3,
     return w
 
 
-def learn(bags: list[list[bytes]], toxic: np.ndarray, landmarks: int = 200, rounds: int = 3):
-    """``(weights, offset, slope, shift)`` from the distinct words of labelled texts."""
+def learn(bags: pa.ChunkedArray, toxic: np.ndarray, landmarks: int = 200, rounds: int = 3):
+    """``(weights, offset, slope, shift)`` from lists of the distinct words of labelled texts."""
     if toxic.all() or not toxic.any():
         return np.zeros(1 << BITS, np.float32), 0.0, 0.0, 4.0 if toxic.any() else -4.0
-    sizes = np.array([*map(len, bags)])
-    vocabulary, at = np.unique(np.array([w for bag in bags for w in bag], object), return_inverse=True)
-    vocabulary, doc = list(vocabulary), np.repeat(np.arange(len(bags)), sizes)
+    sizes = pc.list_value_length(bags).to_numpy()
+    words = pc.list_flatten(bags).combine_chunks().dictionary_encode()
+    vocabulary, at = words.dictionary.to_pylist(), words.indices.to_numpy()
+    doc = np.repeat(np.arange(len(bags)), sizes)
     bad = np.bincount(at, toxic[doc], len(vocabulary))
     good = np.bincount(at, ~toxic[doc], len(vocabulary))
     # how much more often toxic texts hold a word, counted once it recurs
@@ -147,11 +153,12 @@ def word_values(words: list[bytes], weights: np.ndarray) -> np.ndarray:
 
 def labelled_words(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """``toxic, words`` of about ``per_label`` texts for each label: their distinct words."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic")
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     share = known.groupBy(F.col("toxic").alias("_toxic")).agg((per_label / F.count("*")).alias("_share"))
     chosen = known.join(share, F.col("toxic") == F.col("_toxic")).where(
         F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1_000_003)) < F.col("_share") * 1_000_003)
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id", "toxic"), "doc_id")
+    # twice per_label ids at most, so no text has to move to meet its label
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
     return map_texts(texts, lambda: lambda ts: {"words": [list(set(tokens(t))) for t in ts]},
                      "words array<binary>", keep=("toxic",))
 
@@ -186,6 +193,6 @@ def toxic_documents(spark: SparkSession, root: str, per_label: int = 2500) -> Da
     whose id has a CRC-32 of remainder 0, is never learned from."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    rows = labelled_words(docs, spark.read.parquet(f"{root}/labels.parquet").where(~held), per_label).toPandas()
-    model = learn(rows["words"].map(list).to_list(), rows["toxic"].to_numpy() == 1)
+    rows = labelled_words(docs, spark.read.parquet(f"{root}/labels.parquet").where(~held), per_label).toArrow()
+    model = learn(rows["words"], rows["toxic"].to_numpy() == 1)
     return score(docs, model).select("doc_id", held.alias("held_out"), "score", "predicted")

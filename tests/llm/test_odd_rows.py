@@ -39,8 +39,8 @@ def by_language(spark, docs):
 
 def by_insult(spark, docs):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
-    rows = toxicity.labelled_words(docs, labels, 100).toPandas()
-    model = toxicity.learn(rows["words"].map(list).to_list(), rows["toxic"].to_numpy() == 1)
+    rows = toxicity.labelled_words(docs, labels, 100).toArrow()
+    model = toxicity.learn(rows["words"], rows["toxic"].to_numpy() == 1)
     return toxicity.score(docs, model)
 
 
