@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,20 +29,31 @@ def digest_of(text: Column) -> Column:
     return F.unhex(F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), " {2,}", " ")), 256))
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(definition: str) -> Tokenizer:
+    """The tokenizer, loaded once per worker process and used by one thread,
+    since Spark already runs a task per core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def counter(definition: str):
     """Counts tokens of whole texts, without added special tokens.
 
     For tokenizers that drop white space: the tokens of a text are those of its
     words, so each distinct word is encoded once per task.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = tokenizer_of(definition)
 
     def count(words: list[bytes]) -> np.ndarray:
-        encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
-                                              add_special_tokens=False)
-        return np.array([len(e) for e in encoded], np.int32)
+        sizes = []
+        for i in range(0, len(words), 1000):  # encodings are large next to their words
+            part = [w.decode("utf-8", "replace") for w in words[i:i + 1000]]
+            sizes += map(len, tokenizer.encode_batch_fast(part, add_special_tokens=False))
+        return np.array(sizes, np.int32)
 
     table = WordTable(count)
 
