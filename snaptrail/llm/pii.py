@@ -63,7 +63,7 @@ def spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, s
             if at >= address_from:
                 if match := ADDRESS.match(text, at):
                     address_from = match.end()
-                    if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match.groups()):
+                    if all(len(part) < 4 and int(part or 0) <= 255 for part in (g.lstrip("0") for g in match.groups())):
                         found.append((at, match.end(), 1))
                 else:  # no later digit of this run can start one either
                     address_from = DIGITS.match(text, at).end()
