@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaptrail.operators.skew import skew_join
 from snaptrail.session import work_dir
 
 
@@ -35,9 +36,9 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen, turn = state, turn + 1
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        # most ids of a large group hang on its smallest one, which has no smaller neighbour to look up
+        lower = now.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
+        large = skew_join(now, lower, ["b"], "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         now = small.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
