@@ -26,6 +26,11 @@ def _docs(spark, root) -> DataFrame:
     return landed.distinct_docs(read_table(spark, root, "landed_docs"))
 
 
+def _fetches(spark, root, *columns) -> DataFrame:
+    """``columns`` of every landed document, once per document; bodies stay where they are read."""
+    return read_table(spark, root, "landed_docs").select("doc_id", *columns).distinct()
+
+
 def _catalog(spark, root) -> DataFrame:
     return read_table(spark, root, "watch_sources")
 
@@ -33,7 +38,7 @@ def _catalog(spark, root) -> DataFrame:
 def scan_sources(spark: SparkSession, root: str) -> DataFrame:
     """Each landed document beside the catalogued source with the same url
     (exact match); documents from uncatalogued urls are left out."""
-    docs = _docs(spark, root).select("doc_id", "url", "http_status", "fetch_timestamp")
+    docs = _fetches(spark, root, "url", "http_status", "fetch_timestamp")
     cat = _catalog(spark, root).select("url", "source_id", "dataset", "area", "enabled")
     return landed.scan_sources(docs, cat).select("doc_id", "source_id", "dataset", "area", "enabled",
                                                  "http_status", "fetch_timestamp")
@@ -41,9 +46,9 @@ def scan_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def url_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose source is unknown or whose url differs from the catalog's."""
-    docs = _docs(spark, root).select("doc_id", "source_id", "url")
-    cat = landed.catalog_side(_catalog(spark, root).select(
-        "source_id", F.col("url").alias("catalog_url"), F.lit(True).alias("_known")))
+    docs = _fetches(spark, root, "source_id", "url")
+    cat = _catalog(spark, root).select(
+        "source_id", F.col("url").alias("catalog_url"), F.lit(True).alias("_known"))
     joined = docs.join(cat, "source_id", "left")
 
     def loose(c):
@@ -81,9 +86,8 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 def source_health(spark: SparkSession, root: str) -> DataFrame:
     """Per catalogued source: fetches, successful fetches, and whether the
     latest fetch failed."""
-    docs = _docs(spark, root)
     ok = (F.col("http_status") == landed.OK_STATUS) & ~landed.blank(F.col("body"))
-    per_source = (docs.select("source_id", "fetch_timestamp", ok.alias("ok"))
+    per_source = (_fetches(spark, root, "source_id", "fetch_timestamp", ok.alias("ok"))
                   .groupBy("source_id")
                   .agg(F.count(F.lit(1)).alias("n_fetches"),
                        F.count(F.when(F.col("ok"), 1)).alias("n_ok"),
@@ -104,9 +108,8 @@ def source_outage_streaks(spark: SparkSession, root: str) -> DataFrame:
     A window per source numbers its fetches; a source holds one row per
     fetch, so its partition grows with the days watched, not with the data.
     """
-    docs = _docs(spark, root)
     ok = (F.col("http_status") == landed.OK_STATUS) & ~landed.blank(F.col("body"))
-    fetches = docs.select("source_id", "dataset", "doc_id", "fetch_timestamp", ok.alias("ok"))
+    fetches = _fetches(spark, root, "source_id", "dataset", "fetch_timestamp", ok.alias("ok"))
     w = Window.partitionBy("source_id").orderBy("fetch_timestamp", "doc_id")
     marked = (fetches.withColumn("_n", F.row_number().over(w))
               .withColumn("_ok_before", F.sum(F.col("ok").cast("int")).over(w)))
@@ -148,7 +151,7 @@ def ingest_roadmap_pages(spark: SparkSession, root: str) -> DataFrame:
     unreadable pages go to a manifest of rejects."""
     cat = _catalog(spark, root).where(F.col("dataset") == landed.ROADMAP).select("source_id", "area")
     docs = (_docs(spark, root).where(F.col("dataset") == landed.ROADMAP)
-            .join(landed.catalog_side(cat.select("source_id")), "source_id", "left_semi"))
+            .join(cat.select("source_id"), "source_id", "left_semi"))
     first = (F.when(F.col("http_status") != landed.OK_STATUS, "http_status")
              .when(F.col("body").isNull(), "empty_body"))
     fetched = docs.withColumn("_first", first)
@@ -156,7 +159,7 @@ def ingest_roadmap_pages(spark: SparkSession, root: str) -> DataFrame:
     rejects = fetched.where(F.col("_first").isNotNull()).select("doc_id", F.col("_first").alias("reason")) \
         .unionByName(rejected)
     rejects.write.parquet(work_dir(spark, "roadmap-rejects"))
-    return (rows.join(landed.catalog_side(cat), "source_id")
+    return (rows.join(cat, "source_id")
             .select("doc_id", "row_no", "title", "deadline", "area", "fetch_timestamp"))
 
 
@@ -164,7 +167,7 @@ def conform_union(spark: SparkSession, root: str) -> DataFrame:
     """The roadmap history plus the rows of readable landed pages, stacked by
     column name under the declared schema; duplicates kept."""
     rows, _ = _roadmap_rows(_pages(spark, root))
-    cat = landed.catalog_side(_catalog(spark, root).select("source_id", "area"))
+    cat = _catalog(spark, root).select("source_id", "area")
     extracted = rows.join(cat, "source_id", "left")
     return tables.conform_union([read_table(spark, root, "roadmap_raw"), extracted], ROADMAP_RAW)
 

@@ -65,6 +65,9 @@ ORACLES = {
     "file_activity_windows": "hourly_storage_activity",
     "change_digest": "change_digest_per_day",
     "source_outage_streaks": "source_failure_streaks",
+    "issue_history": "issue_versions_and_log",
+    "roadmap_renames": "roadmap_likely_renames",
+    "missed_alerts": "marker_days_without_event",
 }
 
 # Jobs whose row order is part of their result.
@@ -75,6 +78,7 @@ ORDERED = {
     "change_feed_roadmap": [("change_date", "desc"), ("title", "asc_nulls_first"), ("change", "desc")],
     "before_after": [("issue_id_old", "asc_nulls_first")],
     "top_n_recent_issues": [("rank", "asc")],
+    "issue_history": [("first_day", "asc")],
 }
 
 

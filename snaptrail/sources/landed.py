@@ -23,9 +23,6 @@ ROADMAP, KNOWN_ISSUES = "roadmap", "known_issues"
 OK_STATUS = 200
 BLANK = r"(?U)^\s*$"
 
-# Largest catalog broadcast to every task; a bigger one is shuffle-joined.
-CATALOG_BROADCAST_ROWS = 100_000
-
 
 def distinct_docs(landed: DataFrame) -> DataFrame:
     """One row per ``doc_id`` (repeated rows of a document are copies).
@@ -35,12 +32,6 @@ def distinct_docs(landed: DataFrame) -> DataFrame:
     return landed.repartition("doc_id").distinct()
 
 
-def catalog_side(catalog: DataFrame, max_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
-    """The catalog, marked for broadcast when it is checked to be small."""
-    n = catalog.limit(max_rows + 1).count()
-    return F.broadcast(catalog) if n <= max_rows else catalog
-
-
 def blank(body: Column) -> Column:
     return body.isNull() | body.rlike(BLANK)
 
@@ -49,7 +40,7 @@ def blank(body: Column) -> Column:
 
 def scan_sources(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each document beside every catalogued source with exactly its url."""
-    return docs.join(catalog_side(catalog), "url")
+    return docs.join(catalog, "url")
 
 
 def with_table(docs: DataFrame, index: int = 0) -> DataFrame:

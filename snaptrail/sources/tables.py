@@ -56,6 +56,7 @@ ALERT_RULES = _fields(
 SCHEMAS = {
     "issues_raw": ISSUES_RAW,
     "roadmap_raw": ROADMAP_RAW,
+    "roadmap_weekly": ROADMAP_RAW,
     "issue_changes": ISSUE_CHANGES,
     "roadmap_changes": ROADMAP_CHANGES,
     "landed_docs": LANDED_DOCS,

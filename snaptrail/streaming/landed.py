@@ -51,7 +51,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, folder: str, catalog: DataFram
         good = v.where("accepted")
         pages = good.where(F.col("dataset") == landed.ROADMAP)
         roadmap_rows = (pages.select("doc_id", "source_id", "fetch_timestamp", F.explode("rows").alias("cells"))
-                        .join(F.broadcast(catalog), "source_id", "left")
+                        .join(catalog, "source_id", "left")
                         .select(F.get("cells", 0).alias("title"), F.get("cells", 1).alias("deadline"),
                                 "area", "fetch_timestamp", "doc_id"))
         roadmap_rows.write.parquet(target("roadmap_rows"))
@@ -66,9 +66,7 @@ def landed_docs_stream_ingest(spark: SparkSession, root: str, folder: str | None
     """Verdict and extracted row count of every landed document, ingested
     incrementally from the landed-documents stream."""
     folder = folder or work_dir(spark, "landed-ingest")
-    # the catalog of watched sources, checked small before it is broadcast
     catalog = read_table(spark, root, "watch_sources").select("source_id", "area")
-    catalog = landed.catalog_side(catalog)
     stream = table_stream(spark, root, "landed_docs", LANDED_DOCS).dropDuplicates(["doc_id"])
     run_available(stream.writeStream.foreachBatch(
         lambda batch, batch_id: ingest_batch(batch, batch_id, folder, catalog)), f"{folder}/checkpoint")

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["issues_raw", "roadmap_raw", "issue_changes", "roadmap_changes", "landed_docs",
+TABLES = ["issues_raw", "roadmap_raw", "roadmap_weekly", "issue_changes", "roadmap_changes", "landed_docs",
           "watch_sources", "file_events", "alert_rules"]
 
 
