@@ -71,7 +71,7 @@ def _at_latest(rows: DataFrame) -> DataFrame:
     cond = F.col(TS) == latest
     if "snapshot_date" in rows.columns:
         cond = cond & (F.col("snapshot_date") == F.to_date(latest))
-    return rows.where(cond)
+    return rows.where(cond).drop("snapshot_date")  # how a history is stored does not change its columns
 
 
 def snapshot_on(history: DataFrame, day) -> DataFrame:

@@ -81,3 +81,17 @@ def test_daily_run_reads_only_the_days_it_compares(spark, sf001):
     h = read_table(spark, sf001, "issues_raw")
     p = plan(snapshots.on_days(h, ["2024-04-14"]))
     assert "PushedFilters: [IsNotNull(fetch_timestamp), GreaterThanOrEqual(fetch_timestamp" in p
+
+
+def test_partitioned_history_gives_the_same_columns(spark, sf0001, tmp_path):
+    history = spark.read.parquet(f"{sf0001}/issues_raw.parquet")
+    history.withColumn("snapshot_date", F.to_date("fetch_timestamp")) \
+        .write.partitionBy("snapshot_date").parquet(f"{tmp_path}/issues_raw.parquet")
+    for job in (issues.latest_snapshot, issues.issue_list_as_of, issues.new_keys):
+        stored, plain = job(spark, str(tmp_path)), job(spark, sf0001)
+        assert stored.columns == plain.columns and stored.count() == plain.count()
+
+
+def test_catalog_jobs_do_not_shuffle_bodies(spark, sf0001):
+    for job in (landing.scan_sources, landing.url_mismatch_report):
+        assert "body" not in plan(job(spark, sf0001))
