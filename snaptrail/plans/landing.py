@@ -190,7 +190,7 @@ def parse_lenient_json(spark: SparkSession, root: str) -> DataFrame:
     return out.select("doc_id", "strict", "lenient", "quarantined", "n_rows")
 
 
-STRUCTURAL = ["no_columns", "too_many_columns", "repeat_on_first_row", "missing_cells", "cell_count"]
+STRUCTURAL = ["no_columns", "bad_mask", "repeat_on_first_row", "missing_cells", "cell_count"]
 
 
 def unpack_rows(spark: SparkSession, root: str) -> DataFrame:

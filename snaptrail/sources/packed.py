@@ -36,14 +36,13 @@ from pyspark.sql.types import (ArrayType, LongType, MapType, StringType, StructF
                                VariantType)
 
 NULL_MASK = "Ø"
-MAX_COLUMNS = 63  # masks are 64-bit integers
 
 COLUMN_SPEC = StructType([StructField("N", StringType()), StructField("DN", StringType()),
                           StructField("T", LongType())])
 PACKED_ROW = StructType([StructField("S", ArrayType(COLUMN_SPEC)),
                          StructField("C", ArrayType(VariantType())),
-                         StructField("R", LongType()),
-                         StructField(NULL_MASK, LongType())])
+                         StructField("R", StringType()),  # as text: a mask has one bit per column, however many
+                         StructField(NULL_MASK, StringType())])
 SELECT_ENTRY = StructType([
     StructField("Kind", LongType()), StructField("Value", StringType()), StructField("Name", StringType()),
     StructField("GroupKeys", ArrayType(StructType([StructField("Source", StructType([
@@ -144,21 +143,49 @@ def value_dicts(payload: Column) -> Column:
 
 # ---------------------------------------------------------------- cell helpers
 
-def _col(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(x)
+MASK = "^[0-9]+$"
+WORD_BITS, CHUNK_DIGITS = 30, 9  # a word times 10^9 still fits a BIGINT
 
 
-def _bit(mask: Column, i) -> Column:
-    return F.getbit(mask, _col(i)) == 1
+def _mask_words(mask: Column) -> Column:
+    """A mask's decimal text as 30-bit words, lowest first.
 
+    The digits are taken nine at a time; each step multiplies the words so far
+    by 10^9 and adds the next nine digits, passing what overflows a word on.
+    """
+    digits = F.coalesce(mask, F.lit("0"))
+    n_chunks = F.ceil(F.length(digits) / CHUNK_DIGITS).cast("int")
+    padded = F.lpad(digits, n_chunks * CHUNK_DIGITS, F.lit("0"))
+    chunks = F.transform(F.sequence(F.lit(0), n_chunks - 1), lambda k: F.substring(
+        padded, k * CHUNK_DIGITS + 1, F.lit(CHUNK_DIGITS)).try_cast("bigint"))
+    none = F.array().cast("array<bigint>")
+
+    def push(words, chunk):
+        def step(acc, word):
+            value = word * 10 ** CHUNK_DIGITS + acc["carry"]
+            return F.struct(F.concat(acc["words"], F.array(value % 2 ** WORD_BITS)).alias("words"),
+                            F.shiftright(value, WORD_BITS).alias("carry"))
+        return F.aggregate(words, F.struct(none.alias("words"), chunk.alias("carry")), step,
+                           lambda acc: F.concat(acc["words"], F.array(acc["carry"])))
 
-def _low_bits(n) -> Column:
-    """``2^n - 1``: a mask of the ``n`` lowest bits."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _col(n)) - 1
+    return F.aggregate(chunks, none, push)
 
 
-def _masks(row: Column):
-    return F.coalesce(row["R"], F.lit(0).cast("bigint")), F.coalesce(row[NULL_MASK], F.lit(0).cast("bigint"))
+def _bit(words: Column, i: Column) -> Column:
+    word = F.coalesce(F.get(words, F.floor(i / WORD_BITS).cast("int")), F.lit(0).cast("bigint"))
+    return F.getbit(word, i % WORD_BITS) == 1
+
+
+def laid_out(payload: Column) -> Column:
+    """Each packed row as its cells ``C`` with the numbers of the columns it
+    ``repeated`` and of those it ``sent``, the latter in the order of ``C``."""
+    rows = packed_rows(payload)
+    columns = F.sequence(F.lit(0), F.size(F.get(rows, 0)["S"]) - 1)
+    masks = F.transform(rows, lambda r: F.struct(
+        r["C"].alias("C"), _mask_words(r["R"]).alias("rep"), _mask_words(r[NULL_MASK]).alias("nul")))
+    return F.transform(masks, lambda r: F.struct(
+        r["C"].alias("C"), F.filter(columns, lambda i: _bit(r["rep"], i)).alias("repeated"),
+        F.filter(columns, lambda i: ~_bit(r["rep"], i) & ~_bit(r["nul"], i)).alias("sent")))
 
 
 def _is_int(cell: Column) -> Column:
@@ -169,13 +196,6 @@ def _is_null(cell: Column) -> Column:
     return cell.isNull() | (F.schema_of_variant(cell) == "VOID")
 
 
-def _sent_cell(row: Column, i) -> Column:
-    """The cell ``C`` sends for column ``i`` (ignoring masks)."""
-    rep, nul = _masks(row)
-    offset = i - F.bit_count(rep.bitwiseOR(nul).bitwiseAND(_low_bits(i)))
-    return F.get(row["C"], offset.cast("int"))
-
-
 def _dict_for(dicts: Column, spec: Column) -> Column:
     return F.when(spec["DN"].isNotNull(), F.try_element_at(dicts, spec["DN"]))
 
@@ -206,33 +226,28 @@ def cell_json(cell: Column) -> Column:
 
 def decode_problem(payload: Column) -> Column:
     """NULL when every row of a parsed payload can be restored, else the
-    first problem found: ``no_rows_path``, ``no_columns``, ``too_many_columns``,
+    first problem found: ``no_rows_path``, ``no_columns``, ``bad_mask``,
     ``repeat_on_first_row``, ``missing_cells``, ``cell_count`` or
     ``bad_dictionary_index``."""
     rows = packed_rows(payload)
     cols = F.get(rows, 0)["S"]
-    ncols = F.size(cols)
     dicts = value_dicts(payload)
-    mask = _low_bits(ncols)
 
-    def wrong_count(r):
-        rep, nul = _masks(r)
-        return F.size(r["C"]) != ncols - F.bit_count(rep.bitwiseOR(nul).bitwiseAND(mask))
+    def bad_mask(r):
+        return F.coalesce(~r["R"].rlike(MASK), F.lit(False)) | F.coalesce(~r[NULL_MASK].rlike(MASK), F.lit(False))
 
     def bad_index(r):
-        rep, nul = _masks(r)
-        return F.exists(F.sequence(F.lit(0), ncols - 1), lambda i: (
-            ~_bit(rep, i) & ~_bit(nul, i) & _bad_index(_sent_cell(r, i), F.get(cols, i), dicts)))
+        return F.exists(F.sequence(F.lit(1), F.size(r["C"])), lambda k: _bad_index(
+            F.get(r["C"], k - 1), F.get(cols, F.get(r["sent"], k - 1)), dicts)) & (F.size(r["C"]) > 0)
 
-    first_rep = _masks(F.get(rows, 0))[0]
     return (F.when(rows.isNull(), "no_rows_path")
             .when(F.size(rows) == 0, F.lit(None))
-            .when(cols.isNull() | (ncols == 0), "no_columns")
-            .when(ncols > MAX_COLUMNS, "too_many_columns")
-            .when(first_rep.bitwiseAND(mask) != 0, "repeat_on_first_row")
+            .when(cols.isNull() | (F.size(cols) == 0), "no_columns")
+            .when(F.exists(rows, bad_mask), "bad_mask")
+            .when(F.size(F.get(laid_out(payload), 0)["repeated"]) > 0, "repeat_on_first_row")
             .when(F.exists(rows, lambda r: r["C"].isNull()), "missing_cells")
-            .when(F.exists(rows, wrong_count), "cell_count")
-            .when(F.exists(rows, bad_index), "bad_dictionary_index"))
+            .when(F.exists(laid_out(payload), lambda r: F.size(r["C"]) != F.size(r["sent"])), "cell_count")
+            .when(F.exists(laid_out(payload), bad_index), "bad_dictionary_index"))
 
 
 # ---------------------------------------------------------------- explode/restore
@@ -243,24 +258,20 @@ def _cells_of_rows(docs: DataFrame, keep) -> DataFrame:
     ``docs`` has ``doc_id`` and a parsed, decodable ``payload``. Dictionary
     values are looked up here, inside the task that holds the document.
     """
-    rows = packed_rows(F.col("payload"))
     exploded = docs.select(
         "doc_id", *keep,
-        F.get(rows, 0)["S"].alias("_cols"),
+        F.get(packed_rows(F.col("payload")), 0)["S"].alias("_cols"),
         value_dicts(F.col("payload")).alias("_dicts"),
-        F.posexplode(rows).alias("row_no", "_row"))
+        F.posexplode(laid_out(F.col("payload"))).alias("row_no", "_row"))
     row, cols, dicts = F.col("_row"), F.col("_cols"), F.col("_dicts")
 
     def cell(i):
-        rep, nul = _masks(row)
         spec = F.get(cols, i)
-        sent = _sent_cell(row, i)
-        repeated = _bit(rep, i)
-        value = F.when(_bit(nul, i), F.struct(F.lit(None).cast("string").alias("json"),
-                                              F.lit(None).cast("string").alias("text"))) \
-            .otherwise(F.struct(cell_json(sent).alias("json"), cell_text(sent, spec, dicts).alias("text")))
+        # a column that is not sent has position 0, hence no cell: it is NULL or repeated
+        sent = F.get(row["C"], F.array_position(row["sent"], i).cast("int") - 1)
+        value = F.struct(cell_json(sent).alias("json"), cell_text(sent, spec, dicts).alias("text"))
         return F.struct(i.alias("col_no"), spec["N"].alias("col_id"),
-                        F.when(~repeated, value).alias("sent"))
+                        F.when(~F.array_contains(row["repeated"], i), value).alias("sent"))
 
     cells = F.transform(F.sequence(F.lit(0), F.size(cols) - 1), cell)
     return exploded.select("doc_id", *keep, F.col("row_no").cast("int").alias("row_no"),

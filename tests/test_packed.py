@@ -170,3 +170,21 @@ def test_inner_quotes_in_an_indented_body(spark):
     body = '{"a":' + gap + '"one "two" three"' + gap + "}"
     fixed = spark.createDataFrame([(body,)], "body string").select(packed.escape_inner_quotes(F.col("body"))).first()[0]
     assert json.loads(fixed) == {"a": 'one "two" three'}
+
+
+def test_masks_cover_any_number_of_columns(spark):
+    # a made-up payload of 150 columns: the second row sends every third one, repeats or nulls the rest
+    n = 150
+    sent, repeated, nulled = range(0, n, 3), range(1, n, 3), range(2, n, 3)
+    rows = [{"S": [{"N": f"M{i}"} for i in range(n)], "C": list(range(n))},
+            {"C": [-i for i in sent], "R": sum(1 << i for i in repeated), "Ø": sum(1 << i for i in nulled)}]
+    body = json.dumps({"results": [{"result": {"data": {"dsr": {"DS": [{"PH": [{"DM0": rows}]}]}}}}]})
+    d = landed.with_payload(docs(spark, [body]))
+    assert d.first()["problem"] is None
+    second = {c["col_no"]: c["text"] for c in packed.restored_cells(d).where("row_no = 1").collect()}
+    assert second == {i: str(-i) if i % 3 == 0 else str(i) if i % 3 == 1 else None for i in range(n)}
+
+
+def test_a_mask_must_be_a_whole_number(spark):
+    d = landed.with_payload(docs(spark, [EXAMPLE.replace('"R": 4', '"R": "x"')])).first()
+    assert d["payload"] is not None and d["problem"] == "bad_mask"
