@@ -17,7 +17,7 @@ from snaptrail.session import work_dir
 from snaptrail.sinks import tables as sink
 from snaptrail.sources import landed, packed
 from snaptrail.sources import tables
-from snaptrail.sources.tables import ISSUES_RAW, ROADMAP_RAW, conform, read_table
+from snaptrail.sources.tables import ISSUES_RAW, ROADMAP_RAW, read_table
 
 COLUMNS = list(ISSUES_RAW.fieldNames())
 
@@ -258,15 +258,16 @@ def ingest_issue_payloads(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), *COLUMNS)
 
 
-def append_snapshot(spark: SparkSession, root: str) -> DataFrame:
+def append_snapshot(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
     """The issues history after appending every accepted landed run.
 
-    The history is kept partitioned by snapshot date under a fresh folder;
-    the stored rows are loaded first, then each landed run is appended unless
-    its fetch timestamp is already there (a re-run adds nothing).
+    ``history_path`` names a live history, which is appended to in place.
+    Without it a fresh history, partitioned by snapshot date, is started from
+    the stored rows. A run that is already there is skipped either way.
     """
-    path = work_dir(spark, "issues-history")
-    sink.append_runs(spark, read_table(spark, root, "issues_raw"), path, ISSUES_RAW)
+    path = history_path or work_dir(spark, "issues-history")
+    if not history_path:
+        sink.append_runs(spark, read_table(spark, root, "issues_raw"), path, ISSUES_RAW)
     good, _ = _accepted_payloads(spark, root)
-    sink.append_runs(spark, conform(landed.issue_rows(good), ISSUES_RAW), path, ISSUES_RAW)
+    sink.append_runs(spark, landed.issue_rows(good), path, ISSUES_RAW)
     return spark.read.schema(ISSUES_RAW).parquet(path).select(*COLUMNS)

@@ -3,7 +3,8 @@
 Every write here is idempotent for its unit of work, so a job that is retried
 after a lost executor or a failed driver leaves the same tables behind:
 
-* a history append skips runs (fetch timestamps) the history already holds;
+* a history append skips runs the history already holds (a run is a fetch time
+  and, where the rows name one, the document they came from);
 * a change log replaces whole ``change_date`` partitions by adding a newer
   version of them (a day with no changes gets an empty version rather than
   keeping stale rows); readers see only the latest version of each day, and
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-TS = "fetch_timestamp"
+TS, DOC = "fetch_timestamp", "doc_id"
 VERSIONS = "_versions"
 COMMITS = "_commits"
 
@@ -51,16 +52,19 @@ def append_runs(spark: SparkSession, rows: DataFrame, path: str, schema: StructT
     """Append ``rows`` to the history at ``path``, partitioned by snapshot date.
 
     ``fetched_at``, when given, stamps every row with that one fetch time (a
-    run's start). Runs whose fetch timestamp the history already holds are
-    skipped, so appending the same run twice adds nothing.
+    run's start). Runs the history already holds are skipped, so appending the
+    same run twice adds nothing. A ``doc_id`` column, which is stored too, tells
+    documents fetched at the same moment apart.
     """
     if fetched_at is not None:
         rows = rows.withColumn(TS, F.lit(fetched_at).cast("timestamp"))
-    stored = StructType(schema.fields + [StructField("snapshot_date", DateType())])
-    # one row per stored run: bounded by the number of runs, so it is broadcast
-    known_runs = F.broadcast(read_or_empty(spark, path, stored).select(TS).distinct())
-    fresh = rows.join(known_runs, TS, "left_anti")
-    (fresh.select(*schema.fieldNames()).withColumn("snapshot_date", F.to_date(TS))
+    if DOC not in rows.columns:
+        rows = rows.withColumn(DOC, F.lit(None).cast("bigint"))
+    stored = StructType(schema.fields + [StructField(DOC, LongType()), StructField("snapshot_date", DateType())])
+    # one row per stored run: bounded by the number of fetches, so it is broadcast
+    known = F.broadcast(read_or_empty(spark, path, stored).select(TS, DOC).distinct())
+    fresh = rows.join(known, rows[TS].eqNullSafe(known[TS]) & rows[DOC].eqNullSafe(known[DOC]), "left_anti")
+    (fresh.select(*schema.fieldNames(), DOC).withColumn("snapshot_date", F.to_date(TS))
      .hint("rebalance", "snapshot_date")
      .write.mode("append").partitionBy("snapshot_date").parquet(path))
 

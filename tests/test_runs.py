@@ -120,3 +120,42 @@ def test_header_only_page_is_an_accepted_empty_page(spark, roadmap_root):
     changed.write.parquet(os.path.join(root, "landed_docs.parquet"))
     got = sorted((r["title"], r["area"], r["change"]) for r in runs.roadmap_daily_run(spark, root).collect())
     assert got == [("c", "Y", "DELETED"), ("d", "Y", "DELETED")]
+
+
+RUNS = {"issues": (runs.issues_daily_run, "issue_id", "issues_raw", ISSUES_RAW),
+        "roadmap": (runs.roadmap_daily_run, "title", "roadmap_raw", ROADMAP_RAW)}
+
+
+@pytest.mark.parametrize("which", RUNS)
+def test_a_call_per_fetch_logs_what_one_call_over_all_days_logs(spark, request, which):
+    """Made-up days: one source fails on day 1, returns unchanged on day 2 a minute after the other, and stays."""
+    root = request.getfixturevalue(f"{which}_root")
+    job, key, table, schema = RUNS[which]
+    if which == "issues":
+        a, b = (encode([r[:9] for r in rows]) for rows in ([issue(1, "Fixed"), issue(3)], [issue(101), issue(102)]))
+        sources = [("known_issues", "ki-a", a), ("known_issues", "ki-b", b)]
+    else:
+        sources = [("roadmap", "rm-x1", render([("a", "Q2 2025")])), ("roadmap", "rm-x2", render([("b", "Q1 2025")])),
+                   ("roadmap", "rm-y", render([("c", "Q3 2025"), ("e", None)]))]
+    later = [(10 * day + i, dataset, source, "u", 200, body, DAY1 + dt.timedelta(days=day, minutes=i))
+             for day in (1, 2) for i, (dataset, source, body) in enumerate(sources)]
+    first = spark.read.schema(LANDED_DOCS).parquet(os.path.join(root, "landed_docs.parquet"))
+    docs = first.unionByName(spark.createDataFrame(later, LANDED_DOCS))
+
+    def log(rows):
+        return sorted((r[key], r["change"], r["change_date"]) for r in rows.collect())
+
+    at_once = log(job(spark, root, docs=docs))
+    assert max(day for _, _, day in at_once) <= dt.date(2024, 3, 3)
+    live, folder = tempfile.mkdtemp(prefix="live-") + "/history", tempfile.mkdtemp(prefix="run-")
+    sink.append_runs(spark, spark.read.parquet(os.path.join(root, f"{table}.parquet")), live, schema)
+    fetches = [r[0] for r in docs.select("fetch_timestamp").distinct().orderBy("fetch_timestamp").collect()]
+    for moment in fetches:
+        job(spark, root, folder, history_path=live, docs=docs.where(F.col("fetch_timestamp") == moment))
+    log_schema = ISSUE_CHANGES if which == "issues" else ROADMAP_CHANGES
+    assert log(sink.read_current(spark, f"{folder}/log", log_schema, "change_date")) == at_once
+    stored = spark.read.parquet(live).count()
+    # the first fetch again: nothing changes, and the days after it are diffed again to the same log
+    assert log(job(spark, root, folder, history_path=live, docs=docs.where(F.col("fetch_timestamp") == fetches[0]))) \
+        == at_once
+    assert spark.read.parquet(live).count() == stored

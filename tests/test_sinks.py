@@ -63,3 +63,18 @@ def test_append_snapshot_adds_each_accepted_run(spark, sf001):
     hist = read_table(spark, sf001, "issues_raw").count()
     decoded = landing.ingest_issue_payloads(spark, sf001).count()
     assert landing.append_snapshot(spark, sf001).count() == hist + decoded
+
+
+def test_documents_fetched_at_the_same_moment_are_all_kept(spark, sf001):
+    path = tempfile.mkdtemp(prefix="hist-") + "/history"
+    rows = read_table(spark, sf001, "issues_raw").limit(5)
+    for doc_id in (1, 2, 2):
+        sink.append_runs(spark, rows.withColumn("doc_id", F.lit(doc_id).cast("bigint")), path, rows.schema)
+    assert spark.read.parquet(path).count() == 10
+
+
+def test_appending_to_a_live_history_twice_adds_nothing(spark, sf001):
+    path = tempfile.mkdtemp(prefix="hist-") + "/history"
+    first = landing.append_snapshot(spark, sf001, path).count()
+    assert first == landing.ingest_issue_payloads(spark, sf001).count()
+    assert landing.append_snapshot(spark, sf001, path).count() == first
