@@ -5,10 +5,9 @@ probabilities are the pseudo-likelihood of a text. Words are hashed to a fixed
 number of buckets, so the network has the same size for any corpus, and the
 output is a softmax over classes of buckets times one within the class.
 
-Training visits every text: in each round every task trains its own copy of the
-network on all its texts, with every ``APART``-th word as a target and all words
-as context, and Spark averages the copies by the words they saw. What is gathered
-therefore grows with the number of tasks, and the driver only sees averages.
+Training makes every word of every text a target once: in each of ``ROUNDS``
+rounds every task trains its own copy of the network on its share of the words,
+with all words as context, and Spark averages the copies by the words they saw.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from snaptrail.session import work_dir
 
 CLASSES, IN_CLASS, WIDTH, AROUND, ROUNDS = 32, 32, 16, (-2, -1, 1, 2), 2
 BUCKETS = CLASSES * IN_CLASS
-APART = 8
 EDGE = BUCKETS  # stands before the first word and after the last
 SHAPES = {"context": (len(AROUND), BUCKETS + 1, WIDTH), "bias": (WIDTH,), "classes": (WIDTH, CLASSES),
           "class_bias": (CLASSES,), "within": (CLASSES, WIDTH, IN_CLASS), "within_bias": (CLASSES, IN_CLASS)}
@@ -111,6 +109,13 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return joined, np.flatnonzero(joined != EDGE), np.cumsum([0, *(len(t) // 2 for t in texts)])
 
 
+def targets(at: np.ndarray, starts: np.ndarray, turn: int) -> np.ndarray:
+    """The positions learned in round ``turn``: every ``ROUNDS``-th word of each text,
+    so that all rounds together learn each word once."""
+    place = np.arange(len(at)) - np.repeat(starts[:-1], np.diff(starts))
+    return at[place % ROUNDS == turn]
+
+
 def train_round(hashed: DataFrame, flat: np.ndarray, turn: int, rate: float, batch: int = 4096) -> np.ndarray:
     """The average of the networks that the tasks trained from ``flat``."""
     shared = hashed.sparkSession.sparkContext.broadcast(flat)
@@ -118,8 +123,8 @@ def train_round(hashed: DataFrame, flat: np.ndarray, turn: int, rate: float, bat
     def run(batches):
         network, seen, n = Network(shared.value.copy()), Network(np.zeros_like(shared.value)), 0
         for part in (p for b in batches for p in slices(b)):
-            joined, at, _ = windows([t or b"" for t in part.column("text").to_pylist()])
-            at = np.random.default_rng(turn).permutation(at[turn::APART])
+            joined, at, starts = windows([t or b"" for t in part.column("text").to_pylist()])
+            at = np.random.default_rng(turn).permutation(targets(at, starts, turn))
             for i in range(0, len(at), batch):
                 chosen = at[i:i + batch]
                 network.step(np.stack([joined[chosen + k] for k in AROUND]), joined[chosen], seen, rate)

@@ -236,3 +236,9 @@ def test_masked_words_network(spark):
     found = {r.doc_id: r.mean_log_likelihood for r in masked_words.score(
         spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[0] > found[99]
+
+
+def test_masked_words_learn_every_place(spark):
+    cycle = "one two three four five six seven eight".split()
+    docs = spark.range(80).select(F.col("id").alias("doc_id"), F.lit(" ".join(cycle * 4000)).alias("text"))
+    assert min(r.mean_log_likelihood for r in masked_words.score(spark, docs).collect()) > -1
