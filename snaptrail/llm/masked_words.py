@@ -3,7 +3,12 @@
 Each word is predicted from the two words on either side of it; the summed log
 probabilities are the pseudo-likelihood of a text. Words are hashed to a fixed
 number of buckets, so the network has the same size for any corpus, and the
-output is a softmax over classes of buckets times one within the class.
+output is a softmax over classes of buckets times one within the class. A word's
+probability is that of its bucket times its own share of the bucket's words.
+
+The shares rest on a count of every word in all texts, which grows with the
+vocabulary and stays in Spark. Texts are numbered in blocks of a few megabytes:
+each block lists its distinct words once, and gets back their counts in the corpus.
 
 Training makes every word of every text a target once: in each of ``ROUNDS``
 rounds every task trains its own copy of the network on its share of the words,
@@ -12,14 +17,18 @@ with all words as context, and Spark averages the copies by the words they saw.
 
 from __future__ import annotations
 
+from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType, _parse_datatype_string
 
-from snaptrail.llm.texts import map_texts, slices, sums
+from snaptrail.llm.texts import all_words, map_texts, slices, sums
 from snaptrail.session import work_dir
 
 CLASSES, IN_CLASS, WIDTH, AROUND, ROUNDS = 32, 32, 16, (-2, -1, 1, 2), 2
@@ -96,9 +105,41 @@ def stretches(group: np.ndarray):
     return zip(group[starts], starts, [*starts[1:], len(group)])
 
 
-def buckets_of(text: bytes) -> bytes:
-    words = text.split()
-    return (np.fromiter(map(crc32, words), np.uint32, len(words)) % BUCKETS).astype(np.uint16).tobytes()
+def number_words():
+    """Turns a block of texts into the buckets of their words (``text``) and their
+    places (``places``) in the block's distinct words, which its first row lists."""
+    task, blocks = TaskContext.get().partitionId(), count()
+
+    def work(texts):
+        words, starts = all_words(texts)
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        places, distinct = coded.indices.to_numpy(), coded.dictionary
+        bucket = (np.fromiter(map(crc32, distinct.to_pylist()), np.uint32, len(distinct)) % BUCKETS).astype(np.uint16)
+        buckets, ends, rest = bucket[places], [*zip(starts, starts[1:])], [None] * (len(texts) - 1)
+        return {"text": [buckets[a:b].tobytes() for a, b in ends], "places": [places[a:b].tobytes() for a, b in ends],
+                "block": [task << 32 | next(blocks)] * len(texts), "words": [distinct.to_pylist(), *rest],
+                "buckets": [bucket, *rest], "times": [np.bincount(places, minlength=len(distinct)), *rest]}
+    return work
+
+
+def count_words(numbered: DataFrame) -> DataFrame:
+    """``block, place, bucket, times, n, first``: each distinct word of each block, how often
+    it stands there and in all texts, and whether this is the first block that has it."""
+    listed = numbered.where("words is not null").select(
+        "block", F.posexplode(F.arrays_zip("words", "buckets", "times")).alias("place", "w"))
+    same = Window.partitionBy("word")
+    return listed.select("block", "place", F.col("w.words").alias("word"), F.col("w.buckets").alias("bucket"),
+                         F.col("w.times").alias("times")).select(
+        "block", "place", "bucket", "times", F.sum("times").over(same).alias("n"),
+        (F.min("block").over(same) == F.col("block")).cast("long").alias("first"))
+
+
+def bucket_sizes(counts: DataFrame) -> np.ndarray:
+    """Words and distinct words of each bucket, added up: what shares are taken of."""
+    found = counts.groupBy("bucket").agg((F.sum("times") + F.sum("first")).alias("size")).toPandas()
+    sizes = np.ones(BUCKETS)
+    sizes[found["bucket"].to_numpy(int)] = found["size"]
+    return sizes
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,9 +157,9 @@ def targets(at: np.ndarray, starts: np.ndarray, turn: int) -> np.ndarray:
     return at[place % ROUNDS == turn]
 
 
-def train_round(hashed: DataFrame, flat: np.ndarray, turn: int, rate: float, batch: int = 4096) -> np.ndarray:
+def train_round(numbered: DataFrame, flat: np.ndarray, turn: int, rate: float, batch: int = 4096) -> np.ndarray:
     """The average of the networks that the tasks trained from ``flat``."""
-    shared = hashed.sparkSession.sparkContext.broadcast(flat)
+    shared = numbered.sparkSession.sparkContext.broadcast(flat)
 
     def run(batches):
         network, seen, n = Network(shared.value.copy()), Network(np.zeros_like(shared.value)), 0
@@ -133,7 +174,7 @@ def train_round(hashed: DataFrame, flat: np.ndarray, turn: int, rate: float, bat
             yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([network.flat], pa.list_(pa.float32()))],
                                              ["n", "weights"])
 
-    copies = hashed.select("text").mapInArrow(run, "n long, weights array<float>")
+    copies = numbered.select("text").mapInArrow(run, "n long, weights array<float>")
     mean = copies.select("n", F.posexplode("weights").alias("at", "w")).groupBy("at").agg(
         (F.sum(F.col("n") * F.col("w")) / F.sum("n")).cast("float").alias("w")).toPandas()
     if mean.empty:
@@ -145,28 +186,37 @@ def score(spark: SparkSession, docs: DataFrame, rate: float = 0.1) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` of every whole text
     under a network trained on all of them. Texts without words (null, empty)
     have log-likelihood 0 and no mean."""
-    path = work_dir(spark, "hashed-words")
-    map_texts(docs, lambda: lambda texts: {"text": [*map(buckets_of, texts)]}, "text binary").write.parquet(path)
-    hashed, flat = spark.read.parquet(path), Network.fresh().flat
+    path = work_dir(spark, "masked-words")
+    map_texts(docs, number_words, "text binary, places binary, block long, words array<binary>, "
+                                  "buckets array<int>, times array<long>").write.parquet(f"{path}/texts")
+    numbered = spark.read.parquet(f"{path}/texts")
+    count_words(numbered).write.parquet(f"{path}/words")
+    counts, flat = spark.read.parquet(f"{path}/words"), Network.fresh().flat
     for turn in range(ROUNDS):
-        flat = train_round(hashed, flat, turn, rate / (turn + 1))
-    shared = spark.sparkContext.broadcast(flat)
-
-    def make():
-        network = Network(shared.value)
-
-        def work(texts):
-            joined, at, starts = windows(texts)
-            log_p = np.empty(len(at), np.float32)
-            for i in range(0, len(at), 16_384):
-                part = at[i:i + 16_384]
-                log_p[i:i + 16_384] = network.log_probability(np.stack([joined[part + k] for k in AROUND]), joined[part])
-            total, n = sums(log_p, starts), np.diff(starts)
-            return {"n_words": n, "log_likelihood": total,
-                    "mean_log_likelihood": [float(t / k) if k else None for t, k in zip(total, n)]}
-        return work
-
-    return map_texts(hashed, make, "n_words long, log_likelihood double, mean_log_likelihood double")
+        flat = train_round(numbered, flat, turn, rate / (turn + 1))
+    shared = spark.sparkContext.broadcast((flat, bucket_sizes(counts)))
+    out = StructType([numbered.schema["doc_id"], *_parse_datatype_string(
+        "n_words long, log_likelihood double, mean_log_likelihood double").fields])
+    arrow = to_arrow_schema(out)
+
+    def work(texts: pa.Table, words: pa.Table) -> pa.Table:
+        """Scores one block, given the counts of its distinct words."""
+        (flat, sizes), times = shared.value, np.zeros(len(words))
+        network = Network(flat)
+        times[words["place"].to_numpy()] = words["n"].to_numpy()
+        joined, at, starts = windows(texts["text"].to_pylist())
+        places = np.frombuffer(b"".join(texts["places"].to_pylist()), np.int32)
+        log_p = np.log((times[places] + 1) / sizes[joined[at]])
+        for i in range(0, len(at), 16_384):
+            part = at[i:i + 16_384]
+            log_p[i:i + 16_384] += network.log_probability(np.stack([joined[part + k] for k in AROUND]), joined[part])
+        total, n = sums(log_p, starts), np.diff(starts)
+        mean = [float(t / k) if k else None for t, k in zip(total, n)]
+        return pa.Table.from_arrays([texts["doc_id"].cast(arrow[0].type), pa.array(n), pa.array(total),
+                                     pa.array(mean, pa.float64())], schema=arrow)
+
+    return numbered.select("block", "doc_id", "text", "places").groupBy("block").cogroup(
+        counts.select("block", "place", "n").groupBy("block")).applyInArrow(work, out)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

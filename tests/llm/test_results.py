@@ -8,6 +8,7 @@ import re
 import tempfile
 from collections import Counter
 from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -242,3 +243,15 @@ def test_masked_words_learn_every_place(spark):
     cycle = "one two three four five six seven eight".split()
     docs = spark.range(80).select(F.col("id").alias("doc_id"), F.lit(" ".join(cycle * 4000)).alias("text"))
     assert min(r.mean_log_likelihood for r in masked_words.score(spark, docs).collect()) > -1
+
+
+def test_masked_words_tell_words_of_a_bucket_apart(spark):
+    def bucket(word):
+        return crc32(word.encode()) % masked_words.BUCKETS
+
+    rare = next(w for w in map("w{}".format, range(100_000)) if bucket(w) == bucket("four"))
+    text = "one two three four five six seven eight " * 40
+    rows = [(i, text) for i in range(60)] + [(99, text.replace("four", rare))]
+    found = {r.doc_id: r.log_likelihood for r in masked_words.score(
+        spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] - found[99] == pytest.approx(40 * np.log((60 * 40 + 1) / (40 + 1)), abs=0.1)
