@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import product
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,14 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@")
-VALUE = re.compile(r"[\s:#=]{1,4}([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
-
-# Words that announce an account or identity number.
-CUES = ("IBAN", "SSN", "Passport", "passport", "Account", "account")
+# What follows a cue: words such as "number", "no." and "is", then the value. A short
+# cue at the end of a longer word ("taliban") announces nothing.
+VALUE = re.compile(r"(?<![a-z]iban)(?<![a-z]ssn)"
+                   r"(?:[\s:#=]{1,4}(?i:(?:no|nr|num)\.|(?:no|nr|num|numbers?|id|code|is|are|was)\b))*+"
+                   r"(?:[\s:#=]{1,4}|(?<=\.))([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+
+# Words that announce an account or identity number, in small letters or capitals.
+CUES = ("iban", "ssn", "passport", "account")
 KINDS = ("email", "ip", "card", "phone", "login", "account")
 
 
@@ -37,7 +42,8 @@ def anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for digit in "0123456789":
         found.add_word(digit, ("digit", 0))
-    for text, kind in [("@", "email"), ("+", "phone"), ("://", "login"), *((cue, "account") for cue in CUES)]:
+    cues = ("".join(letters) for cue in CUES for letters in product(*zip(cue, cue.upper())))
+    for text, kind in [("@", "email"), ("+", "phone"), ("://", "login"), *((cue, "account") for cue in cues)]:
         found.add_word(text, (kind, len(text) - 1))
     found.make_automaton()
     return found

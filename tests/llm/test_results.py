@@ -110,6 +110,18 @@ def test_redaction():
         "ask [email] or https://[login]@host/ about account [account]"
 
 
+def test_account_numbers_after_cues_in_any_case():
+    automaton = pii.anchors()
+    for before, value in [  # made-up numbers
+            ("Account number: ", "12345678"), ("Passport No. ", "12345678"), ("ACCOUNT ", "12345678"),
+            ("iban ", "DE89 3704 0044 0532 0130 00"), ("ACCOUNT NUMBER IS ", "12-345678"), ("Iban: ", "NO93 8601 1117 947"),
+            ("ssn no.", "123-45-6789")]:
+        found = [x for x in pii.spans(before + value, automaton) if x[2] == "account"]
+        assert found == [(len(before), len(before + value), "account")], before
+    for text in ("the taliban 2001-2021", "my account. 12345678 people", "account12345678"):
+        assert not [x for x in pii.spans(text, automaton) if x[2] == "account"], text
+
+
 def test_targets_equal_repeated_sharing(spark):
     rng = np.random.default_rng(8)
     for n in (1, 2, 5, 9):
