@@ -78,6 +78,12 @@ def test_perplexity_rejects_noise_and_keeps_prose(spark):
     assert {r.doc_id for r in found if r.kept} == set(range(60))
 
 
+def test_language_model_counts_every_text_and_copies_once(spark):
+    texts = ["abc def", "नमस्ते दुनिया", "SHOUT #$%", "abc def", None]
+    found = perplexity.count_grams(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert sum(r.n for r in found if r.key < perplexity.GRAMS) == sum(map(len, set(texts) - {None}))
+
+
 def digits(text):
     return re.sub("[^0-9]", "", text)
 
