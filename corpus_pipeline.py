@@ -16,7 +16,8 @@ from snaptrail.session import work_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that keep to the word rules and their language's perplexity band."""
-    verdicts = perplexity.judge(spark, docs)
+    labels = spark.read.parquet(f"{root}/labels.parquet") if root else None
+    verdicts = perplexity.judge(spark, docs, labels)
     return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 

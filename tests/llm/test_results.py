@@ -78,6 +78,15 @@ def test_perplexity_rejects_noise_and_keeps_prose(spark):
     assert {r.doc_id for r in found if r.kept} == set(range(60))
 
 
+def test_labels_set_the_width_of_the_band(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, prose(rng, 120) if i % 5 else prose(rng, 120).replace(" ", " | "), "n") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 5 > 0).cast("int").alias("quality"))
+    found = {r.doc_id: r.kept for r in perplexity.judge(spark, docs, labels).collect()}
+    assert sum(found[i] == (i % 5 > 0) for i in range(100, 200)) >= 98
+
+
 def test_language_model_counts_every_text_and_copies_once(spark):
     texts = ["abc def", "नमस्ते दुनिया", "SHOUT #$%", "abc def", None]
     found = perplexity.count_grams(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
