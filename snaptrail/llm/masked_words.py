@@ -118,7 +118,7 @@ def number_words():
         buckets, ends, rest = bucket[places], [*zip(starts, starts[1:])], [None] * (len(texts) - 1)
         return {"text": [buckets[a:b].tobytes() for a, b in ends], "places": [places[a:b].tobytes() for a, b in ends],
                 "block": [task << 32 | next(blocks)] * len(texts), "words": [distinct.to_pylist(), *rest],
-                "buckets": [bucket, *rest], "times": [np.bincount(places, minlength=len(distinct)), *rest]}
+                "times": [np.bincount(places, minlength=len(distinct)), *rest]}
     return work
 
 
@@ -126,11 +126,10 @@ def count_words(numbered: DataFrame) -> DataFrame:
     """``block, place, bucket, times, n, first``: each distinct word of each block, how often
     it stands there and in all texts, and whether this is the first block that has it."""
     listed = numbered.where("words is not null").select(
-        "block", F.posexplode(F.arrays_zip("words", "buckets", "times")).alias("place", "w"))
+        "block", F.posexplode(F.arrays_zip("words", "times")).alias("place", "w"))
     same = Window.partitionBy("word")
-    return listed.select("block", "place", F.col("w.words").alias("word"), F.col("w.buckets").alias("bucket"),
-                         F.col("w.times").alias("times")).select(
-        "block", "place", "bucket", "times", F.sum("times").over(same).alias("n"),
+    return listed.select("block", "place", F.col("w.words").alias("word"), F.col("w.times").alias("times")).select(
+        "block", "place", (F.crc32("word") % BUCKETS).cast("int").alias("bucket"), "times", F.sum("times").over(same).alias("n"),
         (F.min("block").over(same) == F.col("block")).cast("long").alias("first"))
 
 
@@ -188,9 +187,9 @@ def score(spark: SparkSession, docs: DataFrame, rate: float = 0.1) -> DataFrame:
     have log-likelihood 0 and no mean."""
     path = work_dir(spark, "masked-words")
     map_texts(docs, number_words, "text binary, places binary, block long, words array<binary>, "
-                                  "buckets array<int>, times array<long>").write.parquet(f"{path}/texts")
+                                  "times array<long>").write.parquet(f"{path}/texts", compression="zstd")
     numbered = spark.read.parquet(f"{path}/texts")
-    count_words(numbered).write.parquet(f"{path}/words")
+    count_words(numbered).write.parquet(f"{path}/words", compression="zstd")
     counts, flat = spark.read.parquet(f"{path}/words"), Network.fresh().flat
     for turn in range(ROUNDS):
         flat = train_round(numbered, flat, turn, rate / (turn + 1))
@@ -201,11 +200,13 @@ def score(spark: SparkSession, docs: DataFrame, rate: float = 0.1) -> DataFrame:
 
     def work(texts: pa.Table, words: pa.Table) -> pa.Table:
         """Scores one block, given the counts of its distinct words."""
-        (flat, sizes), times = shared.value, np.zeros(len(words))
+        (flat, sizes), times, bucket = shared.value, np.zeros(len(words)), np.zeros(len(words), np.uint16)
         network = Network(flat)
         times[words["place"].to_numpy()] = words["n"].to_numpy()
-        joined, at, starts = windows(texts["text"].to_pylist())
-        places = np.frombuffer(b"".join(texts["places"].to_pylist()), np.int32)
+        bucket[words["place"].to_numpy()] = words["bucket"].to_numpy()
+        packed = texts["places"].to_pylist()
+        joined, at, starts = windows([bucket[np.frombuffer(p, np.int32)].tobytes() for p in packed])
+        places = np.frombuffer(b"".join(packed), np.int32)
         log_p = np.log((times[places] + 1) / sizes[joined[at]])
         for i in range(0, len(at), 16_384):
             part = at[i:i + 16_384]
@@ -215,8 +216,8 @@ def score(spark: SparkSession, docs: DataFrame, rate: float = 0.1) -> DataFrame:
         return pa.Table.from_arrays([texts["doc_id"].cast(arrow[0].type), pa.array(n), pa.array(total),
                                      pa.array(mean, pa.float64())], schema=arrow)
 
-    return numbered.select("block", "doc_id", "text", "places").groupBy("block").cogroup(
-        counts.select("block", "place", "n").groupBy("block")).applyInArrow(work, out)
+    return numbered.select("block", "doc_id", "places").groupBy("block").cogroup(
+        counts.select("block", "place", "bucket", "n").groupBy("block")).applyInArrow(work, out)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
