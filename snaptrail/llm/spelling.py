@@ -32,27 +32,21 @@ SHORTEST = 7  # letters of the shortest word
 LEAST = 2  # occurrences of the rarest word
 RATIO = 10  # how much commoner a word's form is
 LETTERS = r"[A-Za-zÀ-ÿ]"
-SLIP = 31  # one in so many pairs of document and word loses a letter
 FIRST = 2  # letters read by the join that replaces one
 HOT_SHARE, SALTS = 1e-3, 32
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word, n`` for words of all texts with at least ``SHORTEST`` letters and ``LEAST`` occurrences.
-
-    A word is a run of ``LETTERS`` with A-Z in small letters. Where ``SLIP`` divides
-    the checksum of document and word, the word counts without one of its letters,
-    which plants known misspellings. A null text has no words, a null id is empty,
-    and a repeated row counts again.
-    """
+def words_of(docs: DataFrame) -> DataFrame:
+    """``doc_id, word`` for every run of at least ``SHORTEST`` letters in the whole texts, with
+    A-Z in small letters. A NULL text has no words; a repeated row has its words again."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     runs = F.regexp_extract_all(F.translate("text", upper, upper.lower()), F.lit(f"{LETTERS}{{{SHORTEST},}}"), F.lit(0))
-    words = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.explode(runs).alias("run")) \
-        .withColumn("sum", F.crc32(F.concat("_id", F.lit(":"), "run").cast("binary")))
-    at = (F.col("sum") % F.length("run")).cast("int")
-    cut = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
-    return words.select(F.when(F.col("sum") % SLIP == 0, cut).otherwise(F.col("run")).alias("word")) \
-        .where(F.length("word") >= SHORTEST).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST)
+    return docs.select("doc_id", F.explode(runs).alias("word"))
+
+
+def count_words(words: DataFrame) -> DataFrame:
+    """``word, n`` for words with at least ``SHORTEST`` letters and ``LEAST`` occurrences."""
+    return words.where(F.length("word") >= SHORTEST).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST)
 
 
 def value(backward: bool, length: np.ndarray, place: np.ndarray, letter: np.ndarray) -> np.ndarray:
@@ -248,4 +242,4 @@ def group(spark: SparkSession, counts: DataFrame) -> DataFrame:
 
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Every word of all documents with its number of near words, its form and its root."""
-    return group(spark, count_words(spark.read.parquet(f"{root}/documents.parquet")))
+    return group(spark, count_words(words_of(spark.read.parquet(f"{root}/documents.parquet"))))

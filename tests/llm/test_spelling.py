@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from itertools import combinations
-from zlib import crc32
 
 import numpy as np
 
@@ -16,12 +15,9 @@ SCHEMA = "lang string, doc_id long, text string, word string"
 
 def plain_counts(rows):
     counts = Counter()
-    for doc_id, text in rows:
+    for _, text in rows:
         for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
             run = "".join(c.lower() if "A" <= c <= "Z" else c for c in run)
-            h = crc32(f"{'' if doc_id is None else doc_id}:{run}".encode())
-            if h % 31 == 0:
-                run = run[:h % len(run)] + run[h % len(run) + 1:]
             counts[run] += 1
     return {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
 
@@ -55,7 +51,7 @@ def plain_groups(counts):
 
 def check(spark, rows):
     docs = spark.createDataFrame([("xx", i, t, "clash") for i, t in rows], SCHEMA)
-    got = spelling.group(spark, spelling.count_words(docs)).collect()
+    got = spelling.group(spark, spelling.count_words(spelling.words_of(docs))).collect()
     want = plain_groups(plain_counts(rows))
     assert len(got) == len(want)
     assert {tuple(r) for r in got} == want
