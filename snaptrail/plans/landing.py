@@ -181,9 +181,8 @@ def parse_lenient_json(spark: SparkSession, root: str) -> DataFrame:
     """Which payload bodies are standard JSON, which parse only leniently, and
     which go to quarantine (kept with their doc_id)."""
     p = _payloads(spark, root)
-    lenient = F.col("payload").isNotNull()
-    out = p.select("doc_id", "body", (F.col("strict") & lenient).alias("strict"), lenient.alias("lenient"),
-                   (~lenient).alias("quarantined"),
+    out = p.select("doc_id", "body", (F.col("readable") & packed.is_json(F.col("body"))).alias("strict"),
+                   F.col("readable").alias("lenient"), (~F.col("readable")).alias("quarantined"),
                    F.size(packed.packed_rows(F.col("payload"))).cast("int").alias("n_rows"))
     out.where("quarantined").select("doc_id", "body").write \
         .parquet(work_dir(spark, "json-quarantine"))
@@ -235,9 +234,9 @@ def repair_json_bodies(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = _docs(spark, root).where((F.col("dataset") == landed.KNOWN_ISSUES)
                                     & (F.col("http_status") == landed.OK_STATUS) & F.col("body").isNotNull())
-    broken = landed.with_payload(docs).where(F.col("payload").isNull()).select(*docs.columns)
+    broken = landed.with_payload(docs).where("not readable").select(*docs.columns)
     repaired = landed.with_payload(broken.withColumn("body", packed.escape_inner_quotes(F.col("body"))))
-    still_bad = F.when(F.col("payload").isNull(), "unparsable").when(F.col("problem").isNotNull(), "undecodable")
+    still_bad = F.when(~F.col("readable"), "unparsable").when(F.col("problem").isNotNull(), "undecodable")
     repaired = repaired.withColumn("reason", still_bad)
     repaired.where(F.col("reason").isNotNull()).select("doc_id", "reason") \
         .write.parquet(work_dir(spark, "repair-quarantine"))

@@ -68,16 +68,14 @@ def table_rows(docs: DataFrame, index: int = 0) -> DataFrame:
 # ------------------------------------------------------------------ payloads
 
 def with_payload(docs: DataFrame) -> DataFrame:
-    """Add ``strict`` (standard JSON), ``payload`` (lenient parse or NULL) and
-    ``problem`` (why its rows cannot be restored, NULL when they can); each
-    body is parsed once per rule."""
-    parsed = materialize(docs, _strict=packed.is_json(F.col("body")),
-                         _lenient=packed.parse_lenient(F.col("body")))
-    payload = parsed.select(
-        *[c for c in docs.columns],
-        F.col("_strict").alias("strict"),
-        F.when(packed.is_parsed(F.col("_lenient")), F.col("_lenient")).alias("payload"))
-    return materialize(payload, problem=packed.decode_problem(F.col("payload")))
+    """Add ``payload`` (NULL for a body of another shape), ``readable`` (the body is one JSON
+    value under the lenient rules) and ``problem`` (why its rows cannot be restored, NULL when
+    they can). Each body is parsed once; one that is no payload is read again for its syntax."""
+    parsed = materialize(docs, _parsed=packed.parse_lenient(F.col("body")))
+    payload = parsed.select(*docs.columns, packed.payload_in(F.col("_parsed"), F.col("body")).alias("payload"))
+    syntax = packed.is_json(packed.without_trailing_commas(F.col("body")), packed.LENIENT)
+    return materialize(payload, readable=F.when(F.col("payload").isNotNull(), F.lit(True)).otherwise(syntax),
+                       problem=packed.decode_problem(F.col("payload")))
 
 
 def issue_rows(docs: DataFrame, keep=("fetch_timestamp",)) -> DataFrame:
@@ -125,7 +123,7 @@ def verdicts(docs: DataFrame) -> DataFrame:
              .when(blank(F.col("body")), "empty_body"))
     pages = pages.withColumn("reason", F.coalesce(first, page_problem()))
     payloads = payloads.withColumn("reason", F.coalesce(
-        first, F.when(F.col("payload").isNull(), "unparsable"),
+        first, F.when(~F.col("readable"), "unparsable"),
         F.when(F.col("problem").isNotNull(), "undecodable")))
     others = others.withColumn("reason", first)
     out = pages.unionByName(payloads, allowMissingColumns=True).unionByName(others, allowMissingColumns=True)

@@ -53,17 +53,16 @@ DATA = StructType([
         StructField("ValueDicts", MapType(StringType(), ArrayType(StringType()))),
         StructField("PH", ArrayType(StructType([StructField("DM0", ArrayType(PACKED_ROW))])))])))]))])
 CORRUPT = "_corrupt_record"
-PAYLOAD = StructType([
-    StructField("results", ArrayType(StructType([StructField("result", StructType([
-        StructField("data", DATA)]))]))),
-    StructField(CORRUPT, StringType())])
+RESULTS = StructField("results", ArrayType(StructType([StructField("result", StructType([StructField("data", DATA)]))])))
+# A body is read as the first of two entries; the second has to come out as it was put in.
+ENTRY = StructType([RESULTS, StructField("end", LongType())])
+PAYLOAD = StructType([StructField("body", ArrayType(ENTRY)), StructField(CORRUPT, StringType())])
 
-LENIENT = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true",
+LENIENT = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true", "allowNonNumericNumbers": "false",
            "allowUnquotedControlChars": "true", "mode": "PERMISSIVE",
            "columnNameOfCorruptRecord": CORRUPT}
-STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false",
-          "allowUnquotedControlChars": "false", "mode": "PERMISSIVE",
-          "columnNameOfCorruptRecord": CORRUPT}
+STRICT = LENIENT | {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false",
+                    "allowUnquotedControlChars": "false"}
 
 # A string literal (kept as is) or a comma directly before a closing bracket
 # (dropped): removes trailing commas without touching text inside strings.
@@ -106,25 +105,37 @@ def without_trailing_commas(body: Column) -> Column:
     return F.regexp_replace(body, TRAILING_COMMA, "$1$2")
 
 
-# Only the syntax matters here, not the shape. The body is read as the one value
-# of an array, so that text after it is an error too.
 SYNTAX_ONLY = StructType([StructField("body", ArrayType(VariantType())), StructField(CORRUPT, StringType())])
 
 
+def _followed(body: Column, end: Column) -> Column:
+    """``body`` and ``end`` as the two entries of an array. A parser stops after the value it
+    reads, so text after a good payload only shows if something behind it is missed."""
+    return F.concat(F.lit('{"body":['), body, F.lit(","), end, F.lit("]}"))
+
+
+def _mark(body: Column) -> Column:
+    return F.xxhash64(body)
+
+
 def is_json(body: Column, options: dict[str, str] = STRICT) -> Column:
-    """True when the whole body is exactly one JSON value under ``options``."""
-    parsed = F.from_json(F.concat(F.lit('{"body":['), body, F.lit("]}")), SYNTAX_ONLY, options)
-    return F.coalesce(is_parsed(parsed) & (F.size(parsed["body"]) == 1), F.lit(False))
+    """True when the whole body is exactly one JSON value under ``options``, whatever its shape."""
+    parsed = F.from_json(_followed(body, _mark(body).cast("string")), SYNTAX_ONLY, options)
+    whole = parsed[CORRUPT].isNull() & (F.size(parsed["body"]) == 2) \
+        & (F.try_variant_get(F.get(parsed["body"], 1), "$", "bigint") == _mark(body))
+    return F.coalesce(whole, F.lit(False))
 
 
 def parse_lenient(body: Column) -> Column:
-    """Lenient parse of a payload (see :func:`is_parsed`)."""
-    return F.from_json(without_trailing_commas(body), PAYLOAD, LENIENT)
+    """Lenient parse of a body, to be read with :func:`payload_in`."""
+    end = F.concat(F.lit('{"end":'), _mark(body).cast("string"), F.lit("}"))
+    return F.from_json(_followed(without_trailing_commas(body), end), PAYLOAD, LENIENT)
 
 
-def is_parsed(parsed: Column) -> Column:
-    """True when a ``from_json`` result above is not a corrupt record."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+def payload_in(parsed: Column, body: Column) -> Column:
+    """The payload that :func:`parse_lenient` read, NULL when ``body`` isn't one or isn't only one."""
+    whole = parsed[CORRUPT].isNull() & (F.size(parsed["body"]) == 2) & (F.get(parsed["body"], 1)["end"] == _mark(body))
+    return F.when(whole, F.get(parsed["body"], 0))
 
 
 def data_of(payload: Column) -> Column:

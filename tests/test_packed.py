@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from snaptrail.plans import landing
 from snaptrail.sources import landed, packed
 from snaptrail.sources.tables import ISSUES_RAW, LANDED_DOCS
 
@@ -46,7 +47,8 @@ def test_worked_example(spark):
     assert [(n["col_id"], n["name"]) for n in names] == [("G0", "Issue ID"), ("M0", "Status"), ("M1", "Fixed Date")]
 
 
-@pytest.mark.parametrize("body,strict,lenient", [
+# Made-up bodies: whether standard JSON, and whether the lenient rules, can read them.
+BODIES = [
     ('{"C":[1,"x"]}', True, True),
     ("{'C':[1,'x']}", False, True),
     ('{"C":["a\nb"]}', False, True),
@@ -55,10 +57,28 @@ def test_worked_example(spark):
     ('{"C":"a, ]","D":[1,]}', False, True),
     ('{"C":[1,2', False, False),
     ('{"C":["a "b" c"]}', False, False),
-])
-def test_strict_and_lenient(spark, body, strict, lenient):
-    d = landed.with_payload(docs(spark, [body])).collect()[0]
-    assert (d["strict"], d["payload"] is not None) == (strict, lenient)
+    ('{"results":[]} <html>gateway error</html>', False, False),
+    ('{"results":[]}{"results":[]}', False, False),
+    ('{"results":[]},{"results":[]}', False, False),
+    ('{"results":[]},', False, False),
+    ('{"results":[]}],"x":[2', False, False),
+    ('{"results":[]}]} <p>', False, False),
+    ('{"results":NaN}', False, False),
+    ("[1]", True, True),
+    ("['1']", False, True),
+    ('{"results":"x"}', True, True),
+    (" 7 ", True, True),
+]
+
+
+def test_strict_and_lenient(spark, tmp_path):
+    """Only the syntax of the whole body decides whether it can be read."""
+    docs(spark, [body for body, *_ in BODIES]).write.parquet(f"{tmp_path}/landed_docs.parquet")
+    got = {r.doc_id: r for r in landing.parse_lenient_json(spark, str(tmp_path)).collect()}
+    reasons = {r.doc_id: r.reason for r in landing.gate_sources(spark, str(tmp_path)).collect()}
+    for i, (body, strict, lenient) in enumerate(BODIES):
+        assert (got[i].strict, got[i].lenient, got[i].quarantined, got[i].n_rows) == (strict, lenient, not lenient, None), body
+        assert reasons[i] == ("undecodable" if lenient else "unparsable"), body
 
 
 def test_trailing_comma_inside_a_string_is_kept(spark):
