@@ -17,10 +17,10 @@ import sys
 
 from snaptrail.plans import alerts, issues, landing, reports, review, roadmap, runs
 from snaptrail.session import build_session
-from snaptrail.streaming import events
+from snaptrail.streaming import events, markers
 from snaptrail.streaming import landed as landed_stream
 
-MODULES = [issues, roadmap, review, reports, landing, runs, alerts, events, landed_stream]
+MODULES = [issues, roadmap, review, reports, landing, runs, alerts, events, markers, landed_stream]
 # functions of (spark, root) that return a live stream rather than a result
 STREAM_VIEWS = {"event_stream", "watch_markers"}
 

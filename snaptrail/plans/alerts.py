@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from snaptrail.operators import diff
+from snaptrail.operators.needles import matching
 from snaptrail.plans.runs import issues_daily_run, roadmap_daily_run
 from snaptrail.session import work_dir
 from snaptrail.sinks import tables as sink
 from snaptrail.sources import landed
 from snaptrail.sources.tables import ISSUE_CHANGES, ISSUES_RAW, ROADMAP_CHANGES, ROADMAP_RAW, read_table
 from snaptrail.streaming.events import TRIGGER_FOLDER
+from snaptrail.streaming.markers import alert_new_markers
 
 DATASETS = {landed.KNOWN_ISSUES: (issues_daily_run, "issues_raw", ISSUES_RAW, ISSUE_CHANGES),
             landed.ROADMAP: (roadmap_daily_run, "roadmap_raw", ROADMAP_RAW, ROADMAP_CHANGES)}
 ALERT = ["dataset", "change_date", "rule_name"]
-OUTBOX = StructType([StructField("dataset", StringType()), StructField("change_date", DateType()),
-                     *[StructField(c, StringType()) for c in ("rule_name", "marker", "subject_line", "headline")]])
 
 
 def alerts_of(log: DataFrame, dataset: str, rules: DataFrame) -> DataFrame:
@@ -28,21 +27,18 @@ def alerts_of(log: DataFrame, dataset: str, rules: DataFrame) -> DataFrame:
         F.count(F.when(F.col("change") == label, 1)).alias(f"n_{label.lower()}")
         for label in (diff.NEW, diff.DELETED, diff.CHANGED)])
     marker = F.concat(F.lit(f"{TRIGGER_FOLDER.strip('/')}/{dataset}/"), F.col("change_date").cast("string"))
-    # a row per day beside a handful of rules, matched by substring
-    return (days.select(F.lit(dataset).alias("dataset"), "*", marker.alias("marker"))
-            .join(rules.where("enabled"), F.col("marker").contains(F.col("needle")))
+    return (matching(days.select(F.lit(dataset).alias("dataset"), "*", marker.alias("marker")), "marker",
+                     rules.where("enabled"), "needle")
             .select(*ALERT, "marker", "n_new", "n_deleted", "n_changed", "subject_line", "headline"))
 
 
 def process_fetch(spark: SparkSession, root: str, docs: DataFrame, dataset: str, folder: str) -> None:
-    """One call of the cycle: take in ``docs`` of one dataset, update its history,
-    log and markers under ``folder/<dataset>``, and put new alerts in the outbox."""
+    """One call of the cycle: take in ``docs`` of one dataset, update its history and log
+    under ``folder/<dataset>``, write markers, and alert from those that are new."""
     job, *_ = DATASETS[dataset]
-    home, outbox = f"{folder}/{dataset}", f"{folder}/outbox"
-    log = job(spark, root, home, history_path=f"{home}/history", docs=docs)
-    raised = alerts_of(log, dataset, read_table(spark, root, "alert_rules"))
-    sent = sink.read_or_empty(spark, outbox, OUTBOX).select(*ALERT)
-    raised.join(sent, ALERT, "left_anti").select(*OUTBOX.fieldNames()).write.mode("append").parquet(outbox)
+    home = f"{folder}/{dataset}"
+    job(spark, root, home, history_path=f"{home}/history", docs=docs, marker_root=folder)
+    alert_new_markers(spark, folder, read_table(spark, root, "alert_rules"), f"{folder}/alerts")
 
 
 def daily_alert_cycle(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -57,13 +53,14 @@ def daily_alert_cycle(spark: SparkSession, root: str, folder: str | None = None)
     for dataset, (_, table, schema, _) in DATASETS.items():
         sink.append_runs(spark, read_table(spark, root, table), f"{folder}/{dataset}/history", schema)
     # one row per fetch run: each is a call of its own
-    fetches = docs.where(F.col("dataset").isin(*DATASETS)).select("fetch_timestamp", "dataset").distinct() \
-        .where("fetch_timestamp is not null").orderBy("fetch_timestamp", "dataset").collect()
-    for moment, dataset in fetches:
-        process_fetch(spark, root, docs.where(F.col("fetch_timestamp") == moment), dataset, folder)
+    fetches = docs.where(F.col("dataset").isin(*DATASETS) & F.col("fetch_timestamp").isNotNull()) \
+        .select(F.unix_micros("fetch_timestamp").alias("moment"), "dataset", F.to_date("fetch_timestamp").alias("day")) \
+        .distinct().orderBy("moment", "dataset").collect()
+    for moment, dataset, _ in fetches:
+        process_fetch(spark, root, docs.where(F.unix_micros("fetch_timestamp") == moment), dataset, folder)
     out = None
     for dataset, (*_, log_schema) in DATASETS.items():
-        landed_days = list({moment.date() for moment, name in fetches if name == dataset})
+        landed_days = list({day for _, name, day in fetches if name == dataset})
         log = sink.read_current(spark, f"{folder}/{dataset}/log", log_schema, "change_date") if landed_days \
             else spark.createDataFrame([], log_schema)
         part = alerts_of(log.where(F.col("change_date").isin(landed_days)), dataset, read_table(spark, root, "alert_rules"))

@@ -1,4 +1,4 @@
-"""Writing histories, change logs, manifests and markers as Parquet/JSON tables.
+"""Writing histories, change logs and manifests as Parquet tables.
 
 Every write here is idempotent for its unit of work, so a job that is retried
 after a lost executor or a failed driver leaves the same tables behind:
@@ -8,8 +8,7 @@ after a lost executor or a failed driver leaves the same tables behind:
 * a change log replaces whole ``change_date`` partitions by adding a newer
   version of them (a day with no changes gets an empty version rather than
   keeping stale rows); readers see only the latest version of each day, and
-  no write ever deletes what an earlier run stored;
-* markers are written only for (dataset, day) pairs that have none yet.
+  no write ever deletes what an earlier run stored.
 
 Spark's file commit protocol makes each write all-or-nothing; the checks
 above make a repeated write change nothing that readers see.
@@ -37,11 +36,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` under ``schema``, or an empty one if none exists."""
     if exists(spark, path):
         try:
-            return spark.read.schema(schema).format(fmt).load(path)
+            return spark.read.schema(schema).parquet(path)
         except AnalysisException:
             pass
     return spark.createDataFrame([], schema)
@@ -126,22 +125,6 @@ def seed_versions(spark: SparkSession, rows: DataFrame, path: str, part_col: str
     write_versions(spark, rows, path, part_col, rows.select(part_col), version="0")
 
 
-def write_markers(spark: SparkSession, counts: DataFrame, root: str) -> None:
-    """One small JSON marker per (dataset, change_date) with changes.
-
-    Markers land in ``root/dataset=<name>/change_date=<day>/``; pairs that
-    already have a marker are skipped, so a re-run writes none twice. Each
-    marker carries its count, so it is never an empty file.
-    """
-    schema = StructType([StructField("n_changes", LongType()), StructField("dataset", StringType()),
-                         StructField("change_date", DateType())])
-    existing = read_or_empty(spark, root, schema, "json").select("dataset", "change_date").distinct()
-    fresh = counts.where(F.col("n_changes") > 0).join(existing, ["dataset", "change_date"], "left_anti")
-    # one row per (dataset, day): a marker is one tiny file
-    (fresh.repartition("dataset", "change_date")
-     .write.mode("append").partitionBy("dataset", "change_date").json(root))
-
-
 def commit_batch(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
     """Record that micro-batch ``batch_id`` wrote everything under ``attempt``."""
     spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string") \

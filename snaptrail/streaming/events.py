@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from snaptrail.operators.needles import matching
 from snaptrail.session import ensure_utc, work_dir
 from snaptrail.sinks.tables import commit_batch, new_version, read_committed
 from snaptrail.sources.tables import FILE_EVENTS, read_table
@@ -111,14 +112,9 @@ def dedupe_event_stream(spark: SparkSession, root: str, folder: str | None = Non
 
 
 def route_alerts(markers: DataFrame, rules: DataFrame) -> DataFrame:
-    """One alert per marker event and enabled rule whose needle is in the subject.
-
-    The rules table is a handful of routing rules, broadcast to every task;
-    the match is a substring test, so it is a broadcast nested-loop join.
-    """
-    r = F.broadcast(rules.where("enabled").select("rule_name", "needle", "subject_line", "headline"))
-    return (markers.join(r, F.col("subject").contains(F.col("needle")))
-            .select("event_id", "rule_name", "subject", "ingestion_time", "subject_line", "headline"))
+    """One alert per marker event and enabled rule whose needle is in the subject."""
+    return matching(markers, "subject", rules.where("enabled"), "needle") \
+        .select("event_id", "rule_name", "subject", "ingestion_time", "subject_line", "headline")
 
 
 def marker_alert_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snaptrail.plans import runs
 from snaptrail.sinks import tables as sink
+from snaptrail.sinks.markers import read_markers
 from snaptrail.sources.tables import (ISSUE_CHANGES, ISSUES_RAW, LANDED_DOCS, ROADMAP_CHANGES, ROADMAP_RAW,
                                       WATCH_SOURCES)
 from tests.test_html import render
@@ -50,7 +51,7 @@ def test_failed_shard_is_not_deleted_and_rerun_is_stable(spark, issues_root):
     def state():
         hist = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/history").collect())
         log = sorted(tuple(r) for r in sink.read_current(spark, f"{folder}/log", ISSUE_CHANGES, "change_date").collect())
-        marks = sorted(tuple(r) for r in spark.read.json(f"{folder}/markers").collect())
+        marks = sorted(tuple(r) for r in read_markers(spark, f"{folder}/markers").collect())
         return hist, log, marks
 
     before = state()

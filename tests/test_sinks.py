@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -45,9 +46,9 @@ def test_empty_day_empties_its_partition(spark, sf001):
 def test_markers_are_written_once(spark, sf001):
     folder = tempfile.mkdtemp(prefix="markers-")
     first = bag(review.change_markers(spark, sf001, folder=folder))
-    files_before = len(spark.read.json(f"{folder}/markers").inputFiles())
+    files_before = sum(len(files) for *_, files in os.walk(folder))
     second = bag(review.change_markers(spark, sf001, folder=folder))
-    assert first == second and len(spark.read.json(f"{folder}/markers").inputFiles()) == files_before
+    assert first == second and sum(len(files) for *_, files in os.walk(folder)) == files_before
 
 
 def test_history_append_skips_runs_it_already_has(spark, sf001):
