@@ -6,10 +6,10 @@ Two families live here:
   ``new_keys``, ``deleted_keys``): anti and semi joins between two snapshots.
 * Keyed diffs (``keyed_snapshots`` + ``diff_keyed``): each snapshot is first
   reduced to exactly one row per key with a grouped aggregate, and keys that
-  carry conflicting rows in a snapshot are flagged there. The labelled
-  NEW / DELETED / CHANGED rows then come from a single full outer join on
-  (change day, key) whose both sides are unique per key, so a hot key can never
-  fan out or pile up in one join task. The aggregate itself is skew-safe: the
+  carry conflicting rows in a snapshot are flagged there. Over a range of days
+  (``track_changes``) each key's days are then read in order, once; two chosen
+  snapshots meet in a full outer join on (change day, key) whose both sides are
+  unique per key. Either way a hot key can't fan out or pile up in one task. The aggregate itself is skew-safe: the
   distinct count is planned as two partial aggregations, so even a key holding
   a third of a snapshot is collapsed map-side before its single final row.
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptrail.operators import snapshots as snap
@@ -118,8 +118,7 @@ def keyed_snapshots(snaps: DataFrame, spec: DatasetSpec, day_col: str = "snapsho
         F.col("_least")["_cmp"].eqNullSafe(F.col("_greatest")).alias("ok"))
 
 
-def _differs(spec: DatasetSpec) -> Column:
-    c, p = F.col("cur.row"), F.col("prev.row")
+def _differs(spec: DatasetSpec, c: Column, p: Column) -> Column:
     if spec.null_safe:
         cmp = F.struct(*[c[x] for x in spec.compare]).eqNullSafe(
             F.struct(*[p[x] for x in spec.compare]))
@@ -156,7 +155,7 @@ def diff_keyed(cur: DataFrame, prev: DataFrame, spec: DatasetSpec, pair_col: str
     usable = F.coalesce(F.col("cur.ok"), F.lit(True)) & F.coalesce(F.col("prev.ok"), F.lit(True))
     change = (F.when(has_cur & ~has_prev, F.lit(NEW))
               .when(has_prev & ~has_cur, F.lit(DELETED))
-              .when(_differs(spec), F.lit(CHANGED)))
+              .when(_differs(spec, F.col("cur.row"), F.col("prev.row")), F.lit(CHANGED)))
     labelled = joined.where(usable).select(
         F.when(has_cur, F.col("cur.row")).otherwise(F.col("prev.row")).alias("row"),
         change.alias("change"),
@@ -204,30 +203,41 @@ def _range(history: DataFrame, start=None, end=None) -> DataFrame:
     return hist
 
 
+def changes_of_keyed(keyed: DataFrame, days: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Changes on every day of ``days`` against the day before it in that list.
+
+    ``keyed`` comes from :func:`keyed_snapshots`, ``days`` from
+    :func:`snaptrail.operators.snapshots.snapshot_index`. Each key's days are read in order,
+    once: a row is NEW or CHANGED beside the one before it, and DELETED on the next day if
+    the key isn't there. A key has at most a row a day, so no key is a large group.
+    """
+    days = F.broadcast(days.select(F.col("snapshot_date").alias("_day"), "idx", "next_date"))
+    by_key = Window.partitionBy(*spec.keys).orderBy("idx")
+    placed = keyed.join(days, F.col("snapshot_date") == F.col("_day")).select(
+        "idx", "snapshot_date", "next_date", "ok", "row",
+        F.lag(F.struct("idx", "ok", "row")).over(by_key).alias("before"), F.lead("idx").over(by_key).alias("after"))
+    was_there = F.coalesce(F.col("before.idx") == F.col("idx") - 1, F.lit(False))
+    change = F.when(~was_there, NEW).when(F.col("before.ok") & _differs(spec, F.col("row"), F.col("before.row")), CHANGED)
+    gone = F.when(F.col("next_date").isNotNull() & ~F.coalesce(F.col("after") == F.col("idx") + 1, F.lit(False)), DELETED)
+    events = F.array(F.struct(change.alias("change"), F.col("snapshot_date").alias("change_date")),
+                     F.struct(gone.alias("change"), F.col("next_date").alias("change_date")))
+    return placed.where("ok").select("row", F.inline(F.filter(events, lambda e: e["change"].isNotNull()))) \
+        .select(*[F.col("row")[x].alias(x) for x in spec.columns], "change", "change_date")
+
+
 def track_changes(history: DataFrame, spec: DatasetSpec, start=None, end=None) -> DataFrame:
     """Changes for every snapshot date in ``[start, end]`` (all dates if unset).
 
     Each date compares with the latest earlier date that has a snapshot, which
     may lie before ``start``; the first date of the history has every key NEW.
-    The result equals the union of one-day runs. All days are diffed by one
-    full outer join: the previous snapshot of each pair is tagged with the
-    pair's day by a broadcast of the per-date list.
+    The result equals the union of one-day runs. History rows are shuffled once
+    to collapse each snapshot to a row per key, and these once more by key.
     """
     hist = _range(history, start, end)
-    pairs = snap.date_pairs(hist)
+    changes = changes_of_keyed(keyed_snapshots(snap.daily_snapshots(hist), spec), snap.snapshot_index(hist), spec)
     if start is not None:
-        pairs = pairs.where(F.col("change_date") >= snap.day_lit(start))
-    if end is not None:
-        pairs = pairs.where(F.col("change_date") <= snap.day_lit(end))
-    # read twice below; the identical aggregate exchange is reused, not rerun
-    keyed = keyed_snapshots(snap.daily_snapshots(hist), spec)
-    # per-date list: one row per snapshot date, so broadcasting it is bounded
-    pairs_b = F.broadcast(pairs)
-    cur = keyed.join(pairs_b, keyed["snapshot_date"] == pairs_b["change_date"], "inner") \
-        .withColumnRenamed("change_date", "pair").drop("prev_date")
-    prev = keyed.join(pairs_b, keyed["snapshot_date"] == pairs_b["prev_date"], "inner") \
-        .withColumnRenamed("change_date", "pair").drop("prev_date")
-    return diff_keyed(cur, prev, spec)
+        changes = changes.where(F.col("change_date") >= snap.day_lit(start))
+    return changes
 
 
 def track_changes_with_keys(history: DataFrame, spec: DatasetSpec, start=None, end=None):

@@ -268,5 +268,7 @@ def append_snapshot(spark: SparkSession, root: str, history_path: str | None = N
     if not history_path:
         sink.append_runs(spark, read_table(spark, root, "issues_raw"), path, ISSUES_RAW)
     good, _ = _accepted_payloads(spark, root)
-    sink.append_runs(spark, landed.issue_rows(good), path, ISSUES_RAW)
+    decoded = work_dir(spark, "landed-issues")
+    landed.issue_rows(good).write.parquet(decoded)
+    sink.append_runs(spark, spark.read.parquet(decoded), path, ISSUES_RAW)
     return spark.read.schema(ISSUES_RAW).parquet(path).select(*COLUMNS)

@@ -21,11 +21,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
 TS, DOC = "fetch_timestamp", "doc_id"
 VERSIONS = "_versions"
+RUNS, APPENDS = "_runs", "_appends"
 COMMITS = "_commits"
 
 
@@ -46,26 +47,59 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
-def append_runs(spark: SparkSession, rows: DataFrame, path: str, schema: StructType,
-                fetched_at=None) -> None:
+LEDGER = StructType([StructField(TS, TimestampType()), StructField(DOC, LongType()), StructField("append", StringType()),
+                     StructField("snapshot_date", DateType())])
+
+
+def stored_runs(spark: SparkSession, path: str, days: list, schema: StructType) -> DataFrame:
+    """``fetch_timestamp, doc_id`` of the runs of ``days`` that the history at ``path`` holds.
+
+    They are listed beside the history, by day, when an append starts (``_runs``) and
+    confirmed when it is through (``_appends``). Only for an append that never got
+    through, or a history older than its list, are the rows of these days read.
+    """
+    def on_days(table: DataFrame) -> DataFrame:
+        here = F.col("snapshot_date").isin([d for d in days if d is not None])
+        return table.where(here | F.col("snapshot_date").isNull() if None in days else here)
+
+    done = read_or_empty(spark, f"{path}/{APPENDS}", StructType([LEDGER["append"]])).distinct()
+    listed = on_days(read_or_empty(spark, f"{path}/{RUNS}", LEDGER))
+    known = listed.join(done, "append", "left_semi").select(TS, DOC)
+    if exists(spark, path) and (not exists(spark, f"{path}/{RUNS}") or not listed.join(done, "append", "left_anti").isEmpty()):
+        rows = read_or_empty(spark, path, StructType(schema.fields + [LEDGER[DOC], LEDGER["snapshot_date"]]))
+        known = known.unionByName(on_days(rows).select(TS, DOC))
+    return known.distinct()
+
+
+def append_runs(spark: SparkSession, rows: DataFrame, path: str, schema: StructType, fetched_at=None) -> None:
     """Append ``rows`` to the history at ``path``, partitioned by snapshot date.
 
     ``fetched_at``, when given, stamps every row with that one fetch time (a
     run's start). Runs the history already holds are skipped, so appending the
     same run twice adds nothing. A ``doc_id`` column, which is stored too, tells
-    documents fetched at the same moment apart.
+    documents fetched at the same moment apart. ``rows`` are read more than once, so
+    rows that are dear to compute should be stored before.
     """
     if fetched_at is not None:
         rows = rows.withColumn(TS, F.lit(fetched_at).cast("timestamp"))
     if DOC not in rows.columns:
         rows = rows.withColumn(DOC, F.lit(None).cast("bigint"))
-    stored = StructType(schema.fields + [StructField(DOC, LongType()), StructField("snapshot_date", DateType())])
-    # one row per stored run: bounded by the number of fetches, so it is broadcast
-    known = F.broadcast(read_or_empty(spark, path, stored).select(TS, DOC).distinct())
-    fresh = rows.join(known, rows[TS].eqNullSafe(known[TS]) & rows[DOC].eqNullSafe(known[DOC]), "left_anti")
-    (fresh.select(*schema.fieldNames(), DOC).withColumn("snapshot_date", F.to_date(TS))
+    asked = rows.select(TS, F.col(DOC).cast("bigint").alias(DOC)).distinct().withColumn("snapshot_date", F.to_date(TS))
+    days = [r[0] for r in asked.select("snapshot_date").distinct().collect()]
+    known = stored_runs(spark, path, days, schema)
+    same = [asked[c].eqNullSafe(known[c]) for c in (TS, DOC)]
+    append = new_version()
+    started = asked.join(known, same[0] & same[1], "left_anti").withColumn("append", F.lit(append))
+    started.select(*LEDGER.fieldNames()).coalesce(1).write.mode("append").partitionBy("snapshot_date").parquet(f"{path}/{RUNS}")
+    fresh = spark.read.schema(LEDGER).parquet(f"{path}/{RUNS}").where(F.col("append") == append).select(TS, DOC)
+    if fresh.isEmpty():
+        return
+    if not known.isEmpty():
+        rows = rows.join(fresh, rows[TS].eqNullSafe(fresh[TS]) & rows[DOC].eqNullSafe(fresh[DOC]), "left_semi")
+    (rows.select(*schema.fieldNames(), DOC).withColumn("snapshot_date", F.to_date(TS))
      .hint("rebalance", "snapshot_date")
      .write.mode("append").partitionBy("snapshot_date").parquet(path))
+    spark.createDataFrame([(append,)], "append string").coalesce(1).write.mode("append").parquet(f"{path}/{APPENDS}")
 
 
 def new_version() -> str:
@@ -104,17 +138,27 @@ def write_versions(spark: SparkSession, rows: DataFrame, path: str, part_col: st
     return version
 
 
+def current_versions(spark: SparkSession, path: str) -> DataFrame:
+    """``part, version``: the version that readers of the table at ``path`` see of each partition."""
+    return spark.read.parquet(f"{path}/{VERSIONS}").groupBy("part").agg(F.max("version").alias("version"))
+
+
 def read_current(spark: SparkSession, path: str, schema: StructType, part_col: str) -> DataFrame:
     """The table at ``path`` as of each partition's latest recorded version.
 
-    The version list has one row per partition and write, so it is broadcast.
+    The versions are looked up first (one per partition), so that the scan opens only
+    their folders, however often a partition was replaced.
     """
     stored = StructType(schema.fields + [StructField("version", StringType())])
-    data = spark.read.schema(stored).parquet(path)
-    latest = (spark.read.parquet(f"{path}/{VERSIONS}").groupBy("part")
-              .agg(F.max("version").alias("latest")))
-    cond = (data[part_col].cast("string") == latest["part"]) & (data["version"] == latest["latest"])
-    return data.join(F.broadcast(latest), cond, "left_semi").select(*schema.fieldNames())
+    chosen = [f"{r.part}/{r.version}" for r in current_versions(spark, path).toLocalIterator()]
+    folder = F.concat(F.coalesce(F.col(part_col).cast("string"), F.lit("None")), F.lit("/"), F.col("version"))
+    return spark.read.schema(stored).parquet(path).where(folder.isin(chosen)).select(*schema.fieldNames())
+
+
+def replaced_versions(spark: SparkSession, path: str) -> DataFrame:
+    """``part, version`` of the versions that no reader sees any more. Nothing here deletes
+    them; whoever looks after the storage may, once no job that began earlier is running."""
+    return spark.read.parquet(f"{path}/{VERSIONS}").distinct().join(current_versions(spark, path), ["part", "version"], "left_anti")
 
 
 def seed_versions(spark: SparkSession, rows: DataFrame, path: str, part_col: str) -> None:

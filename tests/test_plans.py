@@ -20,6 +20,12 @@ def test_range_diff_has_no_nested_loop_or_python(spark, sf001):
     assert "BroadcastHashJoin" in p   # the per-day run list, not the history, is broadcast
 
 
+def test_range_diff_shuffles_by_day_and_key_then_by_key(spark, sf001):
+    p = plan(issues.issues_change_backfill(spark, sf001))
+    assert "FullOuter" not in p and "SortMergeJoin" not in p
+    assert sum("hashpartitioning(" in line and "issue_id" in line for line in p.splitlines()) == 2
+
+
 def test_single_day_lookup_pushes_time_range_into_the_scan(spark, sf001):
     df = snap.snapshot_on(read_table(spark, sf001, "issues_raw"), "2024-03-19")
     p = plan(df)

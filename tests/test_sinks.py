@@ -79,3 +79,34 @@ def test_appending_to_a_live_history_twice_adds_nothing(spark, sf001):
     first = landing.append_snapshot(spark, sf001, path).count()
     assert first == landing.ingest_issue_payloads(spark, sf001).count()
     assert landing.append_snapshot(spark, sf001, path).count() == first
+
+
+def test_an_append_looks_runs_up_in_its_list_and_not_in_the_history(spark, sf001):
+    path = tempfile.mkdtemp(prefix="ledger-") + "/h"
+    rows = read_table(spark, sf001, "issues_raw").where("fetch_timestamp < '2024-03-04'")
+    days = [r[0] for r in rows.select(F.to_date("fetch_timestamp")).distinct().collect()]
+    sink.append_runs(spark, rows, path, rows.schema)
+    known = sink.stored_runs(spark, path, days[:1], rows.schema)
+    assert known.count() == 1
+    assert all("/_runs/" in f or "/_appends/" in f for f in known.inputFiles())
+
+    # an append that was cut off after its rows were stored, before it was confirmed
+    spark.createDataFrame([(dt.datetime(2024, 3, 1, 6), None, "cut off", days[0])], sink.LEDGER) \
+        .write.mode("append").partitionBy("snapshot_date").parquet(f"{path}/{sink.RUNS}")
+    before = spark.read.parquet(path).count()
+    sink.append_runs(spark, rows, path, rows.schema)
+    assert spark.read.parquet(path).count() == before == rows.count()
+
+
+def test_only_the_current_version_of_a_day_is_opened(spark):
+    path = tempfile.mkdtemp(prefix="versions-") + "/log"
+    day, other = dt.date(2024, 3, 5), dt.date(2024, 3, 6)
+    for title in "abcd":
+        row = (1, None, None, None, title, None, None, None, None, dt.datetime(2024, 3, 5), "NEW", day)
+        rows = spark.createDataFrame([row, (*row[:-1], other)] if title == "a" else [row], ISSUE_CHANGES)
+        sink.write_versions(spark, rows, path, "change_date", [day, other] if title == "a" else [day])
+    log = sink.read_current(spark, path, ISSUE_CHANGES, "change_date")
+    assert sorted((r.title, r.change_date) for r in log.collect()) == [("a", other), ("d", day)]
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [concat(" in plan and "DataFilters: []" in plan and "Join" not in plan
+    assert sink.replaced_versions(spark, path).count() == 3
