@@ -139,13 +139,15 @@ def _require(expr: str, row: Column) -> Column:
     raise ValueError(f"unsupported condition {expr!r}")
 
 
-def diff_keyed(cur: DataFrame, prev: DataFrame, spec: DatasetSpec, pair_col: str = "pair") -> DataFrame:
+def diff_keyed(cur: DataFrame, prev: DataFrame, spec: DatasetSpec, pair_col: str = "pair",
+               compared_with: str | None = None) -> DataFrame:
     """Label changes between keyed snapshots joined on (``pair_col``, key).
 
     Both inputs come from :func:`keyed_snapshots` with a ``pair_col`` naming
     the change day each row takes part in. Keys not usable on either side of
     a pair are left out of that pair. NEW and CHANGED carry the current row,
-    DELETED the previous one; ``change_date`` is the pair's day.
+    DELETED the previous one; ``change_date`` is the pair's day. ``compared_with``
+    names a column of ``prev`` to return under that name, the day of the earlier row.
     """
     c, p = cur.alias("cur"), prev.alias("prev")
     on = [F.col(f"cur.{pair_col}") == F.col(f"prev.{pair_col}")] + [
@@ -159,9 +161,10 @@ def diff_keyed(cur: DataFrame, prev: DataFrame, spec: DatasetSpec, pair_col: str
     labelled = joined.where(usable).select(
         F.when(has_cur, F.col("cur.row")).otherwise(F.col("prev.row")).alias("row"),
         change.alias("change"),
-        F.coalesce(F.col(f"cur.{pair_col}"), F.col(f"prev.{pair_col}")).alias("change_date"))
+        F.coalesce(F.col(f"cur.{pair_col}"), F.col(f"prev.{pair_col}")).alias("change_date"),
+        *([F.col(f"prev.{compared_with}").alias("compared_with")] if compared_with else []))
     return (labelled.where(F.col("change").isNotNull())
-            .select(*[F.col("row")[x].alias(x) for x in spec.columns], "change", "change_date"))
+            .select(*[F.col("row")[x].alias(x) for x in spec.columns], *labelled.columns[1:]))
 
 
 def diff_snapshots(cur: DataFrame, prev: DataFrame, spec: DatasetSpec, change_date) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from snaptrail.operators import diff
 from snaptrail.operators.needles import matching
+from snaptrail.plans.review import RUN_LOG, VALUES, beside_earlier
 from snaptrail.plans.runs import issues_daily_run, roadmap_daily_run
 from snaptrail.session import work_dir
 from snaptrail.sinks import tables as sink
@@ -66,3 +68,20 @@ def daily_alert_cycle(spark: SparkSession, root: str, folder: str | None = None)
         part = alerts_of(log.where(F.col("change_date").isin(landed_days)), dataset, read_table(spark, root, "alert_rules"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def daily_change_review(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every issue change of the landed days beside the row it replaced, newest day first.
+
+    Runs the landed days and reads the log and the history that this stored under
+    ``folder``. NEW rows have no earlier row; DELETED rows show their last values twice.
+    """
+    folder = folder or work_dir(spark, "change-review")
+    landed_days = [r[0] for r in issues_daily_run(spark, root, folder).select("change_date").distinct().collect()]
+    log = sink.read_current(spark, f"{folder}/log", RUN_LOG, "change_date").where(F.col("change_date").isin(landed_days))
+    history = spark.read.schema(StructType([*ISSUES_RAW.fields, StructField("snapshot_date", DateType())])) \
+        .parquet(f"{folder}/history")
+    pairs = beside_earlier(log, history).withColumn("issue_id", F.coalesce("issue_id_new", "issue_id_old"))
+    return pairs.select("issue_id", "change", "change_date", *[f"{c}_{side}" for c in VALUES[1:] for side in ("new", "old")],
+                        "fetch_timestamp_old") \
+        .orderBy(F.desc("change_date"), F.col("change") != diff.NEW, "issue_id")

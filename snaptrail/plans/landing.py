@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from snaptrail.functions.html_grid import grid_rows
 from snaptrail.session import work_dir
 from snaptrail.sinks import tables as sink
 from snaptrail.sources import landed, packed
 from snaptrail.sources import tables
-from snaptrail.sources.tables import ISSUES_RAW, ROADMAP_RAW, read_table
+from snaptrail.sources.tables import ISSUES_RAW, LANDED_DOCS, ROADMAP_RAW, read_table
 
 COLUMNS = list(ISSUES_RAW.fieldNames())
 
@@ -62,6 +63,18 @@ def url_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "source_id", "url", "catalog_url", "kind"))
 
 
+def _judged(spark: SparkSession, docs: DataFrame, store: str | None) -> DataFrame:
+    """``docs`` with their ``reason`` (NULL: accepted) and what was parsed, stored and read back.
+
+    So each body is parsed once, however many results follow, and rejected documents are
+    kept with their reason and whole body. ``store`` names the place; every run adds a
+    ``run=`` folder there.
+    """
+    path = f"{store or work_dir(spark, 'judged')}/run={sink.new_version()}"
+    docs.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).write.parquet(path)
+    return spark.read.schema(docs.schema).parquet(path)
+
+
 def _verdicts(spark, root) -> DataFrame:
     return landed.verdicts(_docs(spark, root))
 
@@ -135,38 +148,32 @@ def extract_html_table(spark: SparkSession, root: str) -> DataFrame:
     return landed.table_rows(_pages(spark, root))
 
 
-def _roadmap_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejected) for pages: rows of readable pages, reasons for the rest."""
-    t = landed.with_table(pages).withColumn("reason", landed.page_problem())
-    rows = (t.where(F.col("reason").isNull())
-            .select("doc_id", "source_id", "fetch_timestamp", F.posexplode("rows").alias("row_no", "cells"))
+def _roadmap_rows(pages: DataFrame) -> DataFrame:
+    """The rows of pages that :func:`landed.with_table` read."""
+    return (pages.select("doc_id", "source_id", "fetch_timestamp", F.posexplode("rows").alias("row_no", "cells"))
             .select("doc_id", F.col("row_no").cast("int").alias("row_no"),
                     F.get("cells", 0).alias("title"), F.get("cells", 1).alias("deadline"),
                     "source_id", "fetch_timestamp"))
-    return rows, t.where(F.col("reason").isNotNull()).select("doc_id", "reason")
 
 
-def ingest_roadmap_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Roadmap rows from every readable page of a catalogued roadmap source;
-    unreadable pages go to a manifest of rejects."""
+def ingest_roadmap_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Roadmap rows from every readable page of a catalogued roadmap source; the other
+    pages are kept with a reason in ``store``."""
     cat = _catalog(spark, root).where(F.col("dataset") == landed.ROADMAP).select("source_id", "area")
     docs = (_docs(spark, root).where(F.col("dataset") == landed.ROADMAP)
             .join(cat.select("source_id"), "source_id", "left_semi"))
-    first = (F.when(F.col("http_status") != landed.OK_STATUS, "http_status")
-             .when(F.col("body").isNull(), "empty_body"))
-    fetched = docs.withColumn("_first", first)
-    rows, rejected = _roadmap_rows(fetched.where(F.col("_first").isNull()))
-    rejects = fetched.where(F.col("_first").isNotNull()).select("doc_id", F.col("_first").alias("reason")) \
-        .unionByName(rejected)
-    rejects.write.parquet(work_dir(spark, "roadmap-rejects"))
-    return (rows.join(cat, "source_id")
+    reason = (F.when(F.col("http_status") != landed.OK_STATUS, "http_status")
+              .when(F.col("body").isNull(), "empty_body").otherwise(landed.page_problem()))
+    pages = _judged(spark, landed.with_table(docs).withColumn("reason", reason), store)
+    return (_roadmap_rows(pages.where("reason is null")).join(cat, "source_id")
             .select("doc_id", "row_no", "title", "deadline", "area", "fetch_timestamp"))
 
 
 def conform_union(spark: SparkSession, root: str) -> DataFrame:
     """The roadmap history plus the rows of readable landed pages, stacked by
     column name under the declared schema; duplicates kept."""
-    rows, _ = _roadmap_rows(_pages(spark, root))
+    pages = landed.with_table(_pages(spark, root))
+    rows = _roadmap_rows(pages.where(landed.page_problem().isNull()))
     cat = _catalog(spark, root).select("source_id", "area")
     extracted = rows.join(cat, "source_id", "left")
     return tables.conform_union([read_table(spark, root, "roadmap_raw"), extracted], ROADMAP_RAW)
@@ -177,28 +184,25 @@ def _payloads(spark, root) -> DataFrame:
     return landed.with_payload(d)
 
 
-def parse_lenient_json(spark: SparkSession, root: str) -> DataFrame:
+def parse_lenient_json(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Which payload bodies are standard JSON, which parse only leniently, and
-    which go to quarantine (kept with their doc_id)."""
-    p = _payloads(spark, root)
-    out = p.select("doc_id", "body", (F.col("readable") & packed.is_json(F.col("body"))).alias("strict"),
-                   F.col("readable").alias("lenient"), (~F.col("readable")).alias("quarantined"),
-                   F.size(packed.packed_rows(F.col("payload"))).cast("int").alias("n_rows"))
-    out.where("quarantined").select("doc_id", "body").write \
-        .parquet(work_dir(spark, "json-quarantine"))
-    return out.select("doc_id", "strict", "lenient", "quarantined", "n_rows")
+    which go to quarantine (kept whole in ``store``)."""
+    read = _payloads(spark, root).select(
+        "doc_id", "body", F.when(~F.col("readable"), "unparsable").alias("reason"),
+        (F.col("readable") & packed.is_json(F.col("body"))).alias("strict"), F.col("readable").alias("lenient"),
+        (~F.col("readable")).alias("quarantined"), F.size(packed.packed_rows(F.col("payload"))).cast("int").alias("n_rows"))
+    return _judged(spark, read, store).select("doc_id", "strict", "lenient", "quarantined", "n_rows")
 
 
 STRUCTURAL = ["no_columns", "bad_mask", "repeat_on_first_row", "missing_cells", "cell_count"]
 
 
-def unpack_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every restored cell of every payload row, before dictionary lookup."""
-    p = _payloads(spark, root).where(F.col("payload").isNotNull())
-    left_out = F.col("problem").isin(*STRUCTURAL)
-    p.where(left_out).select("doc_id", F.col("problem").alias("reason")).write \
-        .parquet(work_dir(spark, "unpack-rejects"))
-    cells = packed.restored_cells(p.where(~left_out | F.col("problem").isNull()))
+def unpack_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every restored cell of every payload row, before dictionary lookup; payloads whose
+    rows can't be restored are kept with a reason in ``store``."""
+    p = _payloads(spark, root).withColumn("reason", F.when(~F.col("readable"), "unparsable").otherwise(
+        F.when(F.col("problem").isin(*STRUCTURAL), F.col("problem"))))
+    cells = packed.restored_cells(_judged(spark, p, store).where("reason is null"))
     return cells.select("doc_id", "row_no", "col_no", "col_id", F.col("json").alias("cell"))
 
 
@@ -224,12 +228,12 @@ def extract_html_spans_nested(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), "cells")
 
 
-def repair_json_bodies(spark: SparkSession, root: str) -> DataFrame:
+def repair_json_bodies(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Typed issue rows recovered from payloads that fail lenient parsing.
 
     Such bodies get one repair pass (inner double quotes escaped) and are then
     parsed and decoded like any payload. What still fails, such as a
-    truncated body, is kept in quarantine with its reason: a partial list
+    truncated body, is kept with its reason in ``store``: a partial list
     would look like deletions.
     """
     docs = _docs(spark, root).where((F.col("dataset") == landed.KNOWN_ISSUES)
@@ -237,26 +241,41 @@ def repair_json_bodies(spark: SparkSession, root: str) -> DataFrame:
     broken = landed.with_payload(docs).where("not readable").select(*docs.columns)
     repaired = landed.with_payload(broken.withColumn("body", packed.escape_inner_quotes(F.col("body"))))
     still_bad = F.when(~F.col("readable"), "unparsable").when(F.col("problem").isNotNull(), "undecodable")
-    repaired = repaired.withColumn("reason", still_bad)
-    repaired.where(F.col("reason").isNotNull()).select("doc_id", "reason") \
-        .write.parquet(work_dir(spark, "repair-quarantine"))
-    rows = landed.issue_rows(repaired.where(F.col("reason").isNull()))
+    rows = landed.issue_rows(_judged(spark, repaired.withColumn("reason", still_bad), store).where("reason is null"))
     return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), *COLUMNS)
 
 
-def _accepted_payloads(spark, root) -> tuple[DataFrame, DataFrame]:
+def _accepted_payloads(spark, root, store: str | None = None) -> DataFrame:
     v = landed.verdicts(_docs(spark, root).where(F.col("dataset") == landed.KNOWN_ISSUES))
-    return v.where("accepted"), v.where(~F.col("accepted")).select("doc_id", "reason", "body")
+    return _judged(spark, v, store).where("accepted")
 
 
-def ingest_issue_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Typed issue rows of every readable payload; the rest is quarantined."""
-    good, bad = _accepted_payloads(spark, root)
-    bad.write.parquet(work_dir(spark, "payload-quarantine"))
-    rows = landed.issue_rows(good)
+def ingest_issue_payloads(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Typed issue rows of every readable payload; the rest is kept with a reason in ``store``."""
+    rows = landed.issue_rows(_accepted_payloads(spark, root, store))
     return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), *COLUMNS)
 
 
+def reject_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every rejected document whole, with the reason and when its source could next be read.
+
+    ``store`` holds one table of all documents judged so far, with the bodies of the
+    rejected ones. A later call judges only documents that aren't in it yet.
+    """
+    store = store or work_dir(spark, "reject-store")
+    columns = ["doc_id", "dataset", "source_id", "fetch_timestamp", "http_status", "reason", "body"]
+    table = StructType([*[LANDED_DOCS[c] for c in columns if c != "reason"], StructField("reason", StringType())])
+    known = sink.read_or_empty(spark, store, table).select("doc_id")
+    judged = landed.verdicts(_docs(spark, root).join(known, "doc_id", "left_anti"))
+    judged.withColumn("body", F.when(~F.col("accepted"), F.col("body"))).select(*columns).write.mode("append").parquet(store)
+    stored = spark.read.schema(table).parquet(store)
+    # fetches of a source, without bodies: a row per day watched
+    later = Window.partitionBy("source_id").orderBy(F.unix_micros("fetch_timestamp")).rangeBetween(1, Window.unboundedFollowing)
+    recovered = stored.select("doc_id", "reason", F.min(F.when(F.col("reason").isNull(), F.col("fetch_timestamp"))).over(later)
+                              .alias("recovered_at")).where("reason is not null").drop("reason")
+    return stored.where("reason is not null").join(recovered, "doc_id").select(*columns, "recovered_at")
+
+
 def append_snapshot(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
     """The issues history after appending every accepted landed run.
 
@@ -267,7 +286,7 @@ def append_snapshot(spark: SparkSession, root: str, history_path: str | None = N
     path = history_path or work_dir(spark, "issues-history")
     if not history_path:
         sink.append_runs(spark, read_table(spark, root, "issues_raw"), path, ISSUES_RAW)
-    good, _ = _accepted_payloads(spark, root)
+    good = _accepted_payloads(spark, root)
     decoded = work_dir(spark, "landed-issues")
     landed.issue_rows(good).write.parquet(decoded)
     sink.append_runs(spark, spark.read.parquet(decoded), path, ISSUES_RAW)

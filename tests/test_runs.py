@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from snaptrail.plans import runs
+from snaptrail.plans import alerts, landing, runs
 from snaptrail.sinks import tables as sink
 from snaptrail.sinks.markers import read_markers
 from snaptrail.sources.tables import (ISSUE_CHANGES, ISSUES_RAW, LANDED_DOCS, ROADMAP_CHANGES, ROADMAP_RAW,
@@ -160,3 +160,36 @@ def test_a_call_per_fetch_logs_what_one_call_over_all_days_logs(spark, request,
     assert log(job(spark, root, folder, history_path=live, docs=docs.where(F.col("fetch_timestamp") == fetches[0]))) \
         == at_once
     assert spark.read.parquet(live).count() == stored
+
+
+def test_changes_stand_beside_the_row_they_replaced(spark, issues_root, tmp_path):
+    """Made-up days: both sources land minutes apart, then one fails while both lists change."""
+    for table in ("issues_raw", "issue_changes", "watch_sources"):
+        spark.read.parquet(f"{issues_root}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    lists = [(0, "ki-a", [issue(1, "Fixed"), issue(2)]), (7, "ki-b", [issue(101, "Fixed"), issue(102)]),
+             (24 * 60, "ki-a", [issue(1), issue(3)]), (24 * 60 + 7, "ki-b", None), (48 * 60, "ki-b", [issue(101)])]
+    docs = [(i, "known_issues", source, "u", 200 if rows else 500, encode([r[:9] for r in rows]) if rows else None,
+             DAY1 + dt.timedelta(minutes=minute)) for i, (minute, source, rows) in enumerate(lists)]
+    spark.createDataFrame(docs, LANDED_DOCS).write.parquet(f"{tmp_path}/landed_docs.parquet")
+    rows = alerts.daily_change_review(spark, str(tmp_path)).collect()
+    got = [(r.change_date.day - DAY1.day, r.change, r.issue_id, r.status_new, r.status_old,
+            r.fetch_timestamp_old and (r.fetch_timestamp_old - DAY1).total_seconds() / 60) for r in rows]
+    stored = (DAY0 - DAY1).total_seconds() / 60
+    assert got == [(2, "CHANGED", 101, "Active", "Fixed", 7.0),
+                   (2, "DELETED", 102, "Active", "Active", 7.0),
+                   (1, "NEW", 3, "Active", None, None), (1, "CHANGED", 1, "Active", "Fixed", 0.0),
+                   (1, "DELETED", 2, "Active", "Active", 0.0),
+                   (0, "CHANGED", 1, "Fixed", "Active", stored), (0, "CHANGED", 101, "Fixed", "Active", stored)]
+
+
+def test_rejects_are_kept_once_with_the_time_their_source_returned(spark, issues_root, tmp_path):
+    docs = spark.read.schema(LANDED_DOCS).parquet(f"{issues_root}/landed_docs.parquet")
+    body = docs.where("doc_id = 1").first().body
+    later = [(3, "known_issues", "ki-b", "u", 200, body + " <p>gateway error</p>", DAY1 + dt.timedelta(days=1)),
+             (4, "known_issues", "ki-b", "u", 200, body, DAY1 + dt.timedelta(days=2))]
+    root, store = f"{tmp_path}/in", f"{tmp_path}/rejects"
+    docs.unionByName(spark.createDataFrame(later, LANDED_DOCS)).write.parquet(f"{root}/landed_docs.parquet")
+    for _ in range(2):
+        got = {r.doc_id: (r.reason, r.body, r.recovered_at) for r in landing.reject_store(spark, root, store).collect()}
+        assert got == {2: ("http_status", None, later[1][6]), 3: ("unparsable", later[0][5], later[1][6])}
+        assert spark.read.parquet(store).count() == 4
