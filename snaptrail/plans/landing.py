@@ -202,14 +202,15 @@ def unpack_rows(spark: SparkSession, root: str, store: str | None = None) -> Dat
     rows can't be restored are kept with a reason in ``store``."""
     p = _payloads(spark, root).withColumn("reason", F.when(~F.col("readable"), "unparsable").otherwise(
         F.when(F.col("problem").isin(*STRUCTURAL), F.col("problem"))))
-    cells = packed.restored_cells(_judged(spark, p, store).where("reason is null"))
+    judged = _judged(spark, landed.decoded(p, F.col("reason").isNull()).select("doc_id", "body", "reason", "cells"), store)
+    cells = packed.restored_cells(judged.where("reason is null"))
     return cells.select("doc_id", "row_no", "col_no", "col_id", F.col("json").alias("cell"))
 
 
 def expand_cells(spark: SparkSession, root: str) -> DataFrame:
     """Restored cells with dictionary indexes and epoch milliseconds expanded."""
     p = _payloads(spark, root).where(F.col("payload").isNotNull() & F.col("problem").isNull())
-    return packed.restored_cells(p).select("doc_id", "row_no", "col_no", F.col("text").alias("value"))
+    return packed.restored_cells(landed.decoded(p)).select("doc_id", "row_no", "col_no", F.col("text").alias("value"))
 
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -241,18 +242,19 @@ def repair_json_bodies(spark: SparkSession, root: str, store: str | None = None)
     broken = landed.with_payload(docs).where("not readable").select(*docs.columns)
     repaired = landed.with_payload(broken.withColumn("body", packed.escape_inner_quotes(F.col("body"))))
     still_bad = F.when(~F.col("readable"), "unparsable").when(F.col("problem").isNotNull(), "undecodable")
-    rows = landed.issue_rows(_judged(spark, repaired.withColumn("reason", still_bad), store).where("reason is null"))
+    judged = landed.decoded(repaired.withColumn("reason", still_bad), F.col("reason").isNull())
+    rows = landed.issue_rows(_judged(spark, judged, store).where("reason is null"))
     return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), *COLUMNS)
 
 
-def _accepted_payloads(spark, root, store: str | None = None) -> DataFrame:
-    v = landed.verdicts(_docs(spark, root).where(F.col("dataset") == landed.KNOWN_ISSUES))
-    return _judged(spark, v, store).where("accepted")
+def _payload_verdicts(spark, root) -> DataFrame:
+    docs = landed.verdicts(_docs(spark, root).where(F.col("dataset") == landed.KNOWN_ISSUES))
+    return landed.decoded(docs, F.col("accepted")).select("doc_id", "fetch_timestamp", "reason", "body", "names", "cells")
 
 
 def ingest_issue_payloads(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Typed issue rows of every readable payload; the rest is kept with a reason in ``store``."""
-    rows = landed.issue_rows(_accepted_payloads(spark, root, store))
+    rows = landed.issue_rows(_judged(spark, _payload_verdicts(spark, root), store).where("reason is null"))
     return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), *COLUMNS)
 
 
@@ -286,8 +288,7 @@ def append_snapshot(spark: SparkSession, root: str, history_path: str | None = N
     path = history_path or work_dir(spark, "issues-history")
     if not history_path:
         sink.append_runs(spark, read_table(spark, root, "issues_raw"), path, ISSUES_RAW)
-    good = _accepted_payloads(spark, root)
     decoded = work_dir(spark, "landed-issues")
-    landed.issue_rows(good).write.parquet(decoded)
+    landed.issue_rows(_payload_verdicts(spark, root).where("reason is null")).write.parquet(decoded)
     sink.append_runs(spark, spark.read.parquet(decoded), path, ISSUES_RAW)
     return spark.read.schema(ISSUES_RAW).parquet(path).select(*COLUMNS)

@@ -27,9 +27,12 @@ BLANK = r"(?U)^\s*$"
 def distinct_docs(landed: DataFrame) -> DataFrame:
     """One row per ``doc_id`` (repeated rows of a document are copies).
 
-    Clustered by ``doc_id`` so that later per-document steps add no shuffle.
+    Clustered by ``doc_id`` so that later per-document steps add no shuffle. The number of
+    partitions is fixed: bodies are small beside the work of parsing them, so partitions
+    merged by size would leave most cores idle.
     """
-    return landed.repartition("doc_id").distinct()
+    partitions = int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return landed.repartition(partitions, "doc_id").distinct()
 
 
 def blank(body: Column) -> Column:
@@ -68,27 +71,36 @@ def table_rows(docs: DataFrame, index: int = 0) -> DataFrame:
 # ------------------------------------------------------------------ payloads
 
 def with_payload(docs: DataFrame) -> DataFrame:
-    """Add ``payload`` (NULL for a body of another shape), ``readable`` (the body is one JSON
+    """Add ``payload`` (NULL for a body of another shape) with its ``laid`` out rows, ``readable`` (the body is one JSON
     value under the lenient rules) and ``problem`` (why its rows cannot be restored, NULL when
     they can). Each body is parsed once; one that is no payload is read again for its syntax."""
     parsed = materialize(docs, _parsed=packed.parse_lenient(F.col("body")))
     payload = parsed.select(*docs.columns, packed.payload_in(F.col("_parsed"), F.col("body")).alias("payload"))
     syntax = packed.is_json(packed.without_trailing_commas(F.col("body")), packed.LENIENT)
+    payload = materialize(payload, laid=packed.laid_out(F.col("payload")))
     return materialize(payload, readable=F.when(F.col("payload").isNotNull(), F.lit(True)).otherwise(syntax),
-                       problem=packed.decode_problem(F.col("payload")))
+                       problem=packed.decode_problem(F.col("payload"), F.col("laid")))
+
+
+def decoded(docs: DataFrame, when: Column | None = None) -> DataFrame:
+    """``docs`` with what their payloads hold, as ``names`` of columns and sent ``cells``, in
+    place of the parsed payloads. ``when`` says which ones can be decoded (all by default)."""
+    when = F.lit(True) if when is None else when
+    return docs.withColumns({
+        "names": F.when(when, packed.column_names(F.col("payload"))),
+        "cells": F.when(when, packed.sent_cells(F.col("payload"), F.col("laid")))}).drop("payload", "laid")
 
 
 def issue_rows(docs: DataFrame, keep=("fetch_timestamp",)) -> DataFrame:
-    """Typed issue rows of decodable payloads, bound to history columns by the
+    """Typed issue rows of :func:`decoded` payloads, bound to history columns by the
     names the payload's descriptor gives its columns (by position in ``S``
     where a name does not resolve)."""
-    named = docs.withColumn("_names", packed.column_names(F.col("payload")))
-    cells = packed.restored_cells(named, keep=("_names", *keep))
+    cells = packed.restored_cells(docs, keep=("names", *keep))
     # bind by the name the descriptor gives a column; a column whose name
     # is NULL takes the history column at its position in S, if no name binds it
     by_position = F.get(F.array(*[F.lit(t) for t in packed.ISSUE_COLUMN_NAMES.values()]), F.col("col_no"))
-    name = F.get(F.col("_names"), F.col("col_no"))["name"]
-    taken = F.exists("_names", lambda c: F.coalesce(packed.target_of(c["name"]) == by_position, F.lit(False)))
+    name = F.get(F.col("names"), F.col("col_no"))["name"]
+    taken = F.exists("names", lambda c: F.coalesce(packed.target_of(c["name"]) == by_position, F.lit(False)))
     target = F.when(name.isNotNull(), packed.target_of(name)).when(~taken, by_position)
     tagged = cells.withColumn("_target", target)
 

@@ -179,7 +179,7 @@ def _mask_words(mask: Column) -> Column:
         return F.aggregate(words, F.struct(none.alias("words"), chunk.alias("carry")), step,
                            lambda acc: F.concat(acc["words"], F.array(acc["carry"])))
 
-    return F.aggregate(chunks, none, push)
+    return F.when(mask.isNull(), none).otherwise(F.aggregate(chunks, none, push))
 
 
 def _bit(words: Column, i: Column) -> Column:
@@ -187,16 +187,22 @@ def _bit(words: Column, i: Column) -> Column:
     return F.getbit(word, i % WORD_BITS) == 1
 
 
+def _bad_mask(row: Column) -> Column:
+    return F.coalesce(~row["R"].rlike(MASK), F.lit(False)) | F.coalesce(~row[NULL_MASK].rlike(MASK), F.lit(False))
+
+
 def laid_out(payload: Column) -> Column:
     """Each packed row as its cells ``C`` with the numbers of the columns it
-    ``repeated`` and of those it ``sent``, the latter in the order of ``C``."""
+    ``repeated`` and of those it ``sent``, the latter in the order of ``C``.
+    NULL for a payload without rows, without columns or with a mask that is no number."""
     rows = packed_rows(payload)
     columns = F.sequence(F.lit(0), F.size(F.get(rows, 0)["S"]) - 1)
     masks = F.transform(rows, lambda r: F.struct(
         r["C"].alias("C"), _mask_words(r["R"]).alias("rep"), _mask_words(r[NULL_MASK]).alias("nul")))
-    return F.transform(masks, lambda r: F.struct(
+    laid = F.transform(masks, lambda r: F.struct(
         r["C"].alias("C"), F.filter(columns, lambda i: _bit(r["rep"], i)).alias("repeated"),
         F.filter(columns, lambda i: ~_bit(r["rep"], i) & ~_bit(r["nul"], i)).alias("sent")))
+    return F.when((F.size(F.get(rows, 0)["S"]) > 0) & ~F.exists(rows, _bad_mask), laid)
 
 
 def _is_int(cell: Column) -> Column:
@@ -235,18 +241,15 @@ def cell_json(cell: Column) -> Column:
 
 # --------------------------------------------------------------------- verdict
 
-def decode_problem(payload: Column) -> Column:
+def decode_problem(payload: Column, laid: Column) -> Column:
     """NULL when every row of a parsed payload can be restored, else the
     first problem found: ``no_rows_path``, ``no_columns``, ``bad_mask``,
     ``repeat_on_first_row``, ``missing_cells``, ``cell_count`` or
-    ``bad_dictionary_index``."""
+    ``bad_dictionary_index``. ``laid`` holds its :func:`laid_out` rows."""
     rows = packed_rows(payload)
     cols = F.get(rows, 0)["S"]
     dicts = value_dicts(payload)
 
-    def bad_mask(r):
-        return F.coalesce(~r["R"].rlike(MASK), F.lit(False)) | F.coalesce(~r[NULL_MASK].rlike(MASK), F.lit(False))
-
     def bad_index(r):
         return F.exists(F.sequence(F.lit(1), F.size(r["C"])), lambda k: _bad_index(
             F.get(r["C"], k - 1), F.get(cols, F.get(r["sent"], k - 1)), dicts)) & (F.size(r["C"]) > 0)
@@ -254,49 +257,43 @@ def decode_problem(payload: Column) -> Column:
     return (F.when(rows.isNull(), "no_rows_path")
             .when(F.size(rows) == 0, F.lit(None))
             .when(cols.isNull() | (F.size(cols) == 0), "no_columns")
-            .when(F.exists(rows, bad_mask), "bad_mask")
-            .when(F.size(F.get(laid_out(payload), 0)["repeated"]) > 0, "repeat_on_first_row")
+            .when(F.exists(rows, _bad_mask), "bad_mask")
+            .when(F.size(F.get(laid, 0)["repeated"]) > 0, "repeat_on_first_row")
             .when(F.exists(rows, lambda r: r["C"].isNull()), "missing_cells")
-            .when(F.exists(laid_out(payload), lambda r: F.size(r["C"]) != F.size(r["sent"])), "cell_count")
-            .when(F.exists(laid_out(payload), bad_index), "bad_dictionary_index"))
+            .when(F.exists(laid, lambda r: F.size(r["C"]) != F.size(r["sent"])), "cell_count")
+            .when(F.exists(laid, bad_index), "bad_dictionary_index"))
 
 
 # ---------------------------------------------------------------- explode/restore
 
-def _cells_of_rows(docs: DataFrame, keep) -> DataFrame:
-    """One row per (document, row, column) with what the row sent for it.
+def sent_cells(payload: Column, laid: Column) -> Column:
+    """For each row, what it sent for every column: the cell as JSON and as text, NULL where
+    it repeats the row before. Dictionary values are looked up here, with the document at hand."""
+    cols, dicts = F.get(packed_rows(payload), 0)["S"], value_dicts(payload)
 
-    ``docs`` has ``doc_id`` and a parsed, decodable ``payload``. Dictionary
-    values are looked up here, inside the task that holds the document.
-    """
-    exploded = docs.select(
-        "doc_id", *keep,
-        F.get(packed_rows(F.col("payload")), 0)["S"].alias("_cols"),
-        value_dicts(F.col("payload")).alias("_dicts"),
-        F.posexplode(laid_out(F.col("payload"))).alias("row_no", "_row"))
-    row, cols, dicts = F.col("_row"), F.col("_cols"), F.col("_dicts")
-
-    def cell(i):
-        spec = F.get(cols, i)
-        # a column that is not sent has position 0, hence no cell: it is NULL or repeated
-        sent = F.get(row["C"], F.array_position(row["sent"], i).cast("int") - 1)
-        value = F.struct(cell_json(sent).alias("json"), cell_text(sent, spec, dicts).alias("text"))
-        return F.struct(i.alias("col_no"), spec["N"].alias("col_id"),
-                        F.when(~F.array_contains(row["repeated"], i), value).alias("sent"))
-
-    cells = F.transform(F.sequence(F.lit(0), F.size(cols) - 1), cell)
-    return exploded.select("doc_id", *keep, F.col("row_no").cast("int").alias("row_no"),
-                           F.inline(cells))
+    def cells(row):
+        def cell(i):
+            spec = F.get(cols, i)
+            # a column that is not sent has position 0, hence no cell: it is NULL or repeated
+            sent = F.get(row["C"], F.array_position(row["sent"], i).cast("int") - 1)
+            value = F.struct(cell_json(sent).alias("json"), cell_text(sent, spec, dicts).alias("text"))
+            return F.struct(i.alias("col_no"), spec["N"].alias("col_id"),
+                            F.when(~F.array_contains(row["repeated"], i), value).alias("sent"))
+        return F.transform(F.sequence(F.lit(0), F.size(cols) - 1), cell)
+
+    return F.transform(laid, cells)
 
 
 def restored_cells(docs: DataFrame, keep=()) -> DataFrame:
-    """``doc_id, row_no, col_no, col_id, json, text`` for every cell.
+    """``doc_id, row_no, col_no, col_id, json, text`` for every cell of ``docs``, which have
+    the :func:`sent_cells` of each document in ``cells``.
 
     ``json`` is the restored cell before dictionary lookup, ``text`` after it.
     Ordering by column then row inside a document lets one window carry each
     column's last sent value forward; a column's first row is never a repeat.
     """
-    cells = _cells_of_rows(docs, keep)
+    rows = docs.select("doc_id", *keep, F.posexplode("cells").alias("row_no", "_row"))
+    cells = rows.select("doc_id", *keep, F.col("row_no").cast("int").alias("row_no"), F.inline("_row"))
     w = Window.partitionBy("doc_id").orderBy("col_no", "row_no")
     restored = F.last(F.col("sent"), ignorenulls=True).over(w)
     return cells.select("doc_id", *keep, "row_no", F.col("col_no").cast("int").alias("col_no"),

@@ -35,7 +35,7 @@ def docs(spark, bodies):
 
 def test_worked_example(spark):
     d = landed.with_payload(docs(spark, [EXAMPLE]))
-    cells = packed.restored_cells(d).orderBy("row_no", "col_no").collect()
+    cells = packed.restored_cells(landed.decoded(d)).orderBy("row_no", "col_no").collect()
     table = {}
     for c in cells:
         table.setdefault(c["row_no"], []).append(c["text"])
@@ -161,7 +161,7 @@ def test_round_trip_of_a_snapshot(spark, sf0001):
     last = hist.agg(F.max("fetch_timestamp")).collect()[0][0]
     rows = [tuple(r)[:9] for r in hist.where(F.col("fetch_timestamp") == last).orderBy("item_index").collect()]
     assert rows
-    got = landed.issue_rows(landed.with_payload(docs(spark, [encode(rows)]))).orderBy("row_no").collect()
+    got = landed.issue_rows(landed.decoded(landed.with_payload(docs(spark, [encode(rows)])))).orderBy("row_no").collect()
     cols = ISSUES_RAW.fieldNames()[:9]
     assert [tuple(g[c] for c in cols) for g in got] == rows
 
@@ -172,7 +172,7 @@ def test_columns_without_names_bind_by_position(spark, sf0001):
     rows = [tuple(r)[:9] for r in hist.where(F.col("fetch_timestamp") == last).orderBy("item_index").limit(20).collect()]
     body = json.loads(encode(rows))
     body["results"][0]["result"]["data"]["descriptor"] = {"Select": []}   # names cannot resolve
-    got = landed.issue_rows(landed.with_payload(docs(spark, [json.dumps(body)]))).orderBy("row_no").collect()
+    got = landed.issue_rows(landed.decoded(landed.with_payload(docs(spark, [json.dumps(body)])))).orderBy("row_no").collect()
     cols = ISSUES_RAW.fieldNames()[:9]
     assert [tuple(g[c] for c in cols) for g in got] == rows
 
@@ -201,7 +201,7 @@ def test_masks_cover_any_number_of_columns(spark):
     body = json.dumps({"results": [{"result": {"data": {"dsr": {"DS": [{"PH": [{"DM0": rows}]}]}}}}]})
     d = landed.with_payload(docs(spark, [body]))
     assert d.first()["problem"] is None
-    second = {c["col_no"]: c["text"] for c in packed.restored_cells(d).where("row_no = 1").collect()}
+    second = {c["col_no"]: c["text"] for c in packed.restored_cells(landed.decoded(d)).where("row_no = 1").collect()}
     assert second == {i: str(-i) if i % 3 == 0 else str(i) if i % 3 == 1 else None for i in range(n)}
 
 
