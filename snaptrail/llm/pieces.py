@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole texts in numpy.
 
-A text is cut into words before each blank; no piece spans such a cut. Each
-distinct word is encoded once per task, and words of equal length advance
-together, character by character: for every end position a forward pass looks
+A text is cut into words before each blank, and words between characters that no
+piece holds side by side; no piece spans such a cut. Each distinct word is encoded
+once per task, and parts of equal length advance together, character by character: for every end position a forward pass looks
 up all substrings that end there by hash among the sorted piece keys and keeps
 the one that can follow the best path to its start, with a back pointer.
 
@@ -17,7 +17,6 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections import defaultdict
 
 import numpy as np
 import sentencepiece
@@ -27,10 +26,9 @@ from snaptrail.llm.texts import WordTable, map_texts
 
 BLANK = "▁"
 WORDS = re.compile(rb" *[^ \n]+|\n| +")
-LONGEST = 48  # longer words, and those after several blanks, are merged one by one
+AT_ONCE = 400_000  # characters of equally long parts that advance together
 NO_PIECE = -1
 FACTOR = np.uint64(0xD1342543DE82EF95)
-POWERS = np.cumprod(np.array([1] + LONGEST * [int(FACTOR)], np.uint64))
 
 
 class SortedKeys:
@@ -103,6 +101,8 @@ class Pieces:
         self.joins = SortedKeys({(k * int(FACTOR)) % 2 ** 64: v for k, v in joins.items()}, np.inf)
         self.pieces = SortedKeys(hashes, NO_PIECE)
         self.longest = max(map(len, self.ids))
+        self.powers = np.cumprod(np.array([1] + self.longest * [int(FACTOR)], np.uint64))
+        self.pairs = np.array(sorted({ord(a) << 21 | ord(b) for piece in self.ids for a, b in zip(piece, piece[1:])}))
 
     def merge(self, word: str) -> tuple[list[int], tuple[int, int]]:
         """Ids of a word by merging neighbours in order of cost, leftmost first,
@@ -171,7 +171,7 @@ class Pieces:
         last, back = np.full((n, length + 1), NO_PIECE), np.ones((n, length + 1), np.int64)
         for end in range(1, length + 1):
             sizes = np.arange(min(end, self.longest), 0, -1)
-            keys = (hashes[:, end, None] - hashes[:, end - sizes] * POWERS[sizes]) ^ sizes.astype(np.uint64)
+            keys = (hashes[:, end, None] - hashes[:, end - sizes] * self.powers[sizes]) ^ sizes.astype(np.uint64)
             found = self.pieces.find(keys.ravel()).reshape(keys.shape)
             row, which = np.nonzero(found >= 0)
             piece, size = found[row, which], sizes[which]
@@ -179,37 +179,46 @@ class Pieces:
             last[row[fits], end], back[row[fits], end] = piece[fits], size[fits]
         return last, back
 
-    def encode_words(self, words: list[bytes]) -> np.ndarray:
-        """An array of piece ids for each word, all in one array of objects."""
-        out = np.empty(len(words), object)
+    def parts(self, points: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Where parts start that no piece spans, for words that start at ``words``."""
+        pair = points[:-1].astype(np.int64) << 21 | points[1:]
+        near = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        cut = np.concatenate([[True], self.pairs[near] != pair])
+        cut[words] = True
+        return np.flatnonzero(cut)
+
+    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
+        """The piece ids of each word; no word is empty."""
         texts = [w.decode("utf-8", "replace").replace(" ", BLANK) for w in words]
-        by_length = defaultdict(list)
-        for i, text in enumerate(texts):
-            if len(text) > LONGEST or text.startswith(BLANK * 2):
-                out[i] = self.with_bytes(text, self.merge(text)[0])
-            else:
-                by_length[len(text)].append(i)
-        for length, rows in by_length.items():
-            for part in (rows[k:k + 20_000] for k in range(0, len(rows), 20_000)):
-                joined = "".join([texts[i] for i in part]).encode("utf-32-le", "surrogatepass")
-                points = np.frombuffer(joined, "<u4").reshape(-1, length).astype(np.uint64)
-                last, back = self.forward(points)
-                path, at = [], np.full(len(part), length)
-                every = np.arange(len(part))
-                while at.any():
-                    path.append(np.where(at > 0, last[every, at], -2))
-                    at = np.maximum(at - back[every, at], 0)
-                path = np.stack(path[::-1], axis=1).astype(np.int32)
-                used = path != -2
-                flat, ends = path[used], np.cumsum(used.sum(axis=1)).tolist()
-                start = 0
-                for i, end in zip(part, ends):
-                    out[i] = flat[start:end]
-                    start = end
-                for row in np.flatnonzero((path == NO_PIECE).any(axis=1)):
-                    out[part[row]] = self.with_bytes(texts[part[row]], out[part[row]].tolist())
+        points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
+        begins = np.cumsum([0, *map(len, texts)])
+        starts = self.parts(points, begins[:-1])
+        sizes = np.diff(starts, append=len(points))
+        ids = np.full(len(points), -2, np.int32)  # a piece stands where its part begins, counted in pieces
+        order = np.argsort(sizes, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+            length = sizes[rows[0]]
+            for k in range(0, len(rows), max(1, AT_ONCE // length)):
+                at = starts[rows[k:k + max(1, AT_ONCE // length)]]
+                path = self.paths(points[at[:, None] + np.arange(length)].astype(np.uint64))
+                ids[at[:, None] + np.arange(path.shape[1])] = path
+        used = ids != -2
+        ends = np.concatenate([[0], np.cumsum(used)])[begins[1:-1]]
+        out = np.split(ids[used], ends)
+        unknown = np.unique(np.searchsorted(begins, np.flatnonzero(ids == NO_PIECE), side="right") - 1)
+        for i in unknown:
+            out[i] = self.with_bytes(texts[i], out[i].tolist())
         return out
 
+    def paths(self, points: np.ndarray) -> np.ndarray:
+        """Piece ids of parts of equal length, filled up with -2."""
+        last, back = self.forward(points)
+        path, every, at = [], np.arange(len(points)), np.full(len(points), points.shape[1])
+        while at.any():
+            path.append(np.where(at > 0, last[every, at], -2))
+            at = np.maximum(at - back[every, at], 0)
+        return np.stack(path[::-1], axis=1).astype(np.int32)
+
     def with_bytes(self, text: str, ids: list[int]) -> np.ndarray:
         """``ids`` with each ``NO_PIECE`` replaced by the bytes of its character."""
         out, at = [], 0

@@ -94,8 +94,11 @@ def machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-3,
     return w
 
 
-def learn(bags: pa.ChunkedArray, toxic: np.ndarray, landmarks: int = 200, rounds: int = 3):
-    """``(weights, offset, slope, shift)`` from lists of the distinct words of labelled texts."""
+def learn(bags: pa.ChunkedArray, toxic: np.ndarray, landmarks: int = 200, rounds: int = 3, harmless_words: int = 20_000):
+    """``(weights, offset, slope, shift)`` from lists of the distinct words of labelled texts.
+
+    Training starts from a sample of ``harmless_words`` words of texts that aren't toxic and
+    adds those that look worst in each round."""
     if toxic.all() or not toxic.any():
         return np.zeros(1 << BITS, np.float32), 0.0, 0.0, 4.0 if toxic.any() else -4.0
     sizes = pc.list_value_length(bags).to_numpy()
@@ -112,7 +115,7 @@ def learn(bags: pa.ChunkedArray, toxic: np.ndarray, landmarks: int = 200, rounds
     kernel = Kernel([vocabulary[i] for i in {*top.tolist(), *usual.tolist()}])
     worth = odds
     harmless = np.flatnonzero(good > 0)
-    negatives = rng.permutation(harmless)[:20_000]
+    negatives = rng.permutation(harmless)[:harmless_words]
     for _ in range(rounds):
         order = np.lexsort((-worth[at], doc))  # the worst word of each text comes first
         first = order[np.searchsorted(doc[order], np.flatnonzero((sizes > 0) & toxic))]

@@ -212,6 +212,8 @@ def test_pieces_equal_the_library_and_decode():
     rng = np.random.default_rng(14)
     texts = ["", " ", "a  b", "naïve 日本 🙂 \n\n tabs\t", "w" * 300] + texts_of("abcdeinrst  é日🙂\n.1", 300, 80) \
         + [prose(rng, 50, SOUTH) for _ in range(40)]
+    # words of any length, also in a script without blanks
+    texts += ["".join(rng.permutation(list("これは日本語の長い文章です。東京都は、" * 50))), "=" * 900, "ab" * 400, "    x" + "  " * 60]
     model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
     known = pieces.Pieces(pieces.default_model())
     for text, ids in zip(texts, pieces.encoder(known)([t.encode() for t in texts])):
