@@ -22,9 +22,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, once."""
+    """The document with the smallest id of each group of near-duplicates; equal rows count once."""
     first = ngram_join.join(spark, docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).distinct()
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
