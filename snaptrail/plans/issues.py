@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from snaptrail.operators import diff, shape
 from snaptrail.operators import snapshots as snap
@@ -60,6 +61,37 @@ def write_change_log(spark: SparkSession, root: str, as_of="2024-03-19", folder:
     return sink.read_current(spark, path, ISSUE_CHANGES, "change_date")
 
 
+def late_run_correction(spark: SparkSession, root: str, late_run="2024-03-12 00:00:00",
+                        folder: str | None = None) -> DataFrame:
+    """What a run that arrived late changes in the log: rows ``withdrawn`` and rows ``added``.
+
+    The history and log under ``folder`` start without the run. Its rows are then appended,
+    and only its own day and the next one with a snapshot are diffed and written again, from
+    the partitions of these days and the one before. A run that is there already, that a
+    later one on its day replaces, or that ``root`` lacks changes nothing.
+    """
+    folder = folder or work_dir(spark, "late-run")
+    history_path, log_path = f"{folder}/history", f"{folder}/log"
+    late = F.col("fetch_timestamp") == snap.ts_lit(late_run)
+    stored = StructType([*ISSUES.schema.fields, StructField("snapshot_date", DateType())])
+    if not sink.exists(spark, f"{log_path}/{sink.VERSIONS}"):
+        sink.append_runs(spark, _history(spark, root).where(~late), history_path, ISSUES.schema)
+        early = spark.read.schema(stored).parquet(history_path)
+        sink.write_versions(spark, diff.track_changes(early, ISSUES), log_path, "change_date",
+                            snap.daily_runs(early).select("snapshot_date"))
+    day = str(late_run)[:10]
+    before = sink.read_current(spark, log_path, ISSUE_CHANGES, "change_date")  # keeps to the versions of now
+    sink.append_runs(spark, _history(spark, root).where(late), history_path, ISSUES.schema)
+    history = spark.read.schema(stored).parquet(history_path)
+    following = history.where(F.col("snapshot_date") > snap.day_lit(day)).agg(F.min("snapshot_date")).first()[0]
+    affected = [day] if following is None else [day, following.isoformat()]
+    sink.write_versions(spark, diff.track_changes(history, ISSUES, day, affected[-1]), log_path, "change_date", affected)
+    old, new = (log.where(F.col("change_date").isin([snap.day_lit(d) for d in affected]))
+                for log in (before, sink.read_current(spark, log_path, ISSUE_CHANGES, "change_date")))
+    return old.subtract(new).select(F.lit("withdrawn").alias("action"), "*") \
+        .unionByName(new.subtract(old).select(F.lit("added").alias("action"), "*"))
+
+
 def net_changes_between(spark: SparkSession, root: str, from_day="2024-03-01", to_day="2024-04-14") -> DataFrame:
     """Differences between the snapshots of two days, ignoring the days between."""
     h = _history(spark, root)
