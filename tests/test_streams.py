@@ -11,7 +11,8 @@ import pytest
 
 from snaptrail.sources.tables import ALERT_RULES, FILE_EVENTS
 from snaptrail.streaming import events
-from snaptrail.streaming.landed import landed_docs_stream_ingest
+from snaptrail.plans.landing import ingest_issue_payloads
+from snaptrail.streaming.landed import current_issue_list, landed_docs_stream_ingest
 
 
 def _event(eid, subject, api="CreateFile", etype="Storage.FileCreated", hours_late=0):
@@ -89,3 +90,17 @@ def test_landed_stream_restart(spark, sf0001):
     assert len(first) == n_docs
     accepted = [r for r in first if r[3]]
     assert accepted and all(r[4] is not None for r in accepted)
+
+
+def test_current_list_holds_each_source_as_last_read(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="issue-list-")
+    got = sorted(map(repr, current_issue_list(spark, sf0001, folder).drop("source_id").collect()))
+    rows = ingest_issue_payloads(spark, sf0001).collect()
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{sf0001}/landed_docs.parquet").drop("body").collect()}
+    accepted = [r.doc_id for r in landed_docs_stream_ingest(spark, sf0001, folder).where("accepted and dataset = 'known_issues'").collect()]
+    newest = {}
+    for i in sorted(accepted, key=lambda i: (docs[i].fetch_timestamp, i)):
+        newest[docs[i].source_id] = i
+    want = sorted(repr(r) for r in rows if r.doc_id in newest.values())
+    assert got == want and got
+    assert sorted(map(repr, current_issue_list(spark, sf0001, folder).drop("source_id").collect())) == got  # restarted
