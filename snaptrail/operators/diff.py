@@ -93,7 +93,7 @@ def keyed_snapshots(snaps: DataFrame, spec: DatasetSpec, day_col: str = "snapsho
 
     ``snaps`` holds snapshot rows tagged with ``day_col``; rows failing the
     spec's guard are dropped. A key is usable (``ok``) in a snapshot when all
-    its rows agree on the compared columns, i.e. the least and the greatest
+    its rows agree on these columns (``agree``, or the compared ones), i.e. the least and the greatest
     compared tuple are equal, so exact repeats never make a key unusable.
     ``row`` is the key's least row as a struct of every spec column (for a
     usable key, its only variant). This is one shuffle on (day, key) after a
@@ -104,7 +104,7 @@ def keyed_snapshots(snaps: DataFrame, spec: DatasetSpec, day_col: str = "snapsho
     tuples, at the price of a second shuffle (on the tuples themselves).
     """
     cols = list(spec.columns)
-    compared = F.struct(*spec.compare)
+    compared = F.struct(*(spec.agree or spec.compare))
     aggs = [F.count(F.lit(1)).alias("n_rows"),
             F.min(F.struct(compared.alias("_cmp"), *cols)).alias("_least"),
             F.max(compared).alias("_greatest")]

@@ -34,6 +34,9 @@ class DatasetSpec:
     # Extra condition the *current* row must meet to be reported CHANGED
     # (the legacy issues job required a URL).
     require_changed: str | None = None
+    # Columns in which a key's rows must agree within a snapshot (the compared
+    # ones if unset); a key whose rows don't sits out.
+    agree: tuple[str, ...] | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -76,4 +79,5 @@ ISSUES_LEGACY = ISSUES.with_(
     compare=("issue_published_date", "status", "title", "description", "url", "product_name"),
     null_safe=False,
     require_changed="url IS NOT NULL",
+    agree=ISSUES.compare,
 )

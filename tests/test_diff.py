@@ -75,6 +75,12 @@ def test_legacy_rules_flag_null_urls_every_day(spark):
     assert labels(diff.diff_day(history(spark, rows2), ISSUES_LEGACY, "2024-03-02")) == [(1, "CHANGED", "2024-03-02")]
 
 
+def test_legacy_rules_leave_out_keys_whose_rows_differ_in_the_fixed_date_alone(spark):
+    twice = [issue(1), issue(1, fixed=dt.date(2024, 3, 1))]
+    h = history(spark, [*twice, issue(2), issue(1, "Fixed", t=ts(2)), issue(2, "Fixed", t=ts(2))])
+    assert labels(diff.diff_day(h, ISSUES_LEGACY, "2024-03-02")) == [(2, "CHANGED", "2024-03-02")]
+
+
 def test_null_ids_never_take_part(spark):
     h = history(spark, [issue(None), issue(1), issue(None, t=ts(2), title="other")])
     assert labels(diff.diff_day(h, ISSUES, "2024-03-02")) == [(1, "DELETED", "2024-03-02")]
