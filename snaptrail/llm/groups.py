@@ -1,8 +1,10 @@
 """Links between similar rows: candidate groups, pairwise checks, components.
 
-Neither a group nor its pairs ever have to fit in one task. Candidates are tied
-to the smallest member of their group only; groups are then checked in blocks,
-two blocks at a time, and a task returns one row per member, not one per pair.
+Rows that share a bucket are compared by short sketches, and only those that
+look alike are tied together; sharing a bucket with a common neighbour is not
+enough. The groups that such ties form are then checked exactly. Neither a
+bucket nor a group nor its pairs ever have to fit in one task: both are checked
+in blocks, two blocks at a time, and a task returns rows per member, not per pair.
 """
 
 from __future__ import annotations
@@ -78,6 +80,63 @@ def linked_roots(linked: np.ndarray) -> np.ndarray:
         root = new
 
 
+def block_pairs(members: DataFrame, key: str, block: int) -> DataFrame:
+    """``members`` of every ``key`` that has two or more, once per pair of blocks
+    (``i``, ``j``) that their own block (``own``) is part of."""
+    blocks = members.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1") \
+        .select("_key", F.ceil(F.col("_n") / block).alias("_blocks"))
+    return members.join(blocks, F.col(key) == F.col("_key")) \
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("_blocks"))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))) \
+        .select(*members.columns, "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
+def alike(members: DataFrame, differ: Callable[[np.ndarray, np.ndarray], np.ndarray], most: float, twin: float,
+          block: int = 8192) -> DataFrame:
+    """``a, b``: ties between rows of a ``bucket`` whose sketches look alike.
+
+    ``members`` has ``bucket``, ``id`` and ``sketch``; ``differ`` gives the
+    distance of the sketches in two arrays, row by row, and has to be a metric.
+    Any two rows at most ``most`` apart end up connected. The first row of a
+    bucket leads and is compared with all others. Rows within ``twin`` of it are
+    tied to it and leave; what is close to them is farther from the leader by no
+    more than they are, and is tied to it as well. Then the next row leads.
+    """
+    def run(batches):
+        rest = None
+        for batch in batches:
+            rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "id", "sketch")]
+            rows = rows if rest is None else [np.concatenate(x) for x in zip(rest, rows)]
+            if not len(rows[0]):
+                continue
+            cut = np.searchsorted(rows[0], rows[0][-1])  # the last part may go on
+            rest = [x[cut:] for x in rows]
+            yield from ties(*(x[:cut] for x in rows))
+        if rest is not None:
+            yield from ties(*rest)
+
+    def ties(part, ids, sketch):
+        sizes = np.fromiter(map(len, sketch), np.int64, len(sketch))
+        for size in np.unique(sizes):
+            of = np.flatnonzero(sizes == size)
+            x, own, named = np.frombuffer(b"".join(sketch[of]), np.uint8).reshape(-1, size), part[of], ids[of]
+            row = np.arange(len(of))
+            while len(row):
+                _, first, count = np.unique(own[row], return_index=True, return_counts=True)
+                leader = np.repeat(row[first], count)
+                far = differ(x[row], x[leader])
+                reach = np.maximum.reduceat(np.where(far <= twin, far, 0), first)
+                tied = (far <= most + np.repeat(reach, count)) & (named[row] != named[leader])
+                if tied.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(named[row[tied]]), pa.array(named[leader[tied]])],
+                                                     ["a", "b"])
+                row = row[(row != leader) & (far > twin) & (np.repeat(count, count) > 2)]
+
+    return block_pairs(members, "bucket", block) \
+        .select(F.xxhash64("bucket", "i", "j").alias("part"), "id", "sketch") \
+        .repartition("part").sortWithinPartitions("part", "id").mapInArrow(run, "a long, b long")
+
+
 def count_links(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray], block: int) -> DataFrame:
     """``id, root, n`` from comparing all members of each group.
 
@@ -86,20 +145,14 @@ def count_links(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray]
     links. Groups above ``block`` members are spread over blocks, and each pair
     of blocks is one piece of work. An id comes back once per block it met:
     ``n`` adds up to its links, ``root`` is the smallest id linked to it there.
+    A member that is given more than once counts once.
     """
-    blocks = members.groupBy(F.col("group").alias("_group")).agg(F.ceil(F.count("*") / block).alias("_blocks"))
-    spread = members.join(blocks, F.col("group") == F.col("_group")) \
-        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("_blocks"))) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))) \
-        .select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                "own", "id", "copies", "payload")
-
     def run(batches):
         out = []
         for rows in runs(batches, ("group", "i", "j")):
             if rows.num_rows < 2:
                 continue
-            order = np.argsort(rows["id"].to_numpy())
+            _, order = np.unique(rows["id"].to_numpy(), return_index=True)  # repeated rows count once
             ids, own, copies = (rows[c].to_numpy()[order] for c in ("id", "own", "copies"))
             payloads = rows["payload"].to_pylist()
             linked = compare([payloads[k] for k in order])
@@ -119,7 +172,7 @@ def count_links(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts)],
                                           ["id", "root", "n"])
 
-    return spread.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j") \
+    return block_pairs(members, "group", block).repartition("group", "i", "j").sortWithinPartitions("group", "i", "j") \
         .mapInArrow(run, "id long, root long, n long")
 
 

@@ -2,26 +2,31 @@
 
 MinHash signatures are cut into bands; two texts that agree in a whole band are
 candidates. Band and row counts follow from the similarity asked for and the
-recall wanted. Candidates are then checked on their full n-gram sets. Texts with
-equal sets are one class from the start, so copies are never compared.
+recall wanted. Candidates whose whole signatures disagree too often are dropped,
+so that texts which merely share boilerplate never form groups; the others are
+checked on their full n-gram sets. Texts with equal sets are one class from the
+start, so copies are never compared.
 """
 
 from __future__ import annotations
 
 import hashlib
-from math import ceil, log
+from math import ceil, log, sqrt
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.llm.groups import components, count_links, with_components
+from snaptrail.llm.groups import alike, components, count_links, with_components
 from snaptrail.llm.texts import map_texts
+from snaptrail.operators.skew import skew_join
 from snaptrail.session import work_dir
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = 256
+SPREAD = 4.0  # standard errors by which signatures may understate a similarity
+TWIN = 1 / 16  # share of a signature in which near copies differ
 
 
 def bands_for(similarity: float, recall: float, rows: int = 6) -> int:
@@ -45,9 +50,14 @@ def ngrams(text: bytes, n: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def digest_of(grams: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None
+
+
 def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id, digest, bands``: a digest of each text's n-gram set and one key
-    per band; both are NULL for a text without words."""
+    """``doc_id, digest, bands, sketch``: a digest of each text's n-gram set, one
+    key per band, and the last byte of every hash in the signature; all are NULL
+    for a text without words."""
     def make():
         rng = np.random.default_rng(29)
         factors = (rng.integers(0, 1 << 31, bands * rows, dtype=np.uint32) << 1 | 1)[:, None]
@@ -62,14 +72,19 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
             for k in range(rows):
                 mixed = (mixed ^ least[:, k]) * FACTOR
                 mixed ^= mixed >> np.uint64(29)
-            return mixed.view(np.int64)
+            return mixed.view(np.int64), least.astype(np.uint8).tobytes()
 
         def work(texts):
             sets = [ngrams(t, n) for t in texts]
-            return {"digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                    "bands": [keys(s) if len(s) else None for s in sets]}
+            signed = [keys(s) if len(s) else (None, None) for s in sets]
+            return {"digest": [*map(digest_of, sets)], "bands": [b for b, _ in signed], "sketch": [s for _, s in signed]}
         return work
-    return map_texts(docs, make, "digest binary, bands array<long>")
+    return map_texts(docs, make, "digest binary, bands array<long>, sketch binary")
+
+
+def unequal(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The share of bytes in which the rows of two arrays differ."""
+    return (x != y).mean(axis=1)
 
 
 def shared_sets(similarity: float):
@@ -100,30 +115,39 @@ def join(spark: SparkSession, docs: DataFrame, n: int = 5, similarity: float = 0
 
     ``n_links`` counts the other documents at or above ``similarity``, copies
     included; ``class_id`` is the smallest ``doc_id`` that such links lead to.
-    Documents without words (null, empty) link with nothing.
+    Documents without words (null, empty) link with nothing. A row that is given
+    twice is a copy of itself, and texts under the same ``doc_id`` are told apart.
     """
-    path = work_dir(spark, "signatures")
-    signatures(docs, n, bands_for(similarity, recall, rows), rows).write.parquet(path)
-    signed = spark.read.parquet(path)
-    classes = signed.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    first = classes.select(F.col("first").alias("doc_id"), "copies")
-
-    keyed = signed.join(first, "doc_id").select("doc_id", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    near = keyed.join(shared, "band").where("doc_id != least")
-    candidates = components(spark, near.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
-
-    members = candidates.select(F.col("id").alias("doc_id"), F.col("root").alias("group")).join(first, "doc_id")
-    sets = map_texts(docs.select("doc_id", "text").join(members, "doc_id"),
-                     lambda: lambda texts: {"payload": [ngrams(t, n).tobytes() for t in texts]},
-                     "payload binary", keep=("doc_id", "group", "copies"))
-    links = with_components(spark, count_links(sets.withColumnRenamed("doc_id", "id"), shared_sets(similarity), BLOCK))
-
-    by_class = classes.join(links, F.col("first") == F.col("id"), "left").select(
-        "digest", F.coalesce("component", "first").alias("class_id"),
+    path, bands = work_dir(spark, "signatures"), bands_for(similarity, recall, rows)
+    signatures(docs, n, bands, rows).write.parquet(f"{path}/signed")
+    signed = spark.read.parquet(f"{path}/signed")
+    signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")) \
+        .withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{path}/classes")
+    classes = spark.read.parquet(f"{path}/classes")
+
+    first = classes.select("id", F.col("first").alias("doc_id"), "digest")
+    keyed = signed.join(first, ["doc_id", "digest"]).select("id", "sketch", F.explode("bands").alias("bucket"))
+    most = 1 - similarity + SPREAD * sqrt(similarity * (1 - similarity) / (bands * rows))
+    groups = components(spark, alike(keyed, unequal, most, TWIN))
+
+    members = groups.withColumnRenamed("root", "group").join(classes, "id") \
+        .select("id", "group", "copies", F.col("first").alias("doc_id"), F.col("digest").alias("wanted"))
+
+    def make():
+        def work(texts):
+            sets = [ngrams(t, n) for t in texts]
+            return {"payload": [s.tobytes() for s in sets], "digest": [*map(digest_of, sets)]}
+        return work
+    sets = map_texts(docs.select("doc_id", "text").join(members, "doc_id"), make, "payload binary, digest binary",
+                     keep=("id", "group", "copies", "wanted")).where("digest = wanted").drop("digest", "wanted")
+    links = with_components(spark, count_links(sets, shared_sets(similarity), BLOCK))
+
+    linked = classes.join(links, "id", "left")
+    roots = linked.where("component is not null").groupBy("component").agg(F.min("first").alias("root"))
+    by_class = linked.join(roots, "component", "left").select(
+        "digest", F.coalesce("root", "first").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("doc_id", "digest").join(by_class, "digest", "left").select(
+    return skew_join(signed.select("doc_id", "digest"), by_class, ["digest"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 

@@ -7,9 +7,10 @@ estimate of the true one, with an error bound that depends on the factor alone.
 
 Tables of random hyperplanes propose vectors that share all signs of a table;
 bits and tables follow from the number of vectors and the recall wanted. Within
-such a bucket, codes and factors screen out strangers. What remains is checked
-in blocks: pairs whose upper bound is below the threshold are dropped, all
-others are recomputed exactly in double precision.
+such a bucket, rotated vectors rounded to a byte per entry tell neighbours from
+strangers, so that only neighbours form groups. Groups are checked in blocks:
+pairs whose upper bound by codes and factors is below the threshold are dropped,
+all others are recomputed exactly in double precision.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrail.llm.groups import components, count_links, with_components
+from snaptrail.llm.groups import alike, components, count_links, with_components
 from snaptrail.session import work_dir
 
-SLACK = 3.0  # screening error allowed, in units of 1 / sqrt(dimensions)
 BOUND = 4.0  # standard errors of the confidence bound
-TWIN = 1 / 16  # codes that differ in so few bits have the same neighbours in a bucket
+TWIN = 0.1  # angle within which vectors have the same neighbours in a bucket
+ROUNDED = 0.02  # what rounding to bytes may add to an angle
 BLOCK = 1024
 
 
@@ -50,7 +51,8 @@ def plan(rows: int, cosine: float, recall: float) -> tuple[int, int]:
 
 
 def coded(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
-    """``id, code, factor, buckets`` for ``id, space, embedding``; one bucket per table."""
+    """``id, sketch, buckets`` for ``id, space, embedding``: the rotated vector
+    rounded to a byte per entry, and one bucket per table."""
     def run(batches):
         for batch in batches:
             spaces = batch.column("space").to_numpy()
@@ -61,58 +63,24 @@ def coded(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
                 x = flat[ends[rows][:, None] + np.arange(size)]
-                turned, signs, factor = encode(x)
+                turned, _, _ = encode(x)
+                turned /= np.abs(turned).max(axis=1, keepdims=True)
                 planes = np.random.default_rng(7 * size).normal(size=(size, tables * bits))
                 sides = (turned @ planes > 0).reshape(len(rows), tables, bits)
                 number = (sides * (1 << np.arange(bits, dtype=np.uint64))).sum(axis=2, dtype=np.uint64)
                 mixed = (number * np.uint64(0x9E3779B97F4A7C15) ^ spaces[rows].view(np.uint64)[:, None]
                          ^ np.arange(tables, dtype=np.uint64) << np.uint64(50)) * np.uint64(0xD1342543DE82EF95)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(rows)), pa.array([*map(bytes, np.packbits(signs, axis=1))]),
-                     pa.array(factor), pa.array([*mixed.view(np.int64)], pa.list_(pa.int64()))],
-                    ["id", "code", "factor", "buckets"])
-    return vectors.mapInArrow(run, "id long, code binary, factor double, buckets array<long>")
+                    [batch.column("id").take(pa.array(rows)), pa.array([*map(bytes, np.rint(turned * 127).astype(np.int8))]),
+                     pa.array([*mixed.view(np.int64)], pa.list_(pa.int64()))], ["id", "sketch", "buckets"])
+    return vectors.mapInArrow(run, "id long, sketch binary, buckets array<long>")
 
 
-def screened(buckets: DataFrame, cosine: float) -> DataFrame:
-    """``a, b``: members of a bucket that may reach ``cosine``, each tied to a leader.
-
-    The first member leads and is compared with all others. Its near twins are
-    tied to it and leave, since whatever is close to them is tied to it as well;
-    then the next one leads, until every member has led or left."""
-    def run(batches):
-        rest = None
-        for batch in batches:
-            rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "id", "factor", "code")]
-            rows = rows if rest is None else [np.concatenate(x) for x in zip(rest, rows)]
-            if not len(rows[0]):
-                continue
-            cut = np.searchsorted(rows[0], rows[0][-1])  # the last bucket may go on
-            rest = [x[cut:] for x in rows]
-            yield from ties([x[:cut] for x in rows])
-        if rest is not None:
-            yield from ties(rest)
-
-    def ties(rows):
-        bucket, ids, factor, code = rows
-        sizes = np.array([*map(len, code)], np.int64)
-        for size in np.unique(sizes):
-            of = np.flatnonzero(sizes == size)
-            codes = np.frombuffer(b"".join(code[of]), np.uint8).reshape(-1, size)
-            dims, row = size * 8, np.arange(len(of))
-            while len(row):
-                _, first, count = np.unique(bucket[of[row]], return_index=True, return_counts=True)
-                leader = np.repeat(row[first], count)
-                far = np.bitwise_count(codes[row] ^ codes[leader]).sum(axis=1) / dims
-                likely = (1 - 2 * far) / (factor[of[row]] * factor[of[leader]]) >= cosine - SLACK / sqrt(dims)
-                tied = likely & (row != leader)
-                if tied.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[of[row[tied]]]), pa.array(ids[of[leader[tied]]])],
-                                                     ["a", "b"])
-                on = (row != leader) & ~(likely & (far <= TWIN)) & (np.repeat(count, count) > 2)
-                row = row[on]
-
-    return buckets.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(run, "a long, b long")
+def angles(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The angles between the rows of two arrays of rounded vectors."""
+    x, y = (v.view(np.int8).astype(np.float32) for v in (x, y))
+    lengths = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
+    return np.arccos(np.clip(np.einsum("ij,ij->i", x, y) / lengths, -1, 1))
 
 
 def close_pairs(cosine: float):
@@ -152,8 +120,8 @@ def link(spark: SparkSession, vectors: DataFrame, cosine: float = 0.93, recall:
     distinct = spark.read.parquet(f"{path}/distinct")
     most = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     coded(distinct, *plan(most, cosine, recall)).write.parquet(f"{path}/codes")
-    buckets = spark.read.parquet(f"{path}/codes").select("id", "factor", "code", F.explode("buckets").alias("bucket"))
-    groups = components(spark, screened(buckets, cosine))
+    buckets = spark.read.parquet(f"{path}/codes").select("id", "sketch", F.explode("buckets").alias("bucket"))
+    groups = components(spark, alike(buckets, angles, acos(cosine) + ROUNDED, TWIN))
 
     def packed(batches):
         for batch in batches:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from snaptrail.llm import (language, masked_words, mixing, ngram_join, perplexity, pieces, pii, token_counts,
                            toxicity, vector_codes)
-from snaptrail.llm.groups import components
+from snaptrail.llm.groups import alike, components, count_links
 
 NORTH = "sta ren vik ol mar en der by un tor ke".split()
 SOUTH = "lo qui za ne pio ar ela co ti ua mi".split()
@@ -192,6 +192,53 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert found == {i: (root.get(i, i), n[i]) for i in range(len(texts))}
 
 
+def test_repeated_rows_and_ids_of_near_duplicates(spark):
+    rng = np.random.default_rng(21)
+    words, other = prose(rng, 100).split(), prose(rng, 100)
+    near = [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in (10, 50, 90)]
+    # the second document is given twice, and its id also names an unrelated text
+    rows = [(1, near[0]), (2, near[1]), (2, near[1]), (3, near[2]), (2, other), (9, other)]
+    found = ngram_join.join(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == \
+        [(1, 1, 3), (2, 1, 3), (2, 1, 3), (2, 2, 1), (3, 1, 3), (9, 2, 1)]
+
+
+def test_shared_boilerplate_ties_nothing(spark, monkeypatch):
+    rng = np.random.default_rng(22)
+    notice, compared = prose(rng, 120), []
+    texts = [f"{notice} {prose(rng, 80)}" for _ in range(600)]
+    texts.append(texts[7].replace(".", "", 1))
+    monkeypatch.setattr(ngram_join, "count_links", lambda members, *rest: (
+        compared.append(members.select("id").distinct().count()), count_links(members, *rest))[1])
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    linked = ngram_join.join(spark, docs).where("n_links > 0").collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in linked} == {(7, 7, 1), (600, 7, 1)}
+    assert compared[0] < 10
+
+
+def test_ties_reach_everything_close_over_many_blocks(spark):
+    rng = np.random.default_rng(23)
+    sketches = np.repeat(rng.integers(0, 256, (5, 100), dtype=np.uint8), 60, axis=0)
+    for row in sketches:
+        row[rng.integers(0, 100, rng.integers(0, 12))] = rng.integers(0, 256)
+    rows = [(1, i, bytearray(x.tobytes())) for i, x in enumerate(sketches)]
+    members = spark.createDataFrame(rows, "bucket long, id long, sketch binary")
+    close = [(a, b) for a, b in combinations(range(300), 2) if (sketches[a] != sketches[b]).mean() <= 0.2]
+    for block in (16, 8192):
+        ties = alike(members, ngram_join.unequal, 0.2, 0.05, block).collect()
+        assert roots_of([(r.a, r.b) for r in ties]) == roots_of(close)
+
+
+def test_vectors_that_share_a_direction_form_no_group(spark):
+    rng = np.random.default_rng(24)
+    x = rng.normal(size=(1500, 64)) / 8 + 1.73 * np.eye(64)[0]  # mean cosine about 0.75, no link
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "id long, embedding array<float>, space long")
+    buckets = vector_codes.coded(docs.select("id", "space", "embedding"), *vector_codes.plan(1500, 0.93, 0.999)) \
+        .select("id", "sketch", F.explode("buckets").alias("bucket"))
+    ties = alike(buckets, vector_codes.angles, np.arccos(0.93) + vector_codes.ROUNDED, vector_codes.TWIN)
+    assert ties.count() < 150
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(13)
     centres = rng.normal(size=(60, 32))
