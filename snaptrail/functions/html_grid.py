@@ -1,139 +1,102 @@
-"""Reading tables with merged cells or nested tables into rectangular rows.
-
-Regular expressions cannot match nested tables or carry a ``rowspan`` down
-to later rows, so this reader walks the page with the standard library's
-HTML parser inside an Arrow-batched pandas UDF: Spark still partitions the
-pages, and each task parses only its own. The plain-table path
-(:mod:`snaptrail.functions.html`) stays in the JVM; this one is for pages
-that need it.
-
-Rules: the first ``<table>`` outside ``<script>``, ``<style>`` and comments
-is read. A cell's text is all text inside it, nested tables included,
-entities decoded, runs of white space inside kept, edges trimmed, empty as
-NULL. ``colspan=n`` repeats a cell across ``n`` columns and ``rowspan=m``
-carries it into the next ``m - 1`` rows. Rows whose own cells are all
-``<th>`` are headers and left out; every row is padded with NULL to the
-widest row, so the result is rectangular.
+"""Tables with merged cells or nested tables as rectangular rows.
+
+A page is cut into tags and text. Running sums over its tags give each one's
+table depth, row and cell, so nested tables need no balanced matching. Rows that
+a ``rowspan`` ties together form a block, and only the cells of a block are
+placed one after the other; most blocks are a single row.
+
+Rules: the first ``<table>`` outside ``<script>``, ``<style>`` and comments is
+read. A cell's text is all text inside it, nested tables included, with a blank
+between nested cells, entities decoded, edges trimmed, empty as NULL.
+``colspan=n`` repeats a cell across ``n`` columns, ``rowspan=m`` carries it into
+the next ``m - 1`` rows and ``rowspan=0`` to the table's end. Where two cells
+overlap, the one that starts in the lower row is read. Rows whose own cells are
+all ``<th>`` are headers and left out; every row is padded with NULL to the
+widest row.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
-
-import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
-
-# Largest spans the HTML standard allows; browsers clamp larger values to these.
-MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
-
-
-def _span(attrs, name: str) -> int:
-    value = dict(attrs).get(name) or "1"
-    digits = "".join(ch for ch in value if ch.isdigit())
-    return max(1, min(int(digits or 1), MAX_SPAN[name]))
-
-
-class _FirstTable(HTMLParser):
-    """Collects the rows of the first visible table as (is_header, cells)."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.depth = 0          # nesting depth inside the first table
-        self.done = False
-        self.skip = 0           # inside <script> / <style>
-        self.rows: list[tuple[bool, list[tuple[str | None, int, int, bool]]]] = []
-        self.cell: list[str] | None = None
-        self.cell_meta = (1, 1, False)
-
-    def handle_starttag(self, tag, attrs):
-        if tag in ("script", "style"):
-            self.skip += 1
-            return
-        if self.skip or self.done:
-            return
-        if tag == "table":
-            self.depth += 1
-            return
-        if self.depth > 1 and self.cell is not None and tag in ("td", "th", "tr"):
-            if self.cell and not self.cell[-1].endswith(" "):
-                self.cell.append(" ")   # keep nested cells apart in the outer cell's text
-            return
-        if self.depth != 1:
-            return
-        if tag == "tr":
-            self._close_cell()
-            self.rows.append((True, []))
-        elif tag in ("td", "th"):
-            self._close_cell()
-            if not self.rows:
-                self.rows.append((True, []))
-            self.cell = []
-            self.cell_meta = (_span(attrs, "colspan"), _span(attrs, "rowspan"), tag == "th")
-
-    def handle_endtag(self, tag):
-        if tag in ("script", "style"):
-            self.skip = max(0, self.skip - 1)
-            return
-        if self.skip or self.done:
-            return
-        if tag == "table":
-            self.depth -= 1
-            if self.depth == 0:
-                self._close_cell()
-                self.done = True
-        elif self.depth == 1 and tag in ("td", "th", "tr"):
-            self._close_cell()
-
-    def handle_data(self, data):
-        if self.cell is not None and not self.skip and not self.done:
-            self.cell.append(data)
-
-    def _close_cell(self):
-        if self.cell is None:
-            return
-        text = "".join(self.cell).strip()
-        colspan, rowspan, is_th = self.cell_meta
-        self.rows[-1][1].append((text or None, colspan, rowspan, is_th))
-        self.cell = None
-
-
-def grid(page: str | None) -> list[list[str | None]] | None:
-    """Data rows of the page's first table as a rectangular grid."""
-    if page is None:
-        return None
-    parser = _FirstTable()
-    parser.feed(page)
-    parser.close()
-    parser._close_cell()
-    carried: dict[int, tuple[str | None, int]] = {}   # column -> (text, rows left)
-    out: list[tuple[bool, list[str | None]]] = []
-    for _, cells in parser.rows:
-        header = all(is_th for *_, is_th in cells)   # no <td> of its own
-        row: list[str | None] = []
-        col = 0
-        pending = list(cells)
-        while pending or col in carried:
-            if col in carried:
-                text, left = carried.pop(col)
-                row.append(text)
-                if left > 1:
-                    carried[col] = (text, left - 1)
-                col += 1
-                continue
-            text, colspan, rowspan, _ = pending.pop(0)
-            for _ in range(colspan):
-                row.append(text)
-                if rowspan > 1:
-                    carried[col] = (text, rowspan - 1)
-                col += 1
-        out.append((header, row))
-    rows = [r for header, r in out if not header]
-    width = max((len(r) for r in rows), default=0)
-    return [r + [None] * (width - len(r)) for r in rows]
-
 
-@F.pandas_udf(ArrayType(ArrayType(StringType())))
-def grid_rows(pages: pd.Series) -> pd.Series:
-    """``grid`` over a batch of pages."""
-    return pages.map(grid)
+from snaptrail.functions.html import EDGE_SPACE, REST, decode_entities, visible_html
+
+PIECE = rf"(?s)</?[A-Za-z]{REST}|[^<]+|<"
+MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534  # browsers read larger values as these
+APART = "\u0001"  # stands between nested cells until texts are joined
+PLACED = "array<struct<row:int,last:int,col:int,next:int,th:boolean,text:string>>"
+
+
+def _span(tag: Column, name: str, most: int) -> Column:
+    digits = F.regexp_extract(tag, rf"""(?i)\s{name}\s*=\s*["']?\s*0*([0-9]+)""", 1)
+    return F.when(digits == "", 1).when(F.length(digits) > 5, most).otherwise(F.least(digits.try_cast("int"), F.lit(most)))
+
+
+def table_cells(pages: DataFrame) -> DataFrame:
+    """``page, row, cell, th, wide, high, text`` of the first table of each ``body``."""
+    order = Window.partitionBy("page").orderBy("at")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kind, depth = F.col("kind"), F.col("depth")
+    pieces = pages.select("page", F.posexplode(F.regexp_extract_all(visible_html(F.col("body")), F.lit(PIECE), 0))
+                          .alias("at", "piece")) \
+        .withColumn("kind", F.lower(F.regexp_extract("piece", "^<(/?[A-Za-z][A-Za-z0-9]*)", 1))) \
+        .withColumn("_sum", F.sum(F.when(kind == "table", 1).when(kind == "/table", -1).otherwise(0)).over(so_far)) \
+        .withColumn("depth", F.col("_sum") - F.least(F.lit(0), F.min("_sum").over(so_far)))  # stray ends count nothing
+    first = pieces.withColumn("_tables", F.count(F.when((kind == "table") & (depth == 1), 1)).over(so_far)) \
+        .where((F.col("_tables") == 1) & (depth > 0))
+    starts = (depth == 1) & kind.isin("td", "th")
+    ends = (depth == 1) & kind.isin("tr", "/tr", "/td", "/th")
+    inside = first.withColumn("row", F.count(F.when((depth == 1) & (kind == "tr"), 1)).over(so_far).cast("int")) \
+        .withColumn("cell", F.count(F.when(starts, 1)).over(so_far)) \
+        .withColumn("_open", F.last(F.when(starts, True).when(ends, False), ignorenulls=True).over(so_far)) \
+        .where("_open")
+    text = F.when(starts, "").when(kind.isin("td", "th", "tr"), APART).when(kind == "", F.col("piece")).otherwise("")
+    tag = F.min_by("piece", "at")
+    cells = inside.groupBy("page", "row", "cell").agg(
+        tag.alias("_tag"), F.array_sort(F.collect_list(F.struct("at", text.alias("text")))).alias("_texts"))
+    joined = F.array_join(F.col("_texts.text"), "")
+    plain = F.regexp_replace(F.regexp_replace(joined, rf"(?<=\s){APART}+", ""), f"{APART}+", " ")
+    trimmed = F.regexp_replace(decode_entities(plain), EDGE_SPACE, "")
+    high = _span(F.col("_tag"), "rowspan", MAX_ROWSPAN)
+    return cells.select("page", "row", "cell", (F.lower(F.substring("_tag", 2, 2)) == "th").alias("th"),
+                        F.greatest(_span(F.col("_tag"), "colspan", MAX_COLSPAN), F.lit(1)).alias("wide"),
+                        F.when(high == 0, MAX_ROWSPAN).otherwise(high).alias("high"), trimmed.alias("text")) \
+        .withColumn("text", F.when(F.col("text") != "", F.col("text")))
+
+
+def _place(placed: Column, cell: Column) -> Column:
+    """``placed`` with ``cell`` in the first column that no cell covers in its row."""
+    beside = F.filter(placed, lambda p: p["last"] >= cell["row"])
+    free = F.filter(F.concat(F.array(F.lit(0)), F.transform(beside, lambda p: p["next"])),
+                    lambda c: ~F.exists(beside, lambda p: (p["col"] <= c) & (c < p["next"])))
+    col = F.array_min(free)
+    return F.concat(placed, F.array(F.struct(
+        cell["row"].alias("row"), cell["last"].alias("last"), col.alias("col"),
+        (col + cell["wide"]).alias("next"), cell["th"].alias("th"), cell["text"].alias("text"))).cast(PLACED))
+
+
+def grid_rows(pages: DataFrame) -> DataFrame:
+    """``page, row_no, cells``: rows of the first table of each ``page``'s ``body``,
+    numbered from 0. A NULL body and one without a table have none."""
+    page = Window.partitionBy("page")
+    earlier = page.orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    rows = table_cells(pages).withColumn("last", F.least(F.col("row") + F.col("high") - 1, F.max("row").over(page))) \
+        .groupBy("page", "row").agg(
+            F.array_sort(F.collect_list(F.struct("cell", "row", "last", "wide", "th", "text"))).alias("cells"),
+            F.max("last").alias("last")) \
+        .withColumn("_new", F.coalesce(F.max("last").over(earlier) < F.col("row"), F.lit(True)).cast("int")) \
+        .withColumn("block", F.sum("_new").over(page.orderBy("row")))
+    blocks = rows.groupBy("page", "block").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("row", "cells"))), lambda r: r["cells"])).alias("cells"))
+    slots = blocks.select("page", F.explode(F.aggregate("cells", F.array().cast(PLACED), _place)).alias("p")) \
+        .select("page", "p.*").withColumn("at", F.explode(F.sequence("row", "last"))) \
+        .select("page", F.col("at").alias("row"), F.struct((F.col("row") == F.col("at")).alias("own"), "th", "text").alias("c"),
+                F.col("row").alias("start"), F.explode(F.sequence("col", F.col("next") - 1)).alias("col"))
+    cells = slots.groupBy("page", "row", "col").agg(F.max_by("c", "start").alias("c"))
+    full = cells.groupBy("page", "row").agg(
+        F.map_from_entries(F.collect_list(F.struct("col", "c.text"))).alias("texts"), F.max("col").alias("_last"),
+        F.bool_or(F.col("c.own") & ~F.col("c.th")).alias("_data"))
+    return full.where("_data").withColumn("_last", F.max("_last").over(page)) \
+        .select("page", (F.row_number().over(page.orderBy("row")) - 1).alias("row_no"),
+                F.transform(F.sequence(F.lit(0), F.col("_last")), lambda c: F.try_element_at("texts", c)).alias("cells"))

@@ -225,8 +225,9 @@ def extract_html_spans_nested(spark: SparkSession, root: str) -> DataFrame:
     """Rectangular rows of each fetched roadmap page's first table, with merged
     cells spread over the rows and columns they cover and nested tables read
     as text of the cell that holds them."""
-    rows = _pages(spark, root).select("doc_id", F.posexplode(grid_rows(F.col("body"))).alias("row_no", "cells"))
-    return rows.select("doc_id", F.col("row_no").cast("int").alias("row_no"), "cells")
+    # an id may be stored twice, so each stored page gets a number of its own
+    pages = _pages(spark, root).select(F.struct("doc_id", F.monotonically_increasing_id()).alias("page"), "body")
+    return grid_rows(pages).select("page.doc_id", "row_no", "cells")
 
 
 def repair_json_bodies(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

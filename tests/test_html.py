@@ -7,7 +7,7 @@ import html as py_html
 
 from pyspark.sql import functions as F
 
-from snaptrail.functions.html_grid import grid
+from snaptrail.functions.html_grid import grid_rows
 from snaptrail.sources import landed
 from snaptrail.sources.tables import LANDED_DOCS, ROADMAP_RAW
 
@@ -50,15 +50,28 @@ def test_verdicts_for_odd_pages(spark):
     assert failed["reason"] == "http_status" and not failed["accepted"]
 
 
-def test_merged_and_nested_cells():
-    # a made-up page with a rowspan, a colspan and a nested table
+def test_merged_and_nested_cells(spark):
+    # made-up pages with merged cells, a nested table, stray and missing end tags
     page = """<table><tr><th>Feature</th><th>Timeline</th><th>Note</th></tr>
     <tr><td rowspan="2">Search</td><td>Q1 2025</td><td>a</td></tr>
     <tr><td colspan="2">TBD</td></tr>
     <tr><td>Export<table><tr><td>inner</td></tr></table></td><td></td></tr></table>"""
-    assert grid(page) == [["Search", "Q1 2025", "a"], ["Search", "TBD", "TBD"], ["Export inner", None, None]]
-    assert grid(EXAMPLE) == [["Search & filter", "Q1 2025"], ["Export", None]]
-    assert grid("<p>none</p>") == []
+    stray = "</table><table><tr><td>a<td colspan=2>b<tr><td>c</td> between </tr></table>"
+    down = """<table><tr><td rowspan="0">all</td><td>1</td></tr><tr></tr><tr><th>2</th><td>3</td></tr>
+    <tr><td rowspan=2>4</td><td>5</td></tr><tr><td>6</td></tr></table>"""
+    want = {
+        page: [["Search", "Q1 2025", "a"], ["Search", "TBD", "TBD"], ["Export inner", None, None]],
+        EXAMPLE: [["Search & filter", "Q1 2025"], ["Export", None]],
+        stray: [["a", "b", "b"], ["c", None, None]],
+        down: [["all", "1", None], ["all", "2", "3"], ["all", "4", "5"], ["all", "4", "6"]],
+        "<p>none</p>": [], "": [], "<table>": [], None: [],
+    }
+    bodies = spark.createDataFrame([*enumerate(want)], "page int, body string")
+    found = {i: [] for i in range(len(want))}
+    for r in grid_rows(bodies).orderBy("page", "row_no").collect():
+        assert r.row_no == len(found[r.page])
+        found[r.page].append(r.cells)
+    assert [*found.values()] == [*want.values()]
 
 
 def render(rows) -> str:
