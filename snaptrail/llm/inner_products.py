@@ -120,9 +120,8 @@ def scores(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def best(found: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the ``k`` highest allowed scores in each row, ties to smaller ids."""
-    low = np.iinfo(np.int64).min
-    held = np.where(allowed, found, low)
-    if held.shape[1] > k:
+    if found.shape[1] > k and 8 * np.count_nonzero(allowed) > found.size:  # few are sorted as they are
+        held = np.where(allowed, found, np.iinfo(np.int64).min)
         allowed = allowed & (held >= np.partition(held, held.shape[1] - k, axis=1)[:, [held.shape[1] - k]])
     row, column = np.nonzero(allowed)
     order = np.lexsort((ids[column], -found[row, column], row))
@@ -240,7 +239,8 @@ def top_products(spark: SparkSession, rows: DataFrame, is_query: Column, k: int
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
                                                      ["query_id", "vec_id", "score"])
 
-    found = visits.join(buckets.join(F.broadcast(numbers), "bucket"), "number") \
+    # merged, never broadcast: a block goes to many buckets, which the estimated size does not show
+    found = visits.repartition(len(order), "number").hint("merge").join(buckets.join(F.broadcast(numbers), "bucket"), "number") \
         .select("q_n", "q_ids", "queries", "floors", "n", "ids", "vectors") \
         .mapInArrow(run, "query_id long, vec_id long, score long")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

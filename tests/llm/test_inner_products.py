@@ -68,3 +68,12 @@ def test_repeated_rows_count_once(spark):
     table = spark.createDataFrame(rows * 2, "vec_id long, embedding array<double>")
     got = inner_products.top_products(spark, table, F.col("vec_id") % 10 == 0).collect()
     assert {tuple(r) for r in got} == plain(rows) and len(got) == len(plain(rows))
+
+
+def test_blocks_of_queries_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(inner_products, "BUCKET_BYTES", 4000)
+    table = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(300)], "vec_id long, embedding array<double>")
+    got = inner_products.top_products(spark, table, F.col("vec_id") % 10 == 0)
+    assert got.count() == 150
+    got.collect()
+    assert "SortMergeJoin [number" in got._jdf.queryExecution().executedPlan().toString()
