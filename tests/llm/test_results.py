@@ -229,6 +229,11 @@ def test_ties_reach_everything_close_over_many_blocks(spark):
         assert roots_of([(r.a, r.b) for r in ties]) == roots_of(close)
 
 
+def test_characters_of_all_scripts_are_told_apart():
+    one, two = (perplexity.gram_keys([t.encode()], perplexity.symbol_table())[0].tolist() for t in ("漢字かな。９", "かな漢字９。"))
+    assert len({*one}) == 6 and one != two
+
+
 def test_vectors_that_share_a_direction_form_no_group(spark):
     rng = np.random.default_rng(24)
     x = rng.normal(size=(1500, 64)) / 8 + 1.73 * np.eye(64)[0]  # mean cosine about 0.75, no link
