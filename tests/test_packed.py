@@ -208,3 +208,10 @@ def test_masks_cover_any_number_of_columns(spark):
 def test_a_mask_must_be_a_whole_number(spark):
     d = landed.with_payload(docs(spark, [EXAMPLE.replace('"R": 4', '"R": "x"')])).first()
     assert d["payload"] is not None and d["problem"] == "bad_mask"
+
+
+def test_cells_are_sorted_without_the_names_of_all_columns(spark):
+    rows = landed.issue_rows(landed.decoded(landed.with_payload(docs(spark, [EXAMPLE]))))
+    plan = rows._jdf.queryExecution().analyzed().toString().splitlines()
+    window = next(i for i, line in enumerate(plan) if "Window [" in line)
+    assert "_target#" in plan[window + 1] and "names#" not in plan[window + 1]
