@@ -120,17 +120,28 @@ def alike(members: DataFrame, differ: Callable[[np.ndarray, np.ndarray], np.ndar
         for size in np.unique(sizes):
             of = np.flatnonzero(sizes == size)
             x, own, named = np.frombuffer(b"".join(sketch[of]), np.uint8).reshape(-1, size), part[of], ids[of]
-            row = np.arange(len(of))
+            _, own = np.unique(own, return_inverse=True)
+            row = root = np.arange(len(of))
             while len(row):
                 _, first, count = np.unique(own[row], return_index=True, return_counts=True)
                 leader = np.repeat(row[first], count)
                 far = differ(x[row], x[leader])
                 reach = np.maximum.reduceat(np.where(far <= twin, far, 0), first)
-                tied = (far <= most + np.repeat(reach, count)) & (named[row] != named[leader])
-                if tied.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(named[row[tied]]), pa.array(named[leader[tied]])],
-                                                     ["a", "b"])
-                row = row[(row != leader) & (far > twin) & (np.repeat(count, count) > 2)]
+                tied = far <= most + np.repeat(reach, count)
+                joined = np.arange(len(of))
+                joined[root[row[tied]]] = root[leader[tied]]
+                root = joined[root]
+                left = (row != leader) & (far > twin)
+                row = row[left][np.argsort(2 * own[row[left]] + tied[left], kind="stable")]  # rows not tied lead next
+                if len(row):
+                    _, first, count = np.unique(own[row], return_index=True, return_counts=True)
+                    apart = np.maximum.reduceat(root[row], first) != np.minimum.reduceat(root[row], first)
+                    row = row[np.repeat(apart, count)]
+            _, first, at = np.unique(root, return_index=True, return_inverse=True)
+            least = named[first[at]]
+            tied = named != least
+            if tied.any():
+                yield pa.RecordBatch.from_arrays([pa.array(named[tied]), pa.array(least[tied])], ["a", "b"])
 
     return block_pairs(members, "bucket", block) \
         .select(F.xxhash64("bucket", "i", "j").alias("part"), "id", "sketch") \

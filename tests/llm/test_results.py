@@ -234,6 +234,17 @@ def test_characters_of_all_scripts_are_told_apart():
     assert len({*one}) == 6 and one != two
 
 
+def test_near_copies_have_one_tie_each(spark):
+    rng = np.random.default_rng(31)
+    x = np.zeros((400, 100), np.uint8)
+    for row in x:
+        row[rng.choice(100, 8, replace=False)] = rng.integers(1, 256, 8)  # about 0.15 apart, none within 0.05
+    members = spark.createDataFrame([(b, i, x[i].tobytes()) for b in range(3) for i in range(400)],
+                                    "bucket long, id long, sketch binary")
+    ties = alike(members, ngram_join.unequal, 0.2, 0.05).collect()
+    assert len(ties) == 3 * 399 and {(r.a, r.b) for r in ties} == {(i, 0) for i in range(1, 400)}
+
+
 def test_vectors_that_share_a_direction_form_no_group(spark):
     rng = np.random.default_rng(24)
     x = rng.normal(size=(1500, 64)) / 8 + 1.73 * np.eye(64)[0]  # mean cosine about 0.75, no link
