@@ -59,7 +59,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, folder: str, catalog: DataFram
                         .select(F.get("cells", 0).alias("title"), F.get("cells", 1).alias("deadline"),
                                 "area", "fetch_timestamp", "doc_id"))
         roadmap_rows.write.parquet(target("roadmap_rows"))
-        issues = landed.issue_rows(landed.decoded(good.where(F.col("dataset") == landed.KNOWN_ISSUES)))
+        payloads = good.where(F.col("dataset") == landed.KNOWN_ISSUES)
+        issues = landed.issue_rows(landed.spread(landed.decoded(payloads), payloads))
         issues.withColumn("row_no", F.col("row_no").cast("int")).select(*ISSUE_ROWS.fieldNames()).write.parquet(target("issue_rows"))
         sink.commit_batch(spark, folder, batch_id, attempt)
     finally:

@@ -215,3 +215,14 @@ def test_cells_are_sorted_without_the_names_of_all_columns(spark):
     plan = rows._jdf.queryExecution().analyzed().toString().splitlines()
     window = next(i for i, line in enumerate(plan) if "Window [" in line)
     assert "_target#" in plan[window + 1] and "names#" not in plan[window + 1]
+
+
+def test_payloads_are_spread_by_the_size_of_their_bodies(spark, sf001, monkeypatch):
+    def tasks():
+        rows = landing.ingest_issue_payloads(spark, sf001).select(F.spark_partition_id().alias("task"), "doc_id").distinct().collect()
+        assert len(rows) == len({r.doc_id for r in rows})  # a document stays in one task
+        return len({r.task for r in rows})
+
+    assert tasks() == 1
+    monkeypatch.setattr(landed, "BODY_PER_TASK", 1000, raising=False)
+    assert tasks() > 1

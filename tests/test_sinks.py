@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -110,3 +114,32 @@ def test_only_the_current_version_of_a_day_is_opened(spark):
     plan = log._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [concat(" in plan and "DataFilters: []" in plan and "Join" not in plan
     assert sink.replaced_versions(spark, path).count() == 3
+
+
+APPEND = """
+import sys
+from pyspark.sql import functions as F
+from snaptrail.session import build_session
+from snaptrail.sinks import tables as sink
+
+spark = build_session("local[2]", conf={"spark.eventLog.enabled": "true", "spark.eventLog.dir": "file://" + sys.argv[1],
+                                        "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false",
+                                        "spark.sql.shuffle.partitions": "300"})
+rows = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 512).alias("title"),
+                                   F.timestamp_seconds(1_710_000_000 + F.col("id") % 3 * 86_400).alias("fetch_timestamp"))
+sink.append_runs(spark, rows, sys.argv[1] + "/history", rows.schema)
+assert spark.read.parquet(sys.argv[1] + "/history").groupBy("snapshot_date").count().where("count = 100000").count() == 3
+assert spark.conf.get(sink.OPEN_FILES) == "0"
+spark.stop()
+"""
+
+
+def test_an_append_does_not_hold_its_rows_in_memory(tmp_path):
+    root = str(Path(__file__).parents[1])
+    subprocess.run([sys.executable, "-c", APPEND, str(tmp_path)], check=True, cwd=root, env=os.environ | {"PYTHONPATH": root})
+    events = [json.loads(line) for f in tmp_path.iterdir() if f.is_file() for line in f.open()]
+    tasks = [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    writers = [t for t in tasks if t["Output Metrics"]["Records Written"] > 1000]
+    assert sum(t["Output Metrics"]["Records Written"] for t in writers) == 300_000
+    dealers = [t for t in tasks if t["Shuffle Write Metrics"]["Shuffle Records Written"] > 1000]
+    assert dealers and max(t["Peak Execution Memory"] for t in writers + dealers) < 10_000_000
