@@ -54,49 +54,62 @@ class Network:
         return cls(np.random.default_rng(11).normal(0, 0.1, size).astype(np.float32))
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.context[i][around[i]] for i in range(len(AROUND))) + self.bias)
+        return np.tanh(sum(at.take(words, axis=0) for at, words in zip(self.context, around)) + self.bias)
+
+    def outputs(self, h: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values before the softmax, a column for each row of ``h``: those of all classes,
+        and those of the buckets in its target's class. ``group`` holds these classes, sorted.
+        Only products are taken class by class, as short calls cost more than the sums in them."""
+        within = np.empty((IN_CLASS, len(h)), h.dtype)
+        for k, a, b in stretches(group):
+            np.matmul(self.within[k].T, h[a:b].T, out=within[:, a:b])
+            within[:, a:b] += self.within_bias[k][:, None]
+        return self.classes.T @ h.T + self.class_bias[:, None], within
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Of each target, given the buckets ``around[i]`` at offset ``AROUND[i]``."""
-        order = np.argsort(target // IN_CLASS, kind="stable")
-        h, group, item = self.hidden(around[:, order]), *np.divmod(target[order], IN_CLASS)
-        out = log_softmax(h @ self.classes + self.class_bias)[np.arange(len(h)), group]
-        for k, a, b in stretches(group):
-            inner = log_softmax(h[a:b] @ self.within[k] + self.within_bias[k])
-            out[a:b] += inner[np.arange(b - a), item[a:b]]
+        order, group, item = by_class(target)
+        out, column = 0, np.arange(len(target))
+        for x, found in zip(self.outputs(self.hidden(around[:, order]), group), (group, item)):
+            x -= x.max(axis=0)
+            out = out + x[found, column] - np.log(np.exp(x).sum(axis=0))
         back = np.empty_like(out)
         back[order] = out
         return back
 
     def step(self, around: np.ndarray, target: np.ndarray, seen: Network, rate: float) -> None:
         """One Adagrad step; ``seen`` holds the sums of squared slopes so far."""
-        order = np.argsort(target // IN_CLASS, kind="stable")
-        around, (group, item) = around[:, order], np.divmod(target[order], IN_CLASS)
-        h, n = self.hidden(around), len(target)
-        d = np.exp(log_softmax(h @ self.classes + self.class_bias))
-        d[np.arange(n), group] -= 1
-        dh = d @ self.classes.T
-        slopes = [("classes", ..., h.T @ d / n), ("class_bias", ..., d.mean(axis=0))]
+        order, group, item = by_class(target)
+        around, n, column = around[:, order], len(target), np.arange(len(target))
+        h, flat = self.hidden(around), np.zeros_like(self.flat)
+        slope, (d, e) = Network(flat), self.outputs(h, group)
+        for x, found in ((d, group), (e, item)):
+            x -= x.max(axis=0)
+            np.exp(x, out=x)
+            x /= x.sum(axis=0)
+            x[found, column] -= 1
+        dh = d.T @ self.classes.T
+        slope.classes[:], slope.class_bias[:] = h.T @ d.T, d.sum(axis=1)
         for k, a, b in stretches(group):
-            e = np.exp(log_softmax(h[a:b] @ self.within[k] + self.within_bias[k]))
-            e[np.arange(b - a), item[a:b]] -= 1
-            dh[a:b] += e @ self.within[k].T
-            slopes += [("within", k, h[a:b].T @ e / n), ("within_bias", k, e.sum(axis=0) / n)]
-        dh *= (1 - h * h) / n
-        slopes.append(("bias", ..., dh.sum(axis=0)))
+            dh[a:b] += e[:, a:b].T @ self.within[k].T
+            slope.within[k] = h[a:b].T @ e[:, a:b].T
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        slope.within_bias[group[starts]] = np.add.reduceat(e, starts, axis=1).T
+        dh *= 1 - h * h
+        slope.bias[:] = dh.sum(axis=0)
         for i, words in enumerate(around):
-            by_word = np.argsort(words, kind="stable")
-            found, first = np.unique(words[by_word], return_index=True)
-            slopes.append(("context", (i, found), np.add.reduceat(dh[by_word], first)))
-        for name, at, slope in slopes:
-            total = getattr(seen, name)
-            total[at] += slope * slope
-            getattr(self, name)[at] -= rate * slope / np.sqrt(total[at] + 1e-10)
+            cells = words[:, None] * WIDTH + np.arange(WIDTH)
+            slope.context[i] = np.bincount(cells.ravel(), dh.ravel(), slope.context[i].size).reshape(-1, WIDTH)
+        flat /= n
+        seen.flat += flat * flat
+        self.flat -= rate * flat / np.sqrt(seen.flat + 1e-10)
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def by_class(target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts targets by class, and their classes and places in these, so sorted."""
+    group, item = np.divmod(target, IN_CLASS)
+    order = np.argsort(group.astype(np.uint8), kind="stable")  # small integers sort in one pass
+    return order, group[order], item[order]
 
 
 def stretches(group: np.ndarray):
@@ -113,11 +126,11 @@ def number_words():
     def work(texts):
         words, starts = all_words(texts)
         coded = pa.array(words, pa.binary()).dictionary_encode()
-        places, distinct = coded.indices.to_numpy(), coded.dictionary
-        bucket = (np.fromiter(map(crc32, distinct.to_pylist()), np.uint32, len(distinct)) % BUCKETS).astype(np.uint16)
+        places, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        bucket = (np.fromiter(map(crc32, distinct), np.uint32, len(distinct)) % BUCKETS).astype(np.uint16)
         buckets, ends, rest = bucket[places], [*zip(starts, starts[1:])], [None] * (len(texts) - 1)
         return {"text": [buckets[a:b].tobytes() for a, b in ends], "places": [places[a:b].tobytes() for a, b in ends],
-                "block": [task << 32 | next(blocks)] * len(texts), "words": [distinct.to_pylist(), *rest],
+                "block": [task << 32 | next(blocks)] * len(texts), "words": [distinct, *rest],
                 "times": [np.bincount(places, minlength=len(distinct)), *rest]}
     return work
 

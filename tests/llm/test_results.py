@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import tempfile
 from collections import Counter
 from itertools import combinations
@@ -331,6 +332,40 @@ def test_masked_words_network(spark):
     assert found[0] > found[99]
 
 
+def test_masked_words_normalise_all_classes_at_once():
+    def calls(work, target):
+        """Function calls, which must not grow with the number of classes among the targets."""
+        n, around = [0], np.zeros((4, len(target)), int)
+        before = sys.getprofile()
+        sys.setprofile(lambda frame, event, value: n.__setitem__(0, n[0] + event.endswith("call")))
+        try:
+            work(around, target)
+        finally:
+            sys.setprofile(before)
+        return n[0]
+
+    network, seen = masked_words.Network.fresh(), masked_words.Network(np.zeros_like(masked_words.Network.fresh().flat))
+    one, every = np.zeros(masked_words.BUCKETS, int), np.arange(masked_words.BUCKETS)
+    for work in (network.log_probability, lambda around, target: network.step(around, target, seen, 0.1)):
+        work(np.zeros((4, len(every)), int), every)
+        assert calls(work, every) == calls(work, one)
+
+
+def test_masked_words_step_follows_the_slope():
+    rng = np.random.default_rng(18)
+    flat = masked_words.Network.fresh().flat.astype(float)
+    around, target = rng.integers(0, 40, (4, 300)), rng.integers(0, masked_words.BUCKETS, 300)
+    network, seen = masked_words.Network(flat.copy()), masked_words.Network(np.zeros_like(flat))
+    network.step(around, target, seen, 0.1)
+    for at in [*rng.choice(np.flatnonzero(seen.flat), 200), *rng.choice(len(flat), 50)]:
+        up, down = flat.copy(), flat.copy()
+        up[at], down[at] = flat[at] + 1e-4, flat[at] - 1e-4
+        slope = np.mean(masked_words.Network(down).log_probability(around, target)
+                        - masked_words.Network(up).log_probability(around, target)) / 2e-4
+        assert np.sqrt(seen.flat[at]) == pytest.approx(abs(slope), rel=1e-4, abs=1e-8)
+        assert (flat[at] - network.flat[at]) * slope >= -1e-12
+
+
 def test_masked_words_learn_every_place(spark):
     cycle = "one two three four five six seven eight".split()
     docs = spark.range(80).select(F.col("id").alias("doc_id"), F.lit(" ".join(cycle * 4000)).alias("text"))
